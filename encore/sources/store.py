@@ -1,7 +1,7 @@
 """A folder of Parquet tables published all-or-nothing through a versioned manifest.
 
 Every write of a table goes to a new version folder ``<root>/<table>/v-<token>`` that no reader
-knows about. A run publishes by writing one manifest file that maps every table to its version
+knows about. A run publishes by writing one manifest file that maps every table to its folders
 and renaming it into ``<root>/_manifest/<sequence>.json``; the rename is the commit. Readers take
 the highest sequence. A run that stops before the rename leaves the published state exactly as
 it was, and a restarted run simply writes new versions. Nothing is ever deleted here.
@@ -67,6 +67,10 @@ class TableStore:
         """Sequence number of the published state (0 when nothing was ever published)."""
         return self._latest()[0]
 
+    def meta(self) -> dict:
+        """Small values committed with the tables, such as a stream's last applied epoch."""
+        return dict(self._latest()[1].get("meta", {}))
+
     def tables(self) -> dict[str, str]:
         """Published table name -> list of data folders (a base version plus appended deltas)."""
         return dict(self._latest()[1]["tables"])
@@ -103,7 +107,8 @@ class TableStore:
         return path
 
     def commit(self, replaced: Mapping[str, str], appended: Mapping[str, str] | None = None,
-               expected_version: int | None = None, drop: tuple[str, ...] = ()) -> int:
+               expected_version: int | None = None, drop: tuple[str, ...] = (),
+               meta: Mapping | None = None) -> int:
         """Publish staged folders (plus every unchanged table) as one new state.
 
         ``replaced`` tables get the staged folder as their whole content; ``appended`` tables
@@ -119,7 +124,9 @@ class TableStore:
             tables[name] = [path]
         for name, path in (appended or {}).items():
             tables[name] = tables.get(name, []) + [path]
-        body = json.dumps({"tables": tables}, sort_keys=True).encode("utf-8")
+        merged_meta = dict(manifest.get("meta", {}))
+        merged_meta.update(meta or {})
+        body = json.dumps({"tables": tables, "meta": merged_meta}, sort_keys=True).encode("utf-8")
         self._fs.mkdirs(self._manifest_dir())
         tmp = self._path(f"{self.root}/{MANIFEST_DIR}/.pending-{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
@@ -134,14 +141,15 @@ class TableStore:
 
     def publish(self, replace: Mapping[str, DataFrame] | None = None,
                 append: Mapping[str, DataFrame] | None = None,
-                expected_version: int | None = None, drop: tuple[str, ...] = ()) -> int:
+                expected_version: int | None = None, drop: tuple[str, ...] = (),
+                meta: Mapping | None = None) -> int:
         """Write every table, then commit them together; a failure publishes nothing.
 
         ``replace`` maps a table to its whole new content; ``append`` to rows added to it.
         """
         replaced = {n: self.stage(n, df) for n, df in (replace or {}).items()}
         appended = {n: self.stage(n, df) for n, df in (append or {}).items()}
-        return self.commit(replaced, appended, expected_version, drop)
+        return self.commit(replaced, appended, expected_version, drop, meta)
 
     def row_counts(self, names) -> DataFrame:
         """One row per table: table_name and row_count of the published version."""
