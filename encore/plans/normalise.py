@@ -127,23 +127,25 @@ def check_additions(added: dict[str, DataFrame], state: dict[str, DataFrame]) ->
 def run_normalise(feeds: Feeds, store: TableStore, check: bool = True) -> Rejections:
     """The first job: validate every file, load accepted files, publish all tables at once.
 
-    Missing tables start empty with their schemas. New rows are appended to each table as one
-    delta folder; the rejected-file list is written beside the tables and the staging tables
-    are left empty. Nothing is visible to readers until the single commit at the end.
+    Missing tables start empty with their schemas. New rows are staged as one appended folder
+    per table and checked there; the rejected-file list is written beside the tables and the
+    staging tables are left empty. Nothing is visible to readers until the single commit.
     """
     spark = feeds.sessions.sparkSession
-    expected = store.version()
+    staging = store.staging()
     prior = {s.name: store.read_or_empty(s) for s in NORMALISED}
     rejections = find_rejections(feeds, prior)
     accepted = rejections.accept(feeds)
-    added = normalised_additions(accepted, prior)
+    added = {name: staging.append(name, df)
+             for name, df in normalised_additions(accepted, prior).items()}
     if check:
         state = {s.name: prior[s.name].unionByName(added[s.name]) for s in NORMALISED}
         check_additions(added, state)
-    staging_empty = {name: spec_df.limit(0) for name, spec_df in zip(
-        STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions, feeds.locations))}
-    replace = {"rejected_files": rejections.to_df(spark), **staging_empty}
-    store.publish(replace=replace, append=added, expected_version=expected)
+    staging.replace("rejected_files", rejections.to_df(spark))
+    for name, df in zip(STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions,
+                                         feeds.locations)):
+        staging.replace(name, df.limit(0))
+    staging.commit()
     return rejections
 
 

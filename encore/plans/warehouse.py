@@ -32,7 +32,7 @@ from encore.schemas import (
     BRIDGE_ARTIST_GENRE, DIM_ALBUM, DIM_ARTIST, DIM_DATE, DIM_DEVICE, DIM_GENRE, DIM_LOCATION,
     DIM_TRACK, DIM_USER, FACT_LISTENS, FACT_LISTENS_BY_SESSION, FACT_TRACK_ENGAGEMENT, WAREHOUSE,
 )
-from encore.sources.store import TableStore
+from encore.sources.store import Lazy, TableStore
 
 DEFAULT_RUN_TS = dt.datetime(2024, 7, 1)
 FACT_COMPARED = ("track_id", "user_sk", "date_key", "device_id", "location_id", "listen_duration")
@@ -106,7 +106,10 @@ def date_additions(sessions: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
-                     run_ts: dt.datetime, open_end: dt.datetime = OPEN_END) -> WarehouseLoad:
+                     run_ts: dt.datetime, open_end: dt.datetime = OPEN_END,
+                     stage=None) -> WarehouseLoad:
+    """Every dimension and the bridge; each is handed to ``stage`` once computed."""
+    stage = stage or Lazy()
     genres = norm["genres"].select(F.col("genre_name").alias("genre_id"), "genre_name")
     added = {
         DIM_GENRE.name: new_rows(prior[DIM_GENRE.name], genres, DIM_GENRE.key),
@@ -115,7 +118,7 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         DIM_DEVICE.name: device_additions(norm["listening_sessions"], prior[DIM_DEVICE.name]),
         DIM_DATE.name: date_additions(norm["listening_sessions"], prior[DIM_DATE.name]),
     }
-    tables = {
+    replaced = {
         DIM_ARTIST.name: upsert(prior[DIM_ARTIST.name], norm["artists"], DIM_ARTIST.key),
         DIM_ALBUM.name: upsert(prior[DIM_ALBUM.name], dim_album_source(norm), DIM_ALBUM.key),
         DIM_TRACK.name: upsert(prior[DIM_TRACK.name], dim_track_source(norm), DIM_TRACK.key),
@@ -124,6 +127,8 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         DIM_USER.name: scd2_merge(prior[DIM_USER.name], norm["users"], "user_id",
                                   USER_TRACKED, run_ts, open_end=open_end),
     }
+    tables = {name: stage.replace(name, df) for name, df in replaced.items()}
+    added = {name: stage.append(name, df) for name, df in added.items()}
     for name, rows in added.items():
         tables[name] = prior[name].unionByName(rows)
     return WarehouseLoad(tables, added)
@@ -216,26 +221,34 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
 
 def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
                     run_ts: dt.datetime = DEFAULT_RUN_TS, open_end: dt.datetime = OPEN_END,
-                    by_session: bool = False) -> WarehouseLoad:
-    """The whole warehouse state after one load of ``norm`` on top of ``prior``."""
-    load = build_dimensions(norm, prior, run_ts, open_end)
+                    by_session: bool = False, stage=None) -> WarehouseLoad:
+    """The whole warehouse state after one load of ``norm`` on top of ``prior``.
+
+    ``stage`` (see ``encore.sources.store.Staging``) receives every table as soon as it is
+    computed; the facts are then built from the staged dimensions, not from their lineage.
+    """
+    stage = stage or Lazy()
+    load = build_dimensions(norm, prior, run_ts, open_end, stage)
     sessions = norm["listening_sessions"]
     candidates = listen_candidates(sessions, load[DIM_USER.name], load[DIM_DEVICE.name],
                                    load[DIM_LOCATION.name])
-    listens = fact_listens_additions(candidates, prior[FACT_LISTENS.name])
+    listens = stage.append(FACT_LISTENS.name,
+                           fact_listens_additions(candidates, prior[FACT_LISTENS.name]))
     load.appended[FACT_LISTENS.name] = listens
     load.tables[FACT_LISTENS.name] = prior[FACT_LISTENS.name].unionByName(listens)
     if by_session:
         target = prior.get(FACT_LISTENS_BY_SESSION.name)
         if target is None:
             target = sessions.sparkSession.createDataFrame([], FACT_LISTENS_BY_SESSION.schema)
-        rows = fact_listens_by_session_additions(candidates, target)
+        rows = stage.append(FACT_LISTENS_BY_SESSION.name,
+                            fact_listens_by_session_additions(candidates, target))
         load.appended[FACT_LISTENS_BY_SESSION.name] = rows
         load.tables[FACT_LISTENS_BY_SESSION.name] = target.unionByName(rows)
     engagement = engagement_rows(sessions, norm, load[DIM_DEVICE.name])
-    load.tables[FACT_TRACK_ENGAGEMENT.name] = upsert(
-        prior[FACT_TRACK_ENGAGEMENT.name], engagement.select(*FACT_TRACK_ENGAGEMENT.names),
-        FACT_TRACK_ENGAGEMENT.key)
+    load.tables[FACT_TRACK_ENGAGEMENT.name] = stage.replace(
+        FACT_TRACK_ENGAGEMENT.name,
+        upsert(prior[FACT_TRACK_ENGAGEMENT.name], engagement.select(*FACT_TRACK_ENGAGEMENT.names),
+               FACT_TRACK_ENGAGEMENT.key))
     return load
 
 
@@ -281,23 +294,18 @@ def read_warehouse(store: TableStore, by_session: bool = False) -> dict[str, Dat
     return {s.name: store.read_or_empty(s) for s in specs}
 
 
-APPEND_ONLY = (DIM_GENRE.name, BRIDGE_ARTIST_GENRE.name, DIM_DEVICE.name, DIM_DATE.name,
-               FACT_LISTENS.name, FACT_LISTENS_BY_SESSION.name)
-
-
 def run_warehouse(norm: dict[str, DataFrame], store: TableStore,
                   run_ts: dt.datetime = DEFAULT_RUN_TS, check: bool = True,
                   by_session: bool = False) -> WarehouseLoad:
-    """The second job: compute the new state, check it, and publish every table at once.
+    """The second job: compute and stage the new state, check it, then publish it at once.
 
-    Tables that only gain rows get one appended folder; the others are rewritten whole. A run
-    that fails a check or stops early publishes nothing.
+    Tables that only gain rows get one appended folder; the others are rewritten whole. The
+    checks read the staged folders; a run that fails a check or stops early publishes nothing.
     """
-    expected = store.version()
+    staging = store.staging()
     prior = read_warehouse(store, by_session)
-    load = build_warehouse(norm, prior, run_ts, by_session=by_session)
+    load = build_warehouse(norm, prior, run_ts, by_session=by_session, stage=staging)
     if check:
         check_warehouse(load)
-    replace = {n: df for n, df in load.tables.items() if n not in APPEND_ONLY}
-    store.publish(replace=replace, append=load.appended, expected_version=expected)
+    staging.commit()
     return load

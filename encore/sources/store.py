@@ -22,10 +22,6 @@ from encore.schemas import ALL_TABLES, TableSpec
 
 MANIFEST_DIR = "_manifest"
 
-# Fact tables are stored partitioned by day so that a load touching recent days reads less.
-PARTITION_COLUMNS = {"fact_listens": "date_key", "fact_track_engagement": "date_key",
-                     "fact_listens_by_session": "date_key"}
-
 
 class StoreConflict(RuntimeError):
     """Another run committed between this run's read and its commit."""
@@ -80,12 +76,20 @@ class TableStore:
         paths = self.tables().get(name)
         if paths is None:
             return None
-        spec = spec or ALL_TABLES.get(name)
+        return self.read_paths(paths, spec or ALL_TABLES.get(name))
+
+    def read_paths(self, paths, spec: TableSpec | None = None) -> DataFrame:
+        """Union of data folders (one scan each, so their layouts never need to agree)."""
         reader = self.spark.read
         if spec is not None:
             reader = reader.schema(spec.schema)
-        df = reader.parquet(*paths)
-        return df.select(*spec.names) if spec is not None else df
+        frames = [reader.parquet(p) for p in paths]
+        if spec is not None:
+            frames = [f.select(*spec.names) for f in frames]
+        df = frames[0]
+        for f in frames[1:]:
+            df = df.unionByName(f)
+        return df
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """The published table, or an empty table with the spec's schema."""
@@ -98,12 +102,7 @@ class TableStore:
     def stage(self, name: str, df: DataFrame) -> str:
         """Write one table to a fresh, unpublished version folder and return its path."""
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        part = PARTITION_COLUMNS.get(name)
-        if part is not None and part in df.columns:
-            # contiguous day ranges per task: each task writes few day folders
-            df.repartitionByRange(F.col(part)).write.partitionBy(part).parquet(path)
-        else:
-            df.write.parquet(path)
+        df.write.parquet(path)
         return path
 
     def commit(self, replaced: Mapping[str, str], appended: Mapping[str, str] | None = None,
@@ -151,6 +150,9 @@ class TableStore:
         appended = {n: self.stage(n, df) for n, df in (append or {}).items()}
         return self.commit(replaced, appended, expected_version, drop, meta)
 
+    def staging(self) -> "Staging":
+        return Staging(self)
+
     def row_counts(self, names) -> DataFrame:
         """One row per table: table_name and row_count of the published version."""
         parts = []
@@ -164,3 +166,43 @@ class TableStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class Staging:
+    """Tables of one run written to unpublished folders, then committed together.
+
+    ``replace`` and ``append`` write a table and return it read back from its new folder, so
+    later steps of the run (and the checks before the commit) read materialised data instead of
+    recomputing the lineage that produced it.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.expected = store.version()
+        self.replaced: dict[str, str] = {}
+        self.appended: dict[str, str] = {}
+
+    def replace(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+        spec = spec or ALL_TABLES.get(name)
+        path = self.store.stage(name, df.select(*spec.names) if spec is not None else df)
+        self.replaced[name] = path
+        return self.store.read_paths([path], spec)
+
+    def append(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+        spec = spec or ALL_TABLES.get(name)
+        path = self.store.stage(name, df.select(*spec.names) if spec is not None else df)
+        self.appended[name] = path
+        return self.store.read_paths([path], spec)
+
+    def commit(self, meta: Mapping | None = None) -> int:
+        return self.store.commit(self.replaced, self.appended, self.expected, (), meta)
+
+
+class Lazy:
+    """Stand-in for ``Staging`` that keeps every table as a lazy DataFrame and writes nothing."""
+
+    def replace(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+        return df
+
+    def append(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+        return df
