@@ -21,9 +21,16 @@ def is_blank_spaces(c) -> Column:
     return F.trim(_col(c)) == F.lit("")
 
 
+# The code points of the Unicode White_Space property: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+                       r"\x{202F}\x{205F}\x{3000}")
+
+
 def is_blank_unicode(c) -> Column:
     """True for text made only of Unicode white space (tabs and line breaks included)."""
-    return F.regexp_like(_col(c), F.lit(r"(?U)\A\s*\z"))
+    return F.regexp_like(_col(c), F.lit(rf"\A[{UNICODE_WHITE_SPACE}]*\z"))
 
 
 def genre_items(c) -> Column:

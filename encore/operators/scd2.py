@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from encore.functions.text import null_safe_changed
-from encore.operators.surrogate import hashed_ids, next_id
+from encore.operators.surrogate import next_id, ordered_ids
 
 OPEN_END = dt.datetime(2030, 1, 1)
 
@@ -22,7 +22,8 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[st
     ``is_current``; ``source`` holds one row per key. A member whose tracked columns differ
     from its current version (null equal to null) gets that version closed at ``run_ts`` and a
     new one opened at ``run_ts``; a new member gets a version; unchanged members and members
-    missing from the source keep theirs. New versions get surrogate keys above all earlier ones.
+    missing from the source keep theirs. New versions get surrogate keys above all earlier ones,
+    in key order.
     Closing and opening share the one ``run_ts``, so versions never overlap or leave a gap.
     """
     cols = dim.columns
@@ -45,7 +46,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[st
     opened = joined.filter(has_src & (changed | ~has_cur)).select(
         F.col(f"s.{key}").alias(key), *[F.col(f"s.{c}").alias(c) for c in tracked])
     start = next_id(dim, sk_col)
-    opened = hashed_ids(opened, [key], sk_col, start=start, id_type="int").select(
+    opened = ordered_ids(opened, [F.col(key).asc()], sk_col, start=start, id_type="int").select(
         sk_col, key, *tracked,
         ts.alias("valid_from"),
         F.lit(open_end).cast("timestamp_ntz").alias("valid_to"),
