@@ -51,3 +51,10 @@ def require_empty(violations: DataFrame, message: str) -> None:
     sample = violations.limit(1).collect()
     if sample:
         raise ConstraintViolation(f"{message}: e.g. {sample[0].asDict()}")
+
+
+def require_all_empty(checks: Sequence[tuple[DataFrame, str]]) -> None:
+    """``require_empty`` for several checks, run as concurrent jobs."""
+    from encore.parallel import run_all
+
+    run_all({i: (lambda v=v, m=m: require_empty(v, m)) for i, (v, m) in enumerate(checks)})

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.functions.dates import parse_release_date
 from encore.functions.text import exploded_genres
 from encore.operators.constraints import (
-    foreign_key_violations, primary_key_violations, require_empty,
+    foreign_key_violations, primary_key_violations, require_all_empty,
 )
 from encore.operators.keyed import new_rows, one_row_per_key
 from encore.plans.validation import Rejections, find_rejections
@@ -112,16 +112,17 @@ def normalise(feeds: Feeds, prior: dict[str, DataFrame] | None = None) -> Normal
 
 def check_additions(added: dict[str, DataFrame], state: dict[str, DataFrame]) -> None:
     """Keys and references of the incoming rows; raises before anything is published."""
-    for spec in (TRACKS, ARTISTS, ALBUMS, USERS, LOCATIONS):
-        require_empty(primary_key_violations(added[spec.name], spec.key),
-                      f"{spec.name}: null or repeated key")
-    require_empty(foreign_key_violations(added[USERS.name], ["location_id"],
-                                         state[LOCATIONS.name], ["location_id"]),
-                  "users.location_id without a location")
+    checks = [(primary_key_violations(added[spec.name], spec.key),
+               f"{spec.name}: null or repeated key")
+              for spec in (TRACKS, ARTISTS, ALBUMS, USERS, LOCATIONS)]
+    checks.append((foreign_key_violations(added[USERS.name], ["location_id"],
+                                          state[LOCATIONS.name], ["location_id"]),
+                   "users.location_id without a location"))
     for col, parent in (("user_id", USERS), ("track_id", TRACKS), ("location_id", LOCATIONS)):
-        require_empty(foreign_key_violations(added[LISTENING_SESSIONS.name], [col],
-                                             state[parent.name], parent.key),
-                      f"listening_sessions.{col} without a parent")
+        checks.append((foreign_key_violations(added[LISTENING_SESSIONS.name], [col],
+                                              state[parent.name], parent.key),
+                       f"listening_sessions.{col} without a parent"))
+    require_all_empty(checks)
 
 
 def run_normalise(feeds: Feeds, store: TableStore, check: bool = True) -> Rejections:
@@ -136,15 +137,13 @@ def run_normalise(feeds: Feeds, store: TableStore, check: bool = True) -> Reject
     prior = {s.name: store.read_or_empty(s) for s in NORMALISED}
     rejections = find_rejections(feeds, prior)
     accepted = rejections.accept(feeds)
-    added = {name: staging.append(name, df)
-             for name, df in normalised_additions(accepted, prior).items()}
+    added = staging.append_many(normalised_additions(accepted, prior))
     if check:
         state = {s.name: prior[s.name].unionByName(added[s.name]) for s in NORMALISED}
         check_additions(added, state)
-    staging.replace("rejected_files", rejections.to_df(spark))
-    for name, df in zip(STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions,
-                                         feeds.locations)):
-        staging.replace(name, df.limit(0))
+    emptied = {name: df.limit(0) for name, df in zip(
+        STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions, feeds.locations))}
+    staging.replace_many({"rejected_files": rejections.to_df(spark), **emptied})
     staging.commit()
     return rejections
 

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.functions.dates import date_key, track_age
 from encore.operators.constraints import (
-    foreign_key_violations, primary_key_violations, require_empty, width_violations,
+    foreign_key_violations, primary_key_violations, require_all_empty, width_violations,
 )
+from encore.parallel import run_all
 from encore.operators.keyed import anti_join_all, new_rows, upsert
 from encore.operators.scd2 import OPEN_END, scd2_merge
 from encore.operators.surrogate import hashed_ids, next_id, ordered_ids
@@ -57,29 +58,30 @@ def empty_warehouse(spark: SparkSession, by_session: bool = False) -> dict[str,
 
 # -- dimensions -------------------------------------------------------------------------------
 
-def album_artists(track_albums: DataFrame, track_artists: DataFrame) -> DataFrame:
-    """Per album with a track that has an artist: the smallest artist_id and the artist count."""
-    return (track_albums.join(track_artists, "track_id")
-            .groupBy("album_id")
-            .agg(F.min("artist_id").alias("artist_id"),
-                 F.count_distinct("artist_id").cast("int").alias("n_artists")))
+def album_artists(track_albums: DataFrame, track_artists: DataFrame,
+                  with_count: bool = False) -> DataFrame:
+    """Per album with a track that has an artist: the smallest artist_id (and artist count)."""
+    aggs = [F.min("artist_id").alias("artist_id")]
+    if with_count:
+        aggs.append(F.count_distinct("artist_id").cast("int").alias("n_artists"))
+    return track_albums.join(track_artists, "track_id").groupBy("album_id").agg(*aggs)
 
 
-def track_album_choice(track_albums: DataFrame) -> DataFrame:
-    """Per track on at least one album: the smallest album_id and the album count."""
-    return track_albums.groupBy("track_id").agg(
-        F.min("album_id").alias("album_id"),
-        F.count_distinct("album_id").cast("int").alias("n_albums"))
+def track_album_choice(track_albums: DataFrame, with_count: bool = False) -> DataFrame:
+    """Per track on at least one album: the smallest album_id (and album count)."""
+    aggs = [F.min("album_id").alias("album_id")]
+    if with_count:
+        aggs.append(F.count_distinct("album_id").cast("int").alias("n_albums"))
+    return track_albums.groupBy("track_id").agg(*aggs)
 
 
 def dim_album_source(norm: dict[str, DataFrame]) -> DataFrame:
-    chosen = album_artists(norm["track_albums"], norm["track_artists"]).select("album_id",
-                                                                               "artist_id")
+    chosen = album_artists(norm["track_albums"], norm["track_artists"])
     return norm["albums"].join(chosen, "album_id").select(*DIM_ALBUM.names)
 
 
 def dim_track_source(norm: dict[str, DataFrame]) -> DataFrame:
-    chosen = track_album_choice(norm["track_albums"]).select("track_id", "album_id")
+    chosen = track_album_choice(norm["track_albums"])
     return norm["tracks"].join(chosen, "track_id").select(*DIM_TRACK.names)
 
 
@@ -127,8 +129,9 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         DIM_USER.name: scd2_merge(prior[DIM_USER.name], norm["users"], "user_id",
                                   USER_TRACKED, run_ts, open_end=open_end),
     }
-    tables = {name: stage.replace(name, df) for name, df in replaced.items()}
-    added = {name: stage.append(name, df) for name, df in added.items()}
+    staged = run_all({"replace": lambda: stage.replace_many(replaced),
+                      "append": lambda: stage.append_many(added)}, workers=2)
+    tables, added = staged["replace"], staged["append"]
     for name, rows in added.items():
         tables[name] = prior[name].unionByName(rows)
     return WarehouseLoad(tables, added)
@@ -204,7 +207,7 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
                   F.sum(F.col("listen_duration").cast("long")).alias("_sum"),
                   F.count("listen_duration").alias("_cnt"),
                   F.count_distinct("user_id").alias("_users")))
-    album = track_album_choice(norm["track_albums"]).select("track_id", "album_id")
+    album = track_album_choice(norm["track_albums"])
     release = norm["albums"].select("album_id", "release_date")
     track_release = album.join(release, "album_id", "left").select("track_id", "release_date")
     devices = dim_device.select(F.col("device_type").alias("device"), "device_id")
@@ -232,44 +235,46 @@ def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
     sessions = norm["listening_sessions"]
     candidates = listen_candidates(sessions, load[DIM_USER.name], load[DIM_DEVICE.name],
                                    load[DIM_LOCATION.name])
-    listens = stage.append(FACT_LISTENS.name,
-                           fact_listens_additions(candidates, prior[FACT_LISTENS.name]))
-    load.appended[FACT_LISTENS.name] = listens
-    load.tables[FACT_LISTENS.name] = prior[FACT_LISTENS.name].unionByName(listens)
+    appended = {FACT_LISTENS.name: fact_listens_additions(candidates, prior[FACT_LISTENS.name])}
+    targets = {FACT_LISTENS.name: prior[FACT_LISTENS.name]}
     if by_session:
         target = prior.get(FACT_LISTENS_BY_SESSION.name)
         if target is None:
             target = sessions.sparkSession.createDataFrame([], FACT_LISTENS_BY_SESSION.schema)
-        rows = stage.append(FACT_LISTENS_BY_SESSION.name,
-                            fact_listens_by_session_additions(candidates, target))
-        load.appended[FACT_LISTENS_BY_SESSION.name] = rows
-        load.tables[FACT_LISTENS_BY_SESSION.name] = target.unionByName(rows)
-    engagement = engagement_rows(sessions, norm, load[DIM_DEVICE.name])
-    load.tables[FACT_TRACK_ENGAGEMENT.name] = stage.replace(
-        FACT_TRACK_ENGAGEMENT.name,
-        upsert(prior[FACT_TRACK_ENGAGEMENT.name], engagement.select(*FACT_TRACK_ENGAGEMENT.names),
-               FACT_TRACK_ENGAGEMENT.key))
+        targets[FACT_LISTENS_BY_SESSION.name] = target
+        appended[FACT_LISTENS_BY_SESSION.name] = fact_listens_by_session_additions(candidates,
+                                                                                   target)
+    engagement = upsert(prior[FACT_TRACK_ENGAGEMENT.name],
+                        engagement_rows(sessions, norm, load[DIM_DEVICE.name])
+                        .select(*FACT_TRACK_ENGAGEMENT.names), FACT_TRACK_ENGAGEMENT.key)
+    staged = run_all({"append": lambda: stage.append_many(appended),
+                      "replace": lambda: stage.replace_many(
+                          {FACT_TRACK_ENGAGEMENT.name: engagement})}, workers=2)
+    for name, rows in staged["append"].items():
+        load.appended[name] = rows
+        load.tables[name] = targets[name].unionByName(rows)
+    load.tables.update(staged["replace"])
     return load
 
 
 def check_warehouse(load: WarehouseLoad) -> None:
     """Keys, widths and fact references of a computed state; raises before publishing."""
     t = load.tables
-    require_empty(width_violations(load.appended[DIM_GENRE.name], {"genre_id": 50}),
-                  "dim_genre: genre id wider than 50")
-    require_empty(width_violations(t[DIM_USER.name].filter(F.col("is_current")),
-                                   {"username": 50}),
-                  "dim_user: username wider than 50")
+    checks = [
+        (width_violations(load.appended[DIM_GENRE.name], {"genre_id": 50}),
+         "dim_genre: genre id wider than 50"),
+        (width_violations(t[DIM_USER.name].filter(F.col("is_current")), {"username": 50}),
+         "dim_user: username wider than 50"),
+        (primary_key_violations(t[DIM_USER.name].filter(F.col("is_current")), ["user_id"]),
+         "dim_user: two current versions"),
+        (primary_key_violations(t[FACT_TRACK_ENGAGEMENT.name], FACT_TRACK_ENGAGEMENT.key),
+         "fact_track_engagement: null or repeated key"),
+        (primary_key_violations(load.appended[DIM_DATE.name], DIM_DATE.key),
+         "dim_date: null or repeated key"),
+    ]
     for spec in (DIM_ARTIST, DIM_ALBUM, DIM_TRACK, DIM_LOCATION, DIM_DEVICE, DIM_USER):
-        require_empty(primary_key_violations(t[spec.name], spec.key),
-                      f"{spec.name}: null or repeated key")
-    require_empty(primary_key_violations(t[DIM_USER.name].filter(F.col("is_current")),
-                                         ["user_id"]), "dim_user: two current versions")
-    require_empty(primary_key_violations(t[FACT_TRACK_ENGAGEMENT.name],
-                                         FACT_TRACK_ENGAGEMENT.key),
-                  "fact_track_engagement: null or repeated key")
-    require_empty(primary_key_violations(load.appended[DIM_DATE.name], DIM_DATE.key),
-                  "dim_date: null or repeated key")
+        checks.append((primary_key_violations(t[spec.name], spec.key),
+                       f"{spec.name}: null or repeated key"))
     refs = [
         (FACT_LISTENS, "user_sk", DIM_USER, "surrogate_id"),
         (FACT_LISTENS, "track_id", DIM_TRACK, "track_id"),
@@ -285,8 +290,9 @@ def check_warehouse(load: WarehouseLoad) -> None:
     ]
     for child, col, parent, pcol in refs:
         rows = load.appended.get(child.name, t[child.name])
-        require_empty(foreign_key_violations(rows, [col], t[parent.name], [pcol]),
-                      f"{child.name}.{col} without a {parent.name} row")
+        checks.append((foreign_key_violations(rows, [col], t[parent.name], [pcol]),
+                       f"{child.name}.{col} without a {parent.name} row"))
+    require_all_empty(checks)
 
 
 def read_warehouse(store: TableStore, by_session: bool = False) -> dict[str, DataFrame]:

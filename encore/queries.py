@@ -9,8 +9,6 @@ session's checkpoint folder and report on it.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.plans import monitors, reports
@@ -204,14 +202,14 @@ def approx_engaged_track_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def album_artist_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     n = _norm(spark, folder)
-    return (album_artists(n["track_albums"], n["track_artists"])
+    return (album_artists(n["track_albums"], n["track_artists"], with_count=True)
             .filter(F.col("n_artists") >= 2)
             .select("album_id", "n_artists", F.col("artist_id").alias("chosen_artist_id")))
 
 
 def track_album_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     n = _norm(spark, folder)
-    return (track_album_choice(n["track_albums"])
+    return (track_album_choice(n["track_albums"], with_count=True)
             .filter(F.col("n_albums") >= 2)
             .select("track_id", "n_albums", F.col("album_id").alias("chosen_album_id")))
 
@@ -257,9 +255,3 @@ def sessions_user_version(spark: SparkSession, folder: str) -> DataFrame:
     accepted = rejections.accept(feeds)
     history = monitors.user_history(accepted.users)
     return monitors.sessions_user_version(accepted.sessions, history)
-
-
-def run_ts_of_batch(batch: int) -> dt.datetime:
-    from encore.functions.dates import month_start
-
-    return month_start(batch)

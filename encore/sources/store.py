@@ -194,6 +194,18 @@ class Staging:
         self.appended[name] = path
         return self.store.read_paths([path], spec)
 
+    def replace_many(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` for several tables, written concurrently."""
+        from encore.parallel import run_all
+
+        return run_all({n: (lambda n=n, df=df: self.replace(n, df)) for n, df in tables.items()})
+
+    def append_many(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``append`` for several tables, written concurrently."""
+        from encore.parallel import run_all
+
+        return run_all({n: (lambda n=n, df=df: self.append(n, df)) for n, df in tables.items()})
+
     def commit(self, meta: Mapping | None = None) -> int:
         return self.store.commit(self.replaced, self.appended, self.expected, (), meta)
 
@@ -206,3 +218,9 @@ class Lazy:
 
     def append(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
         return df
+
+    def replace_many(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return dict(tables)
+
+    def append_many(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return dict(tables)
