@@ -101,82 +101,93 @@ class Rejections:
         return spark.createDataFrame(list(self.rows), REJECTION_SCHEMA)
 
 
-def _min_batch(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.min("load_batch").alias("_parent_batch"))
+def _parents(rows: DataFrame, prior: DataFrame | None, key: str) -> DataFrame:
+    """Earliest batch in which each parent key is available; stored rows count as batch 0."""
+    par = rows.select(key, "load_batch")
+    if prior is not None:
+        par = par.unionByName(prior.select(key, F.lit(0).alias("load_batch")))
+    return par.groupBy(key).agg(F.min("load_batch").alias("_parent_batch"))
+
+
+def _missing_refs(sessions: DataFrame, col: str, parents: DataFrame) -> DataFrame:
+    """Distinct (load_batch, value) references of ``col`` with no parent by their batch.
+
+    Sessions are first reduced to distinct (batch, value) pairs with map-side aggregation, so
+    the join sees one row per referenced user, track or location per file, not one per session.
+    """
+    refs = sessions.filter(F.col(col).isNotNull()).select("load_batch", col).distinct()
+    joined = refs.join(parents, col, "left")
+    late = F.col("_parent_batch").isNull() | (F.col("_parent_batch") > F.col("load_batch"))
+    return joined.filter(late).select("load_batch", col, F.lit(True).alias(f"_miss_{col}"))
 
 
 def find_rejections(feeds: Feeds, prior: dict[str, DataFrame] | None = None) -> Rejections:
     """Decide which files of ``feeds`` to reject, on top of the already loaded ``prior`` tables.
 
     ``prior`` maps normalised table names to their current state; rows there count as parents
-    of every batch. Three small actions: the files' own rules, the users' home locations, then
-    the sessions' references.
+    of every batch. The files' own rules and the users' home-location check run together; the
+    sessions' references are checked once the accepted catalogue and user files are known. Only
+    per-file summaries reach the driver.
     """
+    from encore.parallel import run_all
+
     spark = feeds.sessions.sparkSession
-    found = [tuple(r) for r in intrinsic_issues(feeds).collect()]
+    prior = prior or {}
+    locations = feeds.locations.select("location_id")
+    if "locations" in prior:
+        locations = locations.unionByName(prior["locations"].select("location_id"))
+    stored_locations = (prior["locations"].select("location_id") if "locations" in prior
+                        else spark.createDataFrame([], "location_id int"))
+
+    orphan_users = (feeds.users.filter(F.col("location").isNotNull())
+                    .join(locations.withColumnRenamed("location_id", "location"),
+                          "location", "left_anti")
+                    .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_rows")))
+    first = run_all({"own": lambda: intrinsic_issues(feeds).collect(),
+                     "users": lambda: orphan_users.collect()}, workers=2)
+    found = [tuple(r) for r in first["own"]]
 
     def bad(feed):
         return {b for f, b, _, _ in found if f == feed}
 
-    loc_ok = not bad(LOCATIONS_FEED.name)
-    locations = feeds.locations.select("location_id") if loc_ok else None
-    if prior is not None and "locations" in prior:
-        prev = prior["locations"].select("location_id")
-        locations = prev if locations is None else locations.unionByName(prev)
-    if locations is None:
-        locations = spark.createDataFrame([], "location_id int")
-
-    # users: home locations must be known locations
-    users_bad = sorted(b for b in bad(USERS_FEED.name) if b is not None)
-    users_ok = feeds.users.filter(~F.col("load_batch").isin(users_bad)) if users_bad \
-        else feeds.users
-    orphan_users = (users_ok.filter(F.col("location").isNotNull())
-                    .join(locations.withColumnRenamed("location_id", "location"),
-                          "location", "left_anti")
-                    .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_rows")))
-    for r in orphan_users.collect():
-        found.append((USERS_FEED.name, r["load_batch"], "missing_parent", int(r["n_rows"])))
-
-    # sessions: users, tracks and locations of accepted files up to the session's batch
-    users_rej = sorted(b for b in bad(USERS_FEED.name) | {b for f, b, _, _ in found
-                                                           if f == USERS_FEED.name}
-                       if b is not None)
-    cat_rej = sorted(b for b in bad(CATALOG_FEED.name) if b is not None)
-    acc_users = feeds.users.filter(~F.col("load_batch").isin(users_rej)) if users_rej \
-        else feeds.users
-    acc_tracks = feeds.catalog.filter(~F.col("load_batch").isin(cat_rej)) if cat_rej \
-        else feeds.catalog
-    user_par = acc_users.select("user_id", "load_batch")
-    track_par = acc_tracks.select("track_id", "load_batch")
-    if prior is not None:
-        if "users" in prior:
-            user_par = user_par.unionByName(
-                prior["users"].select("user_id", F.lit(0).alias("load_batch")))
-        if "tracks" in prior:
-            track_par = track_par.unionByName(
-                prior["tracks"].select("track_id", F.lit(0).alias("load_batch")))
-    user_par = _min_batch(user_par, "user_id").withColumnRenamed("_parent_batch", "_ub")
-    track_par = _min_batch(track_par, "track_id").withColumnRenamed("_parent_batch", "_tb")
-    loc_par = locations.distinct().withColumn("_lk", F.lit(True))
-
-    sess_bad = sorted(b for b in bad(SESSIONS_FEED.name) if b is not None)
-    sessions_ok = feeds.sessions.filter(~F.col("load_batch").isin(sess_bad)) if sess_bad \
-        else feeds.sessions
-    # one row per distinct reference combination: a hot user or track is reduced map-side
-    combos = (sessions_ok.groupBy("load_batch", "user_id", "track_id", "location_id")
-              .agg(F.count(F.lit(1)).alias("n")))
-    joined = (combos.join(user_par, "user_id", "left")
-                    .join(track_par, "track_id", "left")
-                    .join(loc_par, "location_id", "left"))
-    missing = _any([
-        F.col("user_id").isNotNull() & (F.col("_ub").isNull() | (F.col("_ub") > F.col("load_batch"))),
-        F.col("track_id").isNotNull() & (F.col("_tb").isNull() | (F.col("_tb") > F.col("load_batch"))),
-        F.col("location_id").isNotNull() & F.col("_lk").isNull(),
-    ])
-    orphan_sessions = (joined.filter(missing).groupBy("load_batch")
-                       .agg(F.sum("n").alias("n_rows")))
-    for r in orphan_sessions.collect():
-        found.append((SESSIONS_FEED.name, r["load_batch"], "missing_parent", int(r["n_rows"])))
+    if bad(LOCATIONS_FEED.name):
+        # a rejected location file adds no locations: check the users against stored ones only
+        orphan_users = (feeds.users.filter(F.col("location").isNotNull())
+                        .join(stored_locations.withColumnRenamed("location_id", "location"),
+                              "location", "left_anti")
+                        .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_rows")))
+        first["users"] = orphan_users.collect()
+        locations = stored_locations
+    users_own_bad = bad(USERS_FEED.name)
+    for r in first["users"]:
+        if r["load_batch"] not in users_own_bad:
+            found.append((USERS_FEED.name, r["load_batch"], "missing_parent", int(r["n_rows"])))
+
+    def keep(df, feed):
+        rejected = sorted(b for b in bad(feed) if b is not None)
+        return df.filter(~F.col("load_batch").isin(rejected)) if rejected else df
+
+    user_par = _parents(keep(feeds.users, USERS_FEED.name), prior.get("users"), "user_id")
+    track_par = _parents(keep(feeds.catalog, CATALOG_FEED.name), prior.get("tracks"), "track_id")
+    loc_par = locations.distinct().withColumn("_parent_batch", F.lit(0))
+    sessions_ok = keep(feeds.sessions, SESSIONS_FEED.name)
+    missing = {c: _missing_refs(sessions_ok, c, par) for c, par in
+               (("user_id", user_par), ("track_id", track_par), ("location_id", loc_par))}
+    flagged = (missing["user_id"].select("load_batch")
+               .unionByName(missing["track_id"].select("load_batch"))
+               .unionByName(missing["location_id"].select("load_batch"))
+               .distinct().collect())
+    flagged_batches = sorted(r["load_batch"] for r in flagged)
+    if flagged_batches:
+        rows = sessions_ok.filter(F.col("load_batch").isin(flagged_batches))
+        for c, miss in missing.items():
+            rows = rows.join(miss, ["load_batch", c], "left")
+        any_missing = _any([F.col(f"_miss_{c}").isNotNull() for c in missing])
+        counts = rows.filter(any_missing).groupBy("load_batch").agg(
+            F.count(F.lit(1)).alias("n_rows")).collect()
+        for r in counts:
+            found.append((SESSIONS_FEED.name, r["load_batch"], "missing_parent",
+                          int(r["n_rows"])))
 
     order = {r: i for i, r in enumerate(REASONS)}
     feeds_order = {n: i for i, n in enumerate(FEEDS)}
