@@ -216,3 +216,46 @@ def model_agreement(oltp_daily: DataFrame, olap_daily: DataFrame, oltp_device: D
             .unionByName(compare("device", dev_l, dev_r))
             .unionByName(compare("genre", gen_l, gen_r)))
 
+
+
+def listener_retention(listening_sessions: DataFrame) -> DataFrame:
+    """Per month: distinct listeners, and how many of them listen again the next month.
+
+    Sessions are reduced to distinct (user, month) pairs first; the month-to-month match is an
+    equi-join of those pairs on the user and the following month.
+    """
+    active = (listening_sessions.filter(F.col("user_id").isNotNull()
+                                        & F.col("start_session_time").isNotNull())
+              .select("user_id", F.trunc(F.to_date("start_session_time"), "month")
+                      .alias("month_start"))
+              .distinct())
+    following = active.select("user_id", F.add_months("month_start", -1).alias("month_start"),
+                              F.lit(True).alias("_again"))
+    joined = active.join(following, ["user_id", "month_start"], "left")
+    return (joined.groupBy("month_start")
+            .agg(F.count(F.lit(1)).alias("listeners"),
+                 F.count("_again").alias("retained"))
+            .withColumn("retention", F.round(F.col("retained") / F.col("listeners"), 6))
+            .select("month_start", "listeners", "retained", "retention"))
+
+
+def user_listening_profile(listening_sessions: DataFrame) -> DataFrame:
+    """Per listener: plays, listening time, distinct tracks, favourite device, first and last play.
+
+    The favourite device is the most played device name (exact text, ties to the smallest name,
+    sessions without a device ignored), found from per-(user, device) counts.
+    """
+    s = listening_sessions.filter(F.col("user_id").isNotNull())
+    per_device = (s.filter(F.col("device").isNotNull())
+                  .groupBy("user_id", "device").agg(F.count(F.lit(1)).alias("n")))
+    favourite = per_device.groupBy("user_id").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_plays"), F.col("device"))).alias("_best"))
+    totals = s.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.sum(F.col("listen_duration").cast("long")).alias("total_duration"),
+        F.count_distinct("track_id").alias("tracks"),
+        F.min("start_session_time").alias("first_play"),
+        F.max("start_session_time").alias("last_play"))
+    return totals.join(favourite, "user_id", "left").select(
+        "user_id", "plays", "total_duration", "tracks",
+        F.col("_best.device").alias("favourite_device"), "first_play", "last_play")

@@ -186,6 +186,14 @@ def top_tracks_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_tracks_per_day(_norm(spark, folder)["listening_sessions"])
 
 
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.listener_retention(_norm(spark, folder)["listening_sessions"])
+
+
+def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_listening_profile(_norm(spark, folder)["listening_sessions"])
+
+
 def approx_unique_users_per_track_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_unique_users_per_track_day(_norm(spark, folder)["listening_sessions"])
 
