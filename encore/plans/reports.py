@@ -156,26 +156,34 @@ def top_tracks_per_day(listening_sessions: DataFrame, k: int = 10) -> DataFrame:
             .select("listen_date", F.col("rank").cast("int"), "track_id", "plays"))
 
 
-def approx_unique_users_per_track_day(listening_sessions: DataFrame,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per track and day (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct(col: str, lg_k: int = 16) -> F.Column:
+    """Estimated distinct non-null values of ``col`` with a DataSketches HLL sketch.
+
+    While a group is small the sketch keeps a list of hashed values and counts them (nearly
+    exact); past a few thousand values it switches to 2^lg_k registers (relative standard error
+    1.04 / sqrt(2^lg_k), 0.4% at the default). Sketches merge, so partial aggregation works and
+    the state per group stays bounded.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_unique_users_per_track_day(listening_sessions: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct listeners per track and day."""
     return (listening_sessions.filter(F.col("track_id").isNotNull())
             .groupBy("track_id", _day().alias("listen_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double")
-                 .alias("unique_users_est")))
+            .agg(approx_distinct("user_id", lg_k).alias("unique_users_est")))
 
 
-def approx_daily_active_users(listening_sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(listening_sessions: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct listeners per day."""
     return (listening_sessions.groupBy(_day().alias("listen_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double")
-                 .alias("active_users_est")))
+            .agg(approx_distinct("user_id", lg_k).alias("active_users_est")))
 
 
-def approx_engaged_track_count(fact_track_engagement: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_engaged_track_count(fact_track_engagement: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated number of distinct tracks with engagement rows."""
-    return fact_track_engagement.agg(
-        F.approx_count_distinct("track_id", rsd).cast("double").alias("unique_tracks_est"))
+    return fact_track_engagement.agg(approx_distinct("track_id", lg_k)
+                                     .alias("unique_tracks_est"))
 
 
 def model_agreement(oltp_daily: DataFrame, olap_daily: DataFrame, oltp_device: DataFrame,
