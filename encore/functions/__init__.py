@@ -4,11 +4,7 @@ Everything here builds a ``pyspark.sql.Column`` from built-in functions, so it r
 whole-stage code generation; nothing calls back into Python per row.
 """
 
-from encore.functions.aggregates import (
-    earliest_arrival,
-    rounded_mean,
-    sum_or_null,
-)
+from encore.functions.aggregates import round_half_away, sum_or_null
 from encore.functions.dates import (
     date_key,
     date_key_text,
@@ -29,7 +25,6 @@ from encore.functions.text import (
 __all__ = [
     "date_key",
     "date_key_text",
-    "earliest_arrival",
     "exploded_genres",
     "genre_items",
     "is_blank_spaces",
@@ -38,7 +33,7 @@ __all__ = [
     "null_safe_changed",
     "parse_release_date",
     "release_kind",
-    "rounded_mean",
+    "round_half_away",
     "sum_or_null",
     "track_age",
     "trimmed_length",

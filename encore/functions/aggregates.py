@@ -5,29 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
-def rounded_mean(c: str) -> Column:
-    """Mean of the non-null integers of ``c`` rounded half away from zero, exactly.
+def round_half_away(total: str, count: str) -> Column:
+    """Exact mean total/count of two integer columns, rounded half away from zero.
 
-    Computed from the integer sum and count, so no floating-point or decimal rounding can move
-    a value across the .5 boundary. Null when the group has no non-null value.
+    Integer arithmetic only, so no floating-point or decimal step can move a value across the
+    .5 boundary. Null when ``count`` is 0 (no non-null value in the group).
     """
-    s = F.sum(F.col(c).cast("long"))
-    n = F.count(F.col(c))
-    magnitude = F.expr(f"(2 * abs(sum(cast(`{c}` as bigint))) + count(`{c}`)) "
-                       f"div (2 * count(`{c}`))")
-    return F.when(n > 0, (F.signum(s) * magnitude).cast("int"))
+    magnitude = F.expr(f"(2 * abs(`{total}`) + `{count}`) div (2 * `{count}`)")
+    return F.when(F.col(count) > 0, (F.signum(total) * magnitude).cast("int"))
 
 
 def sum_or_null(c: str) -> Column:
     """Sum of the non-null values as bigint; null when all values are null."""
     return F.sum(F.col(c).cast("long"))
-
-
-def earliest_arrival(order: list[Column], values: list[str], name: str = "_first") -> Column:
-    """Struct of the values on the smallest row by ``order`` (struct comparison, left to right).
-
-    Callers build the order from the batch number and the tie-break columns, each preceded by
-    an ``isNull`` flag where nulls must sort last. A hash aggregate with map-side partial
-    aggregation computes it, so a key held by many rows never lands in one task whole.
-    """
-    return F.min(F.struct(*order, *[F.col(v).alias(v) for v in values])).alias(name)

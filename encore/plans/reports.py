@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from encore.functions.aggregates import sum_or_null
+
 
 def _day(col: str = "start_session_time") -> F.Column:
     return F.to_date(F.col(col))
@@ -51,7 +53,7 @@ def _per_track_durations(df: DataFrame, extra: list[F.Column] | None = None) ->
     extra = extra or []
     return (df.filter(F.col("track_id").isNotNull())
             .groupBy("track_id", *extra)
-            .agg(F.sum(F.col("listen_duration").cast("long")).alias("_dur"),
+            .agg(sum_or_null("listen_duration").alias("_dur"),
                  F.count(F.lit(1)).alias("_plays")))
 
 
@@ -102,7 +104,7 @@ def listening_by_country(listening_sessions: DataFrame, locations: DataFrame) ->
     """Plays, listening time and listeners per session location (unknown ids get no country)."""
     per_loc = (listening_sessions.groupBy("location_id")
                .agg(F.count(F.lit(1)).alias("plays"),
-                    F.sum(F.col("listen_duration").cast("long")).alias("total_duration"),
+                    sum_or_null("listen_duration").alias("total_duration"),
                     F.count_distinct("user_id").alias("listeners")))
     return (per_loc.join(locations, "location_id", "left")
             .select("location_id", "country", "plays", "total_duration", "listeners"))
@@ -112,7 +114,7 @@ def device_usage_by_day(listening_sessions: DataFrame) -> DataFrame:
     """Plays and listening time per calendar day and exact device value."""
     return (listening_sessions.groupBy(_day().alias("listen_date"), "device")
             .agg(F.count(F.lit(1)).alias("plays"),
-                 F.sum(F.col("listen_duration").cast("long")).alias("total_duration")))
+                 sum_or_null("listen_duration").alias("total_duration")))
 
 
 def genre_duration_by_day(listening_sessions: DataFrame, tracks: DataFrame,
@@ -131,7 +133,7 @@ def monthly_summary(listening_sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.count_distinct("user_id").alias("listeners"),
                  F.count_distinct("track_id").alias("tracks"),
-                 F.sum(F.col("listen_duration").cast("long")).alias("total_duration")))
+                 sum_or_null("listen_duration").alias("total_duration")))
 
 
 def daily_active_users(listening_sessions: DataFrame) -> DataFrame:
@@ -260,7 +262,7 @@ def user_listening_profile(listening_sessions: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("n")).alias("neg_plays"), F.col("device"))).alias("_best"))
     totals = s.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum(F.col("listen_duration").cast("long")).alias("total_duration"),
+        sum_or_null("listen_duration").alias("total_duration"),
         F.count_distinct("track_id").alias("tracks"),
         F.min("start_session_time").alias("first_play"),
         F.max("start_session_time").alias("last_play"))

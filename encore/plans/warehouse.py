@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from encore.functions.aggregates import round_half_away
 from encore.functions.dates import date_key, track_age
 from encore.operators.constraints import (
     foreign_key_violations, primary_key_violations, require_all_empty, width_violations,
@@ -179,15 +180,6 @@ def fact_listens_by_session_additions(candidates: DataFrame, facts: DataFrame) -
         .select(*FACT_LISTENS_BY_SESSION.names)
 
 
-def round_half_away(total: str, count: str) -> F.Column:
-    """Exact integer mean of columns total/count, rounded half away from zero; null if count is 0.
-
-    Integer arithmetic only, so no floating-point step can move a value across the .5 boundary.
-    """
-    magnitude = F.expr(f"(2 * abs(`{total}`) + `{count}`) div (2 * `{count}`)")
-    return F.when(F.col(count) > 0, (F.signum(total) * magnitude).cast("int"))
-
-
 def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
                     dim_device: DataFrame, age_year: int = 2024) -> DataFrame:
     """Engagement per track, day, location and device, recomputed from all sessions.

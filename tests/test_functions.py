@@ -4,9 +4,8 @@ from pyspark.sql import functions as F
 
 from encore.functions import (
     date_key, date_key_text, genre_items, is_blank_unicode, parse_release_date, release_kind,
-    track_age, trimmed_length,
+    round_half_away, track_age, trimmed_length,
 )
-from encore.plans.warehouse import round_half_away
 
 
 def test_release_dates(spark):
