@@ -31,7 +31,8 @@ def _number(df: DataFrame, bucket: Column, order: Sequence[Column], id_col: str,
     keyed = df.withColumn("_bucket", bucket)
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # bucket sizes from the numbered rows, so both branches share one shuffle of the input
+    sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_offset"))
