@@ -38,6 +38,26 @@ class Feeds:
         return cls(read(CATALOG_FEED), read(USERS_FEED), read(SESSIONS_FEED),
                    read(LOCATIONS_FEED))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, files: dict[str, dict], staging_root: str,
+                 multiline: bool = True) -> tuple["Feeds", dict[str, tuple]]:
+        """Stage CSV feed files and return the feeds with, per feed, the files that failed.
+
+        ``files`` maps a feed name (``track_catalog``, ``listener_feed``, ``session_feed``,
+        ``country_feed``) to ``{load_batch: path}`` (``{None: path}`` for the locations file).
+        A file with a malformed line contributes no rows; it is listed in the second result.
+        """
+        from encore.sources.csv import stage_csv
+
+        frames, failures = {}, {}
+        for spec in (CATALOG_FEED, USERS_FEED, SESSIONS_FEED, LOCATIONS_FEED):
+            staged = stage_csv(spark, files[spec.name], spec,
+                               f"{staging_root.rstrip('/')}/{spec.name}", multiline)
+            frames[spec.name] = conform(staged.rows, spec)
+            failures[spec.name] = staged.failed
+        return cls(frames[CATALOG_FEED.name], frames[USERS_FEED.name],
+                   frames[SESSIONS_FEED.name], frames[LOCATIONS_FEED.name]), failures
+
     def upto(self, batch: int) -> "Feeds":
         """Files of batches 1..batch (the locations file always belongs)."""
         keep = F.col("load_batch") <= F.lit(batch)

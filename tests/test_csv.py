@@ -34,3 +34,27 @@ def test_single_file_without_batches(spark, scratch):
     staged = stage_csv(spark, {None: f}, LOCATIONS_FEED, f"{scratch}/staging")
     assert staged.failed == ()
     assert rows(staged.rows) == [(1, "Testland  "), (2, None)]
+
+
+def test_csv_feeds_load_into_the_normalised_tables(spark, scratch):
+    from encore.plans.normalise import normalise
+    from encore.sources.feeds import Feeds
+
+    # made-up feed files: one catalogue row, one user, two sessions (one file is malformed)
+    files = {
+        "track_catalog": {1: _write(scratch, "cat-1.csv",
+                                    "h1,h2,h3,h4,h5,h6,h7,h8,h9,h10,h11\n"
+                                    'T1,"Song, live",AL1,x,50,1000,Album,AR1,1999,Band,"rock, pop"\n')},
+        "listener_feed": {1: _write(scratch, "users-1.csv", "a,b,c,d,e\nU1,name,F,1990-01-01,1\n")},
+        "session_feed": {1: _write(scratch, "s-1.csv",
+                                   "a,b,c,d,e,f,g\n1,U1,2024-01-05 10:00:00,mobile,T1,30,1\n"),
+                         2: _write(scratch, "s-2.csv",
+                                   "a,b,c,d,e,f,g\n2,U1,not a time,mobile,T1,30,1\n")},
+        "country_feed": {None: _write(scratch, "loc.csv", "a,b\n1,Testland\n")},
+    }
+    feeds, failed = Feeds.from_csv(spark, files, f"{scratch}/staging")
+    assert failed["session_feed"] == ((2, 1),)
+    tables = normalise(feeds).tables
+    assert rows(tables["artist_genres"]) == [("AR1", "pop"), ("AR1", "rock")]
+    assert rows(tables["listening_sessions"], "session_id", "device") == [("1", "mobile")]
+    assert rows(tables["tracks"], "track_id", "song_title") == [("T1", "Song, live")]
