@@ -30,6 +30,8 @@ from encore.sources.feeds import Feeds
 from encore.sources.store import TableStore
 
 SEEN = "seen_sessions"
+# Session files the stream rejected, one row per file and reason, kept across micro-batches.
+REJECTED_SESSION_FILES = "rejected_session_files"
 EPOCH = "epoch"
 FILE_SCHEMA = SESSIONS_FEED.schema
 SEEN_COLUMNS = ("session_id", "user_id", "track_id", "device", "start_session_time",
@@ -174,7 +176,7 @@ def session_ingest_handler(store: TableStore):
         accepted = rejections.accept(feeds)
         added = normalised_additions(accepted, prior)[LISTENING_SESSIONS.name]
         rejected = rejections.to_df(spark)
-        store.publish(append={LISTENING_SESSIONS.name: added, "rejected_files": rejected},
+        store.publish(append={LISTENING_SESSIONS.name: added, REJECTED_SESSION_FILES: rejected},
                       meta={EPOCH: epoch_id})
 
     return handle
