@@ -114,11 +114,18 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
     """Every dimension and the bridge; each is handed to ``stage`` once computed."""
     stage = stage or Lazy()
     genres = norm["genres"].select(F.col("genre_name").alias("genre_id"), "genre_name")
+    # the device numbers and the user versions each run a small job of their own: run together
+    eager = run_all({
+        DIM_DEVICE.name: lambda: device_additions(norm["listening_sessions"],
+                                                  prior[DIM_DEVICE.name]),
+        DIM_USER.name: lambda: scd2_merge(prior[DIM_USER.name], norm["users"], "user_id",
+                                          USER_TRACKED, run_ts, open_end=open_end),
+    }, workers=2)
     added = {
         DIM_GENRE.name: new_rows(prior[DIM_GENRE.name], genres, DIM_GENRE.key),
         BRIDGE_ARTIST_GENRE.name: new_rows(prior[BRIDGE_ARTIST_GENRE.name],
                                            norm["artist_genres"], BRIDGE_ARTIST_GENRE.key),
-        DIM_DEVICE.name: device_additions(norm["listening_sessions"], prior[DIM_DEVICE.name]),
+        DIM_DEVICE.name: eager[DIM_DEVICE.name],
         DIM_DATE.name: date_additions(norm["listening_sessions"], prior[DIM_DATE.name]),
     }
     replaced = {
@@ -127,8 +134,7 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         DIM_TRACK.name: upsert(prior[DIM_TRACK.name], dim_track_source(norm), DIM_TRACK.key),
         DIM_LOCATION.name: upsert(prior[DIM_LOCATION.name], norm["locations"],
                                   DIM_LOCATION.key),
-        DIM_USER.name: scd2_merge(prior[DIM_USER.name], norm["users"], "user_id",
-                                  USER_TRACKED, run_ts, open_end=open_end),
+        DIM_USER.name: eager[DIM_USER.name],
     }
     staged = run_all({"replace": lambda: stage.replace_many(replaced),
                       "append": lambda: stage.append_many(added)}, workers=2)
