@@ -182,6 +182,21 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 REPORTS = ("daily_listens_oltp", "daily_listens_olap", "device_usage_oltp", "device_usage_olap",
            "genre_duration_oltp", "genre_duration_olap", "engaged_track_count")
 
+def report_order(name: str) -> list:
+    """The stated row order of a report (ties in any order), as sort expressions."""
+    orders = {
+        "daily_listens_oltp": [F.col("listen_date").asc_nulls_last(),
+                               F.col("listen_count").desc()],
+        "daily_listens_olap": [F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(),
+                               F.col("day").asc_nulls_last()],
+        "device_usage_oltp": [F.col("usage_count").desc()],
+        "device_usage_olap": [F.col("usage_count").desc()],
+        "genre_duration_oltp": [F.col("total_duration").desc_nulls_first()],
+        "genre_duration_olap": [F.col("total_duration").desc_nulls_first()],
+        "engaged_track_count": [F.col("unique_tracks_count").asc()],
+    }
+    return orders[name]
+
 
 def run_reports(norm: dict[str, DataFrame], wh: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven business reports over published normalised and warehouse tables."""
@@ -202,19 +217,37 @@ def run_reports(norm: dict[str, DataFrame], wh: dict[str, DataFrame]) -> dict[st
     }
 
 
+def with_row_order(report: DataFrame, order) -> DataFrame:
+    """The report with ``row_order`` 1..n following its stated order, numbered in parallel.
+
+    Files carry no row order of their own (readers pack them by size), so the order is stored
+    as a column; range partitioning on the sort keys numbers the rows without a single task.
+    """
+    from encore.operators.surrogate import ordered_ids
+
+    return ordered_ids(report, order, "row_order", start=0, id_type="long")
+
+
+def run_report_suite(norm: dict[str, DataFrame], wh: dict[str, DataFrame],
+                     out: TableStore) -> TableStore:
+    """Write each of the seven reports as its own table of ``out``, with its ``row_order``."""
+    results = run_reports(norm, wh)
+    out.publish(replace={name: with_row_order(df, report_order(name))
+                         for name, df in results.items()})
+    return out
+
+
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Run both jobs, then write each of the seven reports as its own table in row order.
+    """Run both jobs, then write each of the seven reports as its own table, in row order.
 
-    A sorted report is range-partitioned by its sort keys, so its part files, taken in name
-    order, hold the rows in report order.
+    Each written report carries ``row_order``; sorting on it gives the report's stated order.
     """
     feeds = Feeds.from_parquet(spark, folder)
     norm_store = TableStore(spark, scratch_path(spark, "suite-normalised"))
     wh_store = TableStore(spark, scratch_path(spark, "suite-warehouse"))
     _both_jobs(spark, feeds, norm_store, wh_store, DEFAULT_RUN_TS)
-    out = TableStore(spark, scratch_path(spark, "suite-reports"))
-    results = run_reports(read_normalised(norm_store), read_warehouse(wh_store))
-    out.publish(replace=results)
+    out = run_report_suite(read_normalised(norm_store), read_warehouse(wh_store),
+                           TableStore(spark, scratch_path(spark, "suite-reports")))
     parts = [out.read(name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("report_name"), "row_count") for name in REPORTS]
     df = parts[0]

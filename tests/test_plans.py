@@ -44,3 +44,22 @@ def test_reports_prune_fact_columns(spark, smallest, scratch):
     device_plan = _plan(reports["device_usage_oltp"])
     schema = device_plan.split("ReadSchema:")[1].splitlines()[0]
     assert schema.strip() == "struct<device:string>"
+
+
+def test_written_reports_keep_their_order(spark, smallest, scratch):
+    from encore.jobs import run_report_suite
+
+    feeds = Feeds.from_parquet(spark, smallest)
+    norm_store = TableStore(spark, f"{scratch}/n")
+    wh_store = TableStore(spark, f"{scratch}/w")
+    run_normalise(feeds, norm_store)
+    run_warehouse(read_normalised(norm_store), wh_store)
+    store = run_report_suite(read_normalised(norm_store), read_warehouse(wh_store),
+                             TableStore(spark, f"{scratch}/reports"))
+    daily = store.read("daily_listens_oltp").orderBy("row_order").collect()
+    keys = [(r["listen_date"], -r["listen_count"]) for r in daily]
+    assert keys == sorted(keys)
+    assert [r["row_order"] for r in daily] == list(range(1, len(daily) + 1))
+    genres = store.read("genre_duration_olap").orderBy("row_order").collect()
+    durations = [r["total_duration"] for r in genres]
+    assert durations == sorted(durations, key=lambda v: (v is not None, -(v or 0)))
