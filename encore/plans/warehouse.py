@@ -39,6 +39,8 @@ from encore.sources.store import Lazy, TableStore
 DEFAULT_RUN_TS = dt.datetime(2024, 7, 1)
 FACT_COMPARED = ("track_id", "user_sk", "date_key", "device_id", "location_id", "listen_duration")
 USER_TRACKED = ("username", "gender", "birthdate", "location_id")
+# Committed with every warehouse load: the highest listen id of each fact table.
+HIGH_WATER = "high_water_listen_ids"
 
 
 @dataclass
@@ -166,22 +168,25 @@ def listen_candidates(sessions: DataFrame, dim_user: DataFrame, dim_device: Data
                     "location_id", "listen_duration"))
 
 
-def fact_listens_additions(candidates: DataFrame, facts: DataFrame) -> DataFrame:
+def fact_listens_additions(candidates: DataFrame, facts: DataFrame,
+                           start: int | None = None) -> DataFrame:
     """Candidates no stored fact equals in the six compared columns, with new listen ids.
 
     Equality is plain SQL equality, so a candidate with a null track or duration is added
-    again on every run; twins inside one load are all added.
+    again on every run; twins inside one load are all added. ``start`` is the highest stored
+    listen id when the caller knows it; otherwise the fact table is scanned for it.
     """
     fresh = anti_join_all(candidates, facts, FACT_COMPARED)
-    start = next_id(facts, "listen_id")
+    start = next_id(facts, "listen_id") if start is None else start
     return hashed_ids(fresh, ["session_id"], "listen_id", start=start, id_type="long") \
         .select(*FACT_LISTENS.names)
 
 
-def fact_listens_by_session_additions(candidates: DataFrame, facts: DataFrame) -> DataFrame:
+def fact_listens_by_session_additions(candidates: DataFrame, facts: DataFrame,
+                                      start: int | None = None) -> DataFrame:
     """Candidates whose session_id is not stored yet, with new listen ids."""
     fresh = candidates.join(facts.select("session_id"), "session_id", "left_anti")
-    start = next_id(facts, "listen_id")
+    start = next_id(facts, "listen_id") if start is None else start
     return hashed_ids(fresh, ["session_id"], "listen_id", start=start, id_type="long") \
         .select(*FACT_LISTENS_BY_SESSION.names)
 
@@ -222,26 +227,31 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
 
 def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
                     run_ts: dt.datetime = DEFAULT_RUN_TS, open_end: dt.datetime = OPEN_END,
-                    by_session: bool = False, stage=None) -> WarehouseLoad:
+                    by_session: bool = False, stage=None,
+                    high_water: dict[str, int] | None = None) -> WarehouseLoad:
     """The whole warehouse state after one load of ``norm`` on top of ``prior``.
 
     ``stage`` (see ``encore.sources.store.Staging``) receives every table as soon as it is
     computed; the facts are then built from the staged dimensions, not from their lineage.
+    ``high_water`` maps a fact table to its highest stored listen id, when known, so the fact
+    table need not be scanned for it.
     """
+    high_water = high_water or {}
     stage = stage or Lazy()
     load = build_dimensions(norm, prior, run_ts, open_end, stage)
     sessions = norm["listening_sessions"]
     candidates = listen_candidates(sessions, load[DIM_USER.name], load[DIM_DEVICE.name],
                                    load[DIM_LOCATION.name])
-    appended = {FACT_LISTENS.name: fact_listens_additions(candidates, prior[FACT_LISTENS.name])}
+    appended = {FACT_LISTENS.name: fact_listens_additions(
+        candidates, prior[FACT_LISTENS.name], high_water.get(FACT_LISTENS.name))}
     targets = {FACT_LISTENS.name: prior[FACT_LISTENS.name]}
     if by_session:
         target = prior.get(FACT_LISTENS_BY_SESSION.name)
         if target is None:
             target = sessions.sparkSession.createDataFrame([], FACT_LISTENS_BY_SESSION.schema)
         targets[FACT_LISTENS_BY_SESSION.name] = target
-        appended[FACT_LISTENS_BY_SESSION.name] = fact_listens_by_session_additions(candidates,
-                                                                                   target)
+        appended[FACT_LISTENS_BY_SESSION.name] = fact_listens_by_session_additions(
+            candidates, target, high_water.get(FACT_LISTENS_BY_SESSION.name))
     engagement = upsert(prior[FACT_TRACK_ENGAGEMENT.name],
                         engagement_rows(sessions, norm, load[DIM_DEVICE.name])
                         .select(*FACT_TRACK_ENGAGEMENT.names), FACT_TRACK_ENGAGEMENT.key)
@@ -308,8 +318,19 @@ def run_warehouse(norm: dict[str, DataFrame], store: TableStore,
     """
     staging = store.staging()
     prior = read_warehouse(store, by_session)
-    load = build_warehouse(norm, prior, run_ts, by_session=by_session, stage=staging)
+    stored = store.meta().get(HIGH_WATER)
+    load = build_warehouse(norm, prior, run_ts, by_session=by_session, stage=staging,
+                           high_water=stored)
     if check:
         check_warehouse(load)
-    staging.commit()
+    # the new highest listen ids, from this run's added rows only
+    marks = {}
+    for name in (FACT_LISTENS.name, FACT_LISTENS_BY_SESSION.name):
+        if name in load.appended:
+            top = load.appended[name].agg(F.max("listen_id")).first()[0]
+            before = (stored or {}).get(name)
+            if before is None:
+                before = next_id(prior[name], "listen_id") if name in prior else 0
+            marks[name] = max(int(top or 0), int(before))
+    staging.commit(meta={HIGH_WATER: marks})
     return load
