@@ -28,6 +28,7 @@ from encore.schemas import (
 from encore.sources.feeds import Feeds
 from encore.sources.store import TableStore
 
+REJECTION_LOG = "rejection_log"
 STAGING_TABLES = ("staging_track_catalog", "staging_listener_feed", "staging_session_feed",
                   "staging_country_feed")
 
@@ -144,6 +145,9 @@ def run_normalise(feeds: Feeds, store: TableStore, check: bool = True) -> Reject
     emptied = {name: df.limit(0) for name, df in zip(
         STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions, feeds.locations))}
     staging.replace_many({"rejected_files": rejections.to_df(spark), **emptied})
+    # every run's rejections, kept: the run is the store version this commit creates
+    staging.append(REJECTION_LOG, rejections.to_df(spark)
+                   .withColumn("run", F.lit(staging.expected + 1)))
     staging.commit()
     return rejections
 

@@ -265,6 +265,15 @@ def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
     return load
 
 
+def check_source_widths(norm: dict[str, DataFrame]) -> None:
+    """Fail a load whose genres or usernames are wider than the warehouse columns (50)."""
+    genres = norm["genres"].select(F.col("genre_name").alias("genre_id"))
+    require_all_empty([
+        (width_violations(genres, {"genre_id": 50}), "dim_genre: genre id wider than 50"),
+        (width_violations(norm["users"], {"username": 50}), "dim_user: username wider than 50"),
+    ])
+
+
 def check_warehouse(load: WarehouseLoad) -> None:
     """Keys, widths and fact references of a computed state; raises before publishing."""
     t = load.tables

@@ -21,7 +21,8 @@ from encore.plans.validation import (
     find_rejections,
 )
 from encore.plans.warehouse import (
-    DEFAULT_RUN_TS, album_artists, build_warehouse, empty_warehouse, track_album_choice,
+    DEFAULT_RUN_TS, album_artists, build_warehouse, check_source_widths, empty_warehouse,
+    track_album_choice,
 )
 from encore.sources.feeds import Feeds
 
@@ -36,6 +37,7 @@ def _norm(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _wh(spark: SparkSession, folder: str, by_session: bool = False) -> dict[str, DataFrame]:
     norm = _norm(spark, folder)
+    check_source_widths(norm)
     return build_warehouse(norm, empty_warehouse(spark, by_session), DEFAULT_RUN_TS,
                            by_session=by_session).tables
 

@@ -7,7 +7,10 @@ the highest sequence. A run that stops before the rename leaves the published st
 it was, and a restarted run simply writes new versions. Nothing is ever deleted here.
 
 File operations go through the Hadoop FileSystem of the session, so the root may be on any
-file system the cluster can reach.
+file system the cluster can reach whose rename is atomic and refuses an existing target (HDFS,
+ABFS, a local or network disk); that refusal is what turns two concurrent commits of the same
+sequence number into one success and one ``StoreConflict``. On an object store without atomic
+rename, keep the manifests on such a file system or use a table format with a transaction log.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ class StoreConflict(RuntimeError):
 
 
 class TableStore:
+    """Read, stage and commit the tables under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

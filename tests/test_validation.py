@@ -47,3 +47,30 @@ def test_first_write_wins_and_batches_commute(spark):
     step = normalise(f.only(2), step).tables
     for name, df in state.items():
         assert rows(step[name]) == rows(df), name
+
+
+def test_each_run_logs_its_rejections(spark, scratch):
+    from encore.plans.normalise import REJECTION_LOG, run_normalise
+    from encore.sources.store import TableStore
+
+    store = TableStore(spark, scratch)
+    f = feeds(spark, catalog=[catalog_row("T1"), catalog_row("T2", batch=2),
+                              catalog_row("T2", batch=2)],
+              users=[user_row("U1")], sessions=[session_row(1)])
+    run_normalise(f.only(1), store)
+    run_normalise(f.only(2), store)
+    log = rows(store.read(REJECTION_LOG), "run", "feed", "load_batch", "reason")
+    assert log == [(2, "track_catalog", 2, "repeated_key")]
+    assert rows(store.read("tracks"), "track_id") == [("T1",)]
+
+
+def test_wide_usernames_fail_the_warehouse(spark):
+    import pytest
+
+    from encore.operators.constraints import ConstraintViolation
+    from encore.plans.warehouse import check_source_widths
+
+    f = feeds(spark, catalog=[catalog_row("T1")], users=[user_row("U1", name="n" * 51)],
+              sessions=[session_row(1)])
+    with pytest.raises(ConstraintViolation):
+        check_source_widths(normalise(f).tables)
