@@ -56,7 +56,8 @@ def batch_replay(spark: SparkSession, folder: str) -> DataFrame:
 
     Load b reads the files of batch b (and the locations file), and the warehouse run of load b
     runs at the first instant of month b+1. Surrogate keys stay stable because every run numbers
-    only its new rows, above the highest stored key.
+    only its new rows, above the highest stored key. Each load's rejected files are appended to
+    the normalised store's ``rejection_log``.
     """
     feeds = Feeds.from_parquet(spark, folder)
     batches = sorted(r["load_batch"] for r in
