@@ -9,6 +9,7 @@ from encore.functions.dates import (
     date_key,
     date_key_text,
     month_start,
+    ntz_literal,
     parse_release_date,
     release_kind,
     track_age,
@@ -30,6 +31,7 @@ __all__ = [
     "is_blank_spaces",
     "is_blank_unicode",
     "month_start",
+    "ntz_literal",
     "null_safe_changed",
     "parse_release_date",
     "release_kind",

@@ -54,6 +54,15 @@ def track_age(release_date, in_year: int = 2024) -> Column:
     return (F.lit(in_year) - F.year(_col(release_date))).cast("int")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal with exactly this wall-clock value.
+
+    Built from text, so neither the Python process's nor the session's time zone can shift it
+    (a Python datetime literal is read in the process's local zone).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_start(batch: int, year: int = 2024) -> dt.datetime:
     """First instant of the month after monthly load ``batch`` (batch b stands for month b)."""
     month = batch + 1

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from encore.functions.dates import ntz_literal
 from encore.functions.text import null_safe_changed
 from encore.operators.surrogate import next_id, ordered_ids
 
@@ -36,7 +37,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[st
     has_src = F.col(f"s.{key}").isNotNull()
     changed = has_cur & has_src & null_safe_changed(list(tracked), "c", "s")
 
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     carried = joined.filter(has_cur).select(
         *[F.col(f"c.{c}").alias(c) for c in cols if c not in ("valid_to", "is_current")],
         F.when(changed, ts).otherwise(F.col("c.valid_to")).alias("valid_to"),
@@ -49,7 +50,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[st
     opened = ordered_ids(opened, [F.col(key).asc()], sk_col, start=start, id_type="int").select(
         sk_col, key, *tracked,
         ts.alias("valid_from"),
-        F.lit(open_end).cast("timestamp_ntz").alias("valid_to"),
+        ntz_literal(open_end).alias("valid_to"),
         F.lit(True).alias("is_current"),
     ).select(*cols)
 

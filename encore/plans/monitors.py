@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from encore.functions.dates import parse_release_date, release_kind
+from encore.functions.dates import ntz_literal, parse_release_date, release_kind
 from encore.functions.text import exploded_genres
 from encore.operators.scd2 import OPEN_END
 from encore.operators.surrogate import ordered_ids
@@ -95,7 +95,7 @@ def user_history(accepted_users: DataFrame, open_end: dt.datetime = OPEN_END) ->
                 .withColumn("valid_from", batch_run_ts(F.col("load_batch")))
                 .withColumn("_next", F.lead("load_batch").over(by_user))
                 .withColumn("valid_to", F.when(F.col("_next").isNull(),
-                                               F.lit(open_end).cast("timestamp_ntz"))
+                                               ntz_literal(open_end))
                             .otherwise(batch_run_ts(F.col("_next"))))
                 .withColumn("is_current", F.col("_next").isNull())
                 .select("user_id", *TRACKED, "valid_from", "valid_to", "is_current"))

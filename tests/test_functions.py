@@ -57,3 +57,16 @@ def test_date_keys_and_age(spark):
     got = df.select(date_key("t"), date_key_text("t"), track_age("r")).collect()
     assert [tuple(r) for r in got] == [(20241230, "20241230", 5), (20240101, "20240101", -2),
                                       (None, None, None)]
+
+
+def test_zone_free_literals_ignore_the_session_zone(spark):
+    from encore.functions import ntz_literal
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = spark.range(1).select(ntz_literal(dt.datetime(2024, 7, 1)).alias("t")).first()
+            assert got["t"] == dt.datetime(2024, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
