@@ -182,6 +182,16 @@ def session_ingest_handler(store: TableStore):
     return handle
 
 
+def start_session_ingest(spark: SparkSession, landing: str, store: TableStore,
+                         checkpoint: str, every: str = "1 second") -> StreamingQuery:
+    """Start the session load as a long-running query that picks up files as they land."""
+    return (session_stream(spark, landing).writeStream
+            .foreachBatch(session_ingest_handler(store))
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every)
+            .start())
+
+
 def run_session_ingest(spark: SparkSession, landing: str, store: TableStore,
                        checkpoint: str) -> None:
     """Load every session file waiting in ``landing`` into the store's session table."""
