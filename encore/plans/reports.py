@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from encore.functions.aggregates import sum_or_null
+from encore.functions.aggregates import round_half_away, sum_or_null
 
 
 def _day(col: str = "start_session_time") -> F.Column:
@@ -269,3 +269,31 @@ def user_listening_profile(listening_sessions: DataFrame) -> DataFrame:
     return totals.join(favourite, "user_id", "left").select(
         "user_id", "plays", "total_duration", "tracks",
         F.col("_best.device").alias("favourite_device"), "first_play", "last_play")
+
+
+def track_listening_profile(listening_sessions: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per catalogue track: plays, listeners, listening time and average completion.
+
+    ``completion_permille`` is the mean share of the track listened per session with a known
+    duration, in thousandths of the track length (listen_duration is in seconds, duration_ms in
+    milliseconds), rounded half away from zero with integer arithmetic; null when the track
+    length is unknown or not positive, or no session has a duration. Sessions are aggregated per
+    track before the join, so a hot track is one row in it.
+    """
+    per_track = (listening_sessions.filter(F.col("track_id").isNotNull())
+                 .groupBy("track_id")
+                 .agg(F.count(F.lit(1)).alias("plays"),
+                      F.count_distinct("user_id").alias("listeners"),
+                      sum_or_null("listen_duration").alias("total_duration"),
+                      F.count("listen_duration").alias("_timed")))
+    joined = (tracks.select("track_id", "popularity", "duration_ms")
+              .join(per_track, "track_id", "left")
+              .withColumn("_num", F.col("total_duration") * F.lit(1_000_000))
+              .withColumn("_den", F.col("_timed") * F.col("duration_ms").cast("long")))
+    known = (F.col("duration_ms") > 0) & (F.col("_timed") > 0)
+    return joined.select(
+        "track_id", "popularity",
+        F.coalesce("plays", F.lit(0)).cast("long").alias("plays"),
+        F.coalesce("listeners", F.lit(0)).cast("long").alias("listeners"),
+        "total_duration",
+        F.when(known, round_half_away("_num", "_den")).cast("long").alias("completion_permille"))

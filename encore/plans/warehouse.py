@@ -218,7 +218,7 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
                  .join(devices, "device")
                  .select("track_id", "date_key",
                          F.col("_rows").cast("int").alias("total_listens"),
-                         round_half_away("_sum", "_cnt").alias("avg_listen_duration"),
+                         round_half_away("_sum", "_cnt").cast("int").alias("avg_listen_duration"),
                          F.col("_sum").alias("total_listen_duration"),
                          F.col("_users").cast("int").alias("unique_users"),
                          track_age("release_date", age_year).alias("track_age_in_2024"),

@@ -196,6 +196,11 @@ def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_listening_profile(_norm(spark, folder)["listening_sessions"])
 
 
+def track_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
+    n = _norm(spark, folder)
+    return reports.track_listening_profile(n["listening_sessions"], n["tracks"])
+
+
 def approx_unique_users_per_track_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_unique_users_per_track_day(_norm(spark, folder)["listening_sessions"])
 
