@@ -135,8 +135,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = materialise(
         pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         .join(texts.select("key", "id"), "key"), "wanted")
-    # joined on id and key: the copies of one text then spread over the partitions
-    found = (rows.join(wanted, (rows.key == wanted.key) & rows.id.eqNullSafe(wanted.id))
+    # joined on id and key: the copies of one text then spread over the partitions. The merge join
+    # shuffles the texts at any size; the keys grow with the documents and are never broadcast.
+    found = (rows.join(wanted.hint("merge"), (rows.key == wanted.key) & rows.id.eqNullSafe(wanted.id))
              .select(rows.key, rows.id, "text").dropDuplicates(["key", "id"]).select("key", "text"))
     found = materialise(found, "found")
     left = found.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
