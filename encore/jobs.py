@@ -7,8 +7,6 @@ under the session's checkpoint folder, and returns a small report of what the st
 from __future__ import annotations
 
 import datetime as dt
-import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -94,102 +92,21 @@ def rerun_idempotence(spark: SparkSession, folder: str) -> DataFrame:
     return _count_frame(spark, rows, "table_name string, rows_added bigint")
 
 
-class StoppedRun(RuntimeError):
-    """Raised by ``interrupted_publish`` to stand for a process stopped mid-write."""
-
-
-def interrupted_publish(store: TableStore, tables: dict[str, DataFrame], stop_after: int) -> None:
-    """Write the first ``stop_after`` tables the way a run does, then stop before committing."""
-    for i, (name, df) in enumerate(tables.items()):
-        if i >= stop_after:
-            raise StoppedRun(f"stopped after writing {i} of {len(tables)} tables")
-        store.stage(name, df)
-    raise StoppedRun("stopped before the commit")
-
-
-def cancelled_run(spark: SparkSession, run, after_seconds: float) -> bool:
-    """Start ``run`` and cancel all its Spark jobs after ``after_seconds``, as a stopped process.
-
-    Returns True when the run was stopped, False when it finished first.
-    """
-    sc = spark.sparkContext
-    group = f"encore-stopped-{uuid.uuid4().hex}"
-    outcome: dict[str, object] = {}
-
-    def target():
-        sc.setJobGroup(group, "run that is stopped part-way", interruptOnCancel=True)
-        try:
-            run()
-            outcome["finished"] = True
-        except Exception as exc:
-            outcome["error"] = exc
-
-    thread = threading.Thread(target=target)
-    thread.start()
-    thread.join(after_seconds)
-    sc.cancelJobGroup(group)
-    thread.join()
-    return "finished" not in outcome
-
-
-def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop each job part-way, check nothing was published, then start it again.
-
-    Each job is stopped twice: once by cancelling its Spark jobs while they run (during a read,
-    a computation or a write), once after it has written half of its tables. A stopped run
-    leaves unpublished version folders behind; readers never see them because only the manifest
-    commit publishes. The restarted run recomputes from the published state, so no batch is
-    loaded twice.
-    """
-    from encore.plans.normalise import find_rejections, normalised_additions
-    from encore.plans.warehouse import build_warehouse
-
-    feeds = Feeds.from_parquet(spark, folder)
-    norm_store = TableStore(spark, scratch_path(spark, "restart-normalised"))
-    wh_store = TableStore(spark, scratch_path(spark, "restart-warehouse"))
-
-    if cancelled_run(spark, lambda: run_normalise(feeds, norm_store), after_seconds=2.0):
-        if norm_store.version() != 0:
-            raise RuntimeError("a stopped normalise run published tables")
-    prior = read_normalised(norm_store)
-    added = normalised_additions(find_rejections(feeds, prior).accept(feeds), prior)
-    version = norm_store.version()
-    try:
-        interrupted_publish(norm_store, added, stop_after=len(added) // 2)
-    except StoppedRun:
-        pass
-    if norm_store.version() != version:
-        raise RuntimeError("a stopped normalise run published tables")
-    run_normalise(feeds, norm_store)
-
-    norm = read_normalised(norm_store)
-    if cancelled_run(spark, lambda: run_warehouse(norm, wh_store, DEFAULT_RUN_TS),
-                     after_seconds=2.0):
-        if wh_store.version() != 0:
-            raise RuntimeError("a stopped warehouse run published tables")
-    version = wh_store.version()
-    load = build_warehouse(norm, read_warehouse(wh_store), DEFAULT_RUN_TS)
-    try:
-        interrupted_publish(wh_store, load.tables, stop_after=len(load.tables) // 2)
-    except StoppedRun:
-        pass
-    if wh_store.version() != version:
-        raise RuntimeError("a stopped warehouse run published tables")
-    run_warehouse(norm, wh_store, DEFAULT_RUN_TS)
-    return norm_store.row_counts(NORMALISED_NAMES).unionByName(
-        wh_store.row_counts(WAREHOUSE_NAMES))
-
-
 REPORTS = ("daily_listens_oltp", "daily_listens_olap", "device_usage_oltp", "device_usage_olap",
            "genre_duration_oltp", "genre_duration_olap", "engaged_track_count")
 
 def report_order(name: str) -> list:
-    """The stated row order of a report (ties in any order), as sort expressions."""
+    """The stated row order of a report, as sort expressions.
+
+    Ties are open; the daily reports break them by track, so that the rows of one day spread over
+    several range partitions.
+    """
     orders = {
         "daily_listens_oltp": [F.col("listen_date").asc_nulls_last(),
-                               F.col("listen_count").desc()],
+                               F.col("listen_count").desc(), F.col("track_id")],
         "daily_listens_olap": [F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(),
-                               F.col("day").asc_nulls_last()],
+                               F.col("day").asc_nulls_last(), F.col("track_id"),
+                               F.col("total_listens")],
         "device_usage_oltp": [F.col("usage_count").desc()],
         "device_usage_olap": [F.col("usage_count").desc()],
         "genre_duration_oltp": [F.col("total_duration").desc_nulls_first()],

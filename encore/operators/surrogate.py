@@ -1,7 +1,8 @@
 """Surrogate keys: dense integers above every earlier key, computed without a single task.
 
 An unpartitioned ``row_number()`` moves every row into one task, and
-``monotonically_increasing_id`` depends on the partitioning of the input. Both functions here
+``monotonically_increasing_id`` leaves gaps and depends on the partitioning of the input. Where
+ids are dense or must not depend on it, rows are
 split the rows into buckets, number rows inside each bucket with a partitioned window, and add
 the running row count of the earlier buckets. The bucket table has one row per bucket, a size
 fixed by the caller, so it is the only thing broadcast.
@@ -42,6 +43,14 @@ def _number(df: DataFrame, bucket: Column, order: Sequence[Column], id_col: str,
                     .drop("_bucket", "_rn", "_offset"))
 
 
+def appended_ids(df: DataFrame, id_col: str, start: int) -> DataFrame:
+    """Number rows above ``start`` with gaps, without a shuffle, for tables that only gain rows.
+
+    The ids depend on the partitioning, so the rows are to be written once and read from there.
+    """
+    return df.withColumn(id_col, F.lit(start + 1).cast("long") + F.monotonically_increasing_id())
+
+
 def hashed_ids(df: DataFrame, key: Sequence[str], id_col: str, start: int = 0,
                id_type: str = "long", buckets: int | None = None) -> DataFrame:
     """Number rows start+1 .. start+n in an order fixed by their content, not by partitioning.

@@ -20,7 +20,9 @@ from encore.operators.constraints import (
     foreign_key_violations, primary_key_violations, require_all_empty,
 )
 from encore.operators.keyed import new_rows, one_row_per_key
-from encore.plans.validation import Rejections, find_rejections
+from encore.plans.validation import (
+    ARRIVALS, ARRIVALS_SCHEMA, Rejections, find_rejections, parent_arrivals,
+)
 from encore.schemas import (
     ALBUMS, ARTIST_GENRES, ARTISTS, GENRES, LISTENING_SESSIONS, LOCATIONS, NORMALISED,
     TRACK_ALBUMS, TRACK_ARTISTS, TRACKS, USERS,
@@ -126,17 +128,46 @@ def check_additions(added: dict[str, DataFrame], state: dict[str, DataFrame]) ->
     require_all_empty(checks)
 
 
-def run_normalise(feeds: Feeds, store: TableStore, check: bool = True) -> Rejections:
+def prior_state(store: TableStore) -> dict[str, DataFrame]:
+    """The stored normalised tables, and when their users and tracks arrived if that is known."""
+    prior = read_normalised(store)
+    arrivals = store.read(ARRIVALS)
+    if arrivals is not None:
+        prior[ARRIVALS] = arrivals
+    elif store.version() == 0:
+        prior[ARRIVALS] = store.spark.createDataFrame([], ARRIVALS_SCHEMA)
+    return prior
+
+
+def new_arrivals(accepted: Feeds, prior: dict[str, DataFrame]) -> DataFrame:
+    """Arrivals that are earlier than the recorded ones, or of parents without a record."""
+    known = (prior[ARRIVALS].groupBy("kind", "parent").agg(F.min("load_batch").alias("_known"))
+             if ARRIVALS in prior else
+             prior[USERS.name].select(F.lit("users").alias("kind"), F.col("user_id").alias("parent"),
+                                      F.lit(0).alias("_known"))
+             .unionByName(prior[TRACKS.name].select(F.lit("tracks").alias("kind"),
+                                                    F.col("track_id").alias("parent"), F.lit(0).alias("_known"))))
+    found = parent_arrivals(accepted).join(known, ["kind", "parent"], "full" if ARRIVALS not in prior else "left")
+    if ARRIVALS not in prior:  # the first run that keeps the record takes over what is stored
+        return found.select("kind", "parent", F.coalesce("_known", "load_batch").alias("load_batch"))
+    return found.filter("_known IS NULL OR load_batch < _known").select("kind", "parent", "load_batch")
+
+
+def run_normalise(feeds: Feeds, store: TableStore, check: bool = True,
+                  malformed: dict[str, tuple] | None = None) -> Rejections:
     """The first job: validate every file, load accepted files, publish all tables at once.
 
+    ``malformed`` lists files that could not be parsed, as ``Feeds.from_csv`` returns them; they
+    are recorded with the rejected files.
+
     Missing tables start empty with their schemas. New rows are staged as one appended folder
     per table and checked there; the rejected-file list is written beside the tables and the
     staging tables are left empty. Nothing is visible to readers until the single commit.
     """
     spark = feeds.sessions.sparkSession
     staging = store.staging()
-    prior = {s.name: store.read_or_empty(s) for s in NORMALISED}
-    rejections = find_rejections(feeds, prior)
+    prior = prior_state(store)
+    rejections = find_rejections(feeds, prior).with_malformed(malformed or {})
     accepted = rejections.accept(feeds)
     added = staging.append_many(normalised_additions(accepted, prior))
     if check:
@@ -145,6 +176,7 @@ def run_normalise(feeds: Feeds, store: TableStore, check: bool = True) -> Reject
     emptied = {name: df.limit(0) for name, df in zip(
         STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions, feeds.locations))}
     staging.replace_many({"rejected_files": rejections.to_df(spark), **emptied})
+    staging.append(ARRIVALS, new_arrivals(accepted, prior))
     # every run's rejections, kept: the run is the store version this commit creates
     staging.append(REJECTION_LOG, rejections.to_df(spark)
                    .withColumn("run", F.lit(staging.expected + 1)))

@@ -23,7 +23,8 @@ def daily_listens_oltp(listening_sessions: DataFrame) -> DataFrame:
     return (listening_sessions
             .groupBy("track_id", _day().alias("listen_date"))
             .agg(F.count(F.lit(1)).alias("listen_count"))
-            .orderBy(F.col("listen_date").asc_nulls_last(), F.col("listen_count").desc()))
+            .orderBy(F.col("listen_date").asc_nulls_last(), F.col("listen_count").desc(),
+                     "track_id"))
 
 
 def daily_listens_olap(fact_track_engagement: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def daily_listens_olap(fact_track_engagement: DataFrame, dim_date: DataFrame) ->
     return (fact_track_engagement.select("track_id", "date_key", "total_listens")
             .join(dim_date, "date_key")
             .select("track_id", "year", "month", "day", "total_listens")
-            .orderBy("year", "month", "day"))
+            .orderBy("year", "month", "day", "track_id", "total_listens"))
 
 
 def device_usage_oltp(listening_sessions: DataFrame) -> DataFrame:

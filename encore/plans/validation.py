@@ -33,7 +33,7 @@ REJECTION_SCHEMA = T.StructType([
 ])
 
 # Reasons in the order a file is examined.
-REASONS = ("null_key", "repeated_key", "too_wide", "bad_date", "missing_parent")
+REASONS = ("malformed", "null_key", "repeated_key", "too_wide", "bad_date", "missing_parent")
 
 
 def _batched(df: DataFrame) -> DataFrame:
@@ -97,15 +97,39 @@ class Rejections:
         return Feeds(keep(feeds.catalog, CATALOG_FEED.name), keep(feeds.users, USERS_FEED.name),
                      keep(feeds.sessions, SESSIONS_FEED.name), locations)
 
+    def with_malformed(self, failed: dict[str, tuple]) -> "Rejections":
+        """Add files that could not be parsed: per feed, (load_batch, malformed lines)."""
+        return Rejections(tuple((feed, batch, "malformed", lines) for feed, files in failed.items()
+                                for batch, lines in files) + self.rows)
+
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.rows), REJECTION_SCHEMA)
 
 
-def _parents(rows: DataFrame, prior: DataFrame | None, key: str) -> DataFrame:
-    """Earliest batch in which each parent key is available; stored rows count as batch 0."""
+#: Beside the normalised tables: the first accepted batch of each user and track.
+ARRIVALS = "parent_arrivals"
+ARRIVALS_SCHEMA = "kind string, parent string, load_batch int"
+
+
+def parent_arrivals(accepted: Feeds) -> DataFrame:
+    """First accepted batch of each user and track of a delivery."""
+    users = accepted.users.select(F.lit("users").alias("kind"), F.col("user_id").alias("parent"), "load_batch")
+    tracks = accepted.catalog.select(F.lit("tracks").alias("kind"), F.col("track_id").alias("parent"), "load_batch")
+    return users.unionByName(tracks).groupBy("kind", "parent").agg(F.min("load_batch").alias("load_batch"))
+
+
+def _parents(rows: DataFrame, prior: dict[str, DataFrame], table: str, key: str) -> DataFrame:
+    """Earliest batch in which each parent key is available.
+
+    A stored parent counts from the batch that brought it, so a second run over the same files
+    decides as the first one did. Without a record of arrivals, stored rows count as batch 0.
+    """
     par = rows.select(key, "load_batch")
-    if prior is not None:
-        par = par.unionByName(prior.select(key, F.lit(0).alias("load_batch")))
+    if ARRIVALS in prior:
+        par = par.unionByName(prior[ARRIVALS].filter(F.col("kind") == table)
+                              .select(F.col("parent").alias(key), "load_batch"))
+    elif table in prior:
+        par = par.unionByName(prior[table].select(key, F.lit(0).alias("load_batch")))
     return par.groupBy(key).agg(F.min("load_batch").alias("_parent_batch"))
 
 
@@ -124,8 +148,8 @@ def _missing_refs(sessions: DataFrame, col: str, parents: DataFrame) -> DataFram
 def find_rejections(feeds: Feeds, prior: dict[str, DataFrame] | None = None) -> Rejections:
     """Decide which files of ``feeds`` to reject, on top of the already loaded ``prior`` tables.
 
-    ``prior`` maps normalised table names to their current state; rows there count as parents
-    of every batch. The files' own rules and the users' home-location check run together; the
+    ``prior`` maps normalised table names to their current state, and ``ARRIVALS`` to the first
+    batches of the stored users and tracks. The files' own rules and the users' home-location check run together; the
     sessions' references are checked once the accepted catalogue and user files are known. Only
     per-file summaries reach the driver.
     """
@@ -167,8 +191,8 @@ def find_rejections(feeds: Feeds, prior: dict[str, DataFrame] | None = None) ->
         rejected = sorted(b for b in bad(feed) if b is not None)
         return df.filter(~F.col("load_batch").isin(rejected)) if rejected else df
 
-    user_par = _parents(keep(feeds.users, USERS_FEED.name), prior.get("users"), "user_id")
-    track_par = _parents(keep(feeds.catalog, CATALOG_FEED.name), prior.get("tracks"), "track_id")
+    user_par = _parents(keep(feeds.users, USERS_FEED.name), prior, "users", "user_id")
+    track_par = _parents(keep(feeds.catalog, CATALOG_FEED.name), prior, "tracks", "track_id")
     loc_par = locations.distinct().withColumn("_parent_batch", F.lit(0))
     sessions_ok = keep(feeds.sessions, SESSIONS_FEED.name)
     missing = {c: _missing_refs(sessions_ok, c, par) for c, par in

@@ -29,7 +29,7 @@ from encore.operators.constraints import (
 from encore.parallel import run_all
 from encore.operators.keyed import anti_join_all, new_rows, upsert
 from encore.operators.scd2 import OPEN_END, scd2_merge
-from encore.operators.surrogate import hashed_ids, next_id, ordered_ids
+from encore.operators.surrogate import appended_ids, next_id, ordered_ids
 from encore.schemas import (
     BRIDGE_ARTIST_GENRE, DIM_ALBUM, DIM_ARTIST, DIM_DATE, DIM_DEVICE, DIM_GENRE, DIM_LOCATION,
     DIM_TRACK, DIM_USER, FACT_LISTENS, FACT_LISTENS_BY_SESSION, FACT_TRACK_ENGAGEMENT, WAREHOUSE,
@@ -178,8 +178,7 @@ def fact_listens_additions(candidates: DataFrame, facts: DataFrame,
     """
     fresh = anti_join_all(candidates, facts, FACT_COMPARED)
     start = next_id(facts, "listen_id") if start is None else start
-    return hashed_ids(fresh, ["session_id"], "listen_id", start=start, id_type="long") \
-        .select(*FACT_LISTENS.names)
+    return appended_ids(fresh, "listen_id", start).select(*FACT_LISTENS.names)
 
 
 def fact_listens_by_session_additions(candidates: DataFrame, facts: DataFrame,
@@ -187,8 +186,7 @@ def fact_listens_by_session_additions(candidates: DataFrame, facts: DataFrame,
     """Candidates whose session_id is not stored yet, with new listen ids."""
     fresh = candidates.join(facts.select("session_id"), "session_id", "left_anti")
     start = next_id(facts, "listen_id") if start is None else start
-    return hashed_ids(fresh, ["session_id"], "listen_id", start=start, id_type="long") \
-        .select(*FACT_LISTENS_BY_SESSION.names)
+    return appended_ids(fresh, "listen_id", start).select(*FACT_LISTENS_BY_SESSION.names)
 
 
 def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
@@ -318,13 +316,15 @@ def read_warehouse(store: TableStore, by_session: bool = False) -> dict[str, Dat
 
 
 def run_warehouse(norm: dict[str, DataFrame], store: TableStore,
-                  run_ts: dt.datetime = DEFAULT_RUN_TS, check: bool = True,
+                  run_ts: dt.datetime | None = None, check: bool = True,
                   by_session: bool = False) -> WarehouseLoad:
     """The second job: compute and stage the new state, check it, then publish it at once.
 
+    ``run_ts`` stamps new and closed user versions; it is the current time (UTC) unless given.
     Tables that only gain rows get one appended folder; the others are rewritten whole. The
     checks read the staged folders; a run that fails a check or stops early publishes nothing.
     """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     staging = store.staging()
     prior = read_warehouse(store, by_session)
     stored = store.meta().get(HIGH_WATER)

@@ -9,6 +9,8 @@ session's checkpoint folder and report on it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.plans import monitors, reports
@@ -68,7 +70,15 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _table(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return _norm(spark, folder)[name]
+        feeds = _feeds(spark, folder)
+        if name != "listening_sessions":  # these files are accepted or not without the others
+            none = {"sessions": spark.createDataFrame([], feeds.sessions.schema)}
+            if name != "users":
+                none["users"] = spark.createDataFrame([], feeds.users.schema)
+            if name in ("users", "locations"):
+                none["catalog"] = spark.createDataFrame([], feeds.catalog.schema)
+            feeds = replace(feeds, **none)
+        return normalise(feeds)[name]
     run.__name__ = f"oltp_{name}"
     run.__doc__ = f"The normalised table {name} after the first job over the feeds."
     return run

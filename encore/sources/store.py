@@ -84,13 +84,11 @@ class TableStore:
         return self.read_paths(paths, spec or ALL_TABLES.get(name))
 
     def read_paths(self, paths, spec: TableSpec | None = None) -> DataFrame:
-        """Union of data folders (one scan each, so their layouts never need to agree)."""
+        """All data folders of a table: one scan with a declared schema, else one scan each."""
         reader = self.spark.read
         if spec is not None:
-            reader = reader.schema(spec.schema)
+            return reader.schema(spec.schema).parquet(*paths).select(*spec.names)
         frames = [reader.parquet(p) for p in paths]
-        if spec is not None:
-            frames = [f.select(*spec.names) for f in frames]
         df = frames[0]
         for f in frames[1:]:
             df = df.unionByName(f)

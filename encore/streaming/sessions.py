@@ -21,13 +21,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.plans.normalise import normalised_additions, read_normalised
+from encore.plans.normalise import normalised_additions, prior_state
 from encore.plans.validation import find_rejections
 from encore.schemas import (
     CATALOG_FEED, LISTENING_SESSIONS, LOCATIONS_FEED, SESSIONS_FEED, USERS_FEED,
 )
 from encore.sources.feeds import Feeds
-from encore.sources.store import TableStore
+from encore.sources.store import StoreConflict, TableStore
 
 SEEN = "seen_sessions"
 # Session files the stream rejected, one row per file and reason, kept across micro-batches.
@@ -101,9 +101,13 @@ def track_day_listeners_update(spark, store, new, seen):
                .select("track_id", day, "user_id").distinct())
     known = (seen.filter(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
              .select("track_id", day, "user_id"))
-    fresh = (triples.join(known, ["track_id", "listen_date", "user_id"], "left_anti")
+    same_day = F.col("a.listen_date").eqNullSafe(F.col("b.listen_date"))  # null is a day of its own
+    same_track = F.col("a.track_id") == F.col("b.track_id")
+    fresh = (triples.alias("a")
+             .join(known.alias("b"), same_track & same_day & (F.col("a.user_id") == F.col("b.user_id")), "left_anti")
              .groupBy("track_id", "listen_date").agg(F.count(F.lit(1)).alias("unique_users")))
-    inc = plays.join(fresh, ["track_id", "listen_date"], "left")
+    inc = (plays.alias("a").join(fresh.alias("b"), same_track & same_day, "left")
+           .select("a.track_id", "a.listen_date", "plays", "unique_users"))
     old = _read(store, "track_day_listeners",
                 "track_id string, listen_date date, plays bigint, unique_users bigint", spark)
     return _add_counts(old, inc, ["track_id", "listen_date"], ["plays", "unique_users"])
@@ -116,38 +120,45 @@ REPORT_UPDATES: dict[str, Callable] = {
 }
 
 
-class StopRequested(RuntimeError):
-    """Raised inside a micro-batch to stand for a process stopped part-way through it."""
+def publish_on_latest(store: TableStore, prepare: Callable[[], dict], attempts: int = 5) -> None:
+    """Publish what ``prepare`` derives from the store; derive it again if the store moved on."""
+    for left in reversed(range(attempts)):
+        version = store.version()
+        try:
+            store.publish(**prepare(), expected_version=version)
+            return
+        except StoreConflict:
+            if not left:
+                raise
 
 
-def dedup_report_handler(store: TableStore, reports: Sequence[str],
-                         stop_in_epoch: int | None = None):
+def dedup_report_handler(store: TableStore, reports: Sequence[str]):
     """``foreachBatch`` handler keeping distinct sessions and the named reports up to date."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if store.meta().get(EPOCH, -1) >= epoch_id:
             return  # already applied before a restart
-        seen = _read(store, SEEN, ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                           for f in FILE_SCHEMA.fields
-                                           if f.name in SEEN_COLUMNS), spark)
-        seen = seen.select(*SEEN_COLUMNS)
-        new = first_copies(batch).join(seen.select("session_id"), "session_id", "left_anti")
-        updated = {name: REPORT_UPDATES[name](spark, store, new, seen) for name in reports}
-        if stop_in_epoch is not None and epoch_id == stop_in_epoch:
-            # write part of the results, then stop before anything is committed
-            store.stage(SEEN, new)
-            raise StopRequested(f"stopped while applying epoch {epoch_id}")
-        store.publish(replace=updated, append={SEEN: new}, meta={EPOCH: epoch_id})
+
+        def prepare() -> dict:
+            seen = _read(store, SEEN, ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                               for f in FILE_SCHEMA.fields
+                                               if f.name in SEEN_COLUMNS), spark)
+            seen = seen.select(*SEEN_COLUMNS)
+            new = first_copies(batch).join(seen.select("session_id"), "session_id", "left_anti")
+            return {"replace": {name: REPORT_UPDATES[name](spark, store, new, seen) for name in reports},
+                    "append": {SEEN: new}, "meta": {EPOCH: epoch_id}}
+
+        publish_on_latest(store, prepare)
 
     return handle
 
 
 def run_dedup_reports(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-                      reports: Sequence[str], stop_in_epoch: int | None = None) -> None:
+                      reports: Sequence[str]) -> None:
     """Apply every file waiting in ``landing`` to the reports, then return."""
     query: StreamingQuery = (session_stream(spark, landing).writeStream
-                             .foreachBatch(dedup_report_handler(store, reports, stop_in_epoch))
+                             .foreachBatch(dedup_report_handler(store, reports))
                              .option("checkpointLocation", checkpoint)
                              .trigger(availableNow=True)
                              .start())
@@ -167,17 +178,20 @@ def session_ingest_handler(store: TableStore):
         spark = batch.sparkSession
         if store.meta().get(EPOCH, -1) >= epoch_id:
             return
-        prior = read_normalised(store)
         feeds = Feeds(catalog=spark.createDataFrame([], CATALOG_FEED.schema),
                       users=spark.createDataFrame([], USERS_FEED.schema),
                       sessions=batch,
                       locations=spark.createDataFrame([], LOCATIONS_FEED.schema))
-        rejections = find_rejections(feeds, prior)
-        accepted = rejections.accept(feeds)
-        added = normalised_additions(accepted, prior)[LISTENING_SESSIONS.name]
-        rejected = rejections.to_df(spark)
-        store.publish(append={LISTENING_SESSIONS.name: added, REJECTED_SESSION_FILES: rejected},
-                      meta={EPOCH: epoch_id})
+
+        def prepare() -> dict:
+            prior = prior_state(store)
+            rejections = find_rejections(feeds, prior)
+            added = normalised_additions(rejections.accept(feeds), prior)[LISTENING_SESSIONS.name]
+            return {"append": {LISTENING_SESSIONS.name: added,
+                               REJECTED_SESSION_FILES: rejections.to_df(spark)},
+                    "meta": {EPOCH: epoch_id}}
+
+        publish_on_latest(store, prepare)
 
     return handle
 

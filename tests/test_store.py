@@ -1,6 +1,5 @@
 import pytest
 
-from encore.jobs import StoppedRun, interrupted_publish
 from encore.sources.store import StoreConflict, TableStore
 from helpers import rows
 
@@ -10,8 +9,9 @@ def test_publish_is_all_or_nothing(spark, scratch):
     a = spark.createDataFrame([(1,)], "x int")
     assert store.version() == 0 and store.read("a") is None
     store.publish(replace={"a": a})
-    with pytest.raises(StoppedRun):
-        interrupted_publish(store, {"a": a.union(a), "b": a}, stop_after=1)
+    broken = a.select((a.x / 0).alias("x"))  # fails while it is written
+    with pytest.raises(Exception):
+        store.publish(replace={"a": a.union(a), "b": broken})
     assert store.version() == 1 and set(store.tables()) == {"a"}
     assert rows(store.read("a")) == [(1,)]
     store.publish(append={"a": spark.createDataFrame([(2,)], "x int")})

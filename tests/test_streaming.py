@@ -9,6 +9,15 @@ from encore.streaming.sessions import run_dedup_reports
 from helpers import rows, session_row, ts
 
 
+class StoppedStore(TableStore):
+    """Fails after the tables of the second file are written and before they are committed."""
+
+    def commit(self, *args, **kwargs):
+        if self.version() == 1:
+            raise RuntimeError("stopped")
+        return super().commit(*args, **kwargs)
+
+
 def _land(spark, landing, files):
     """One folder per file, written in batch order (the stream reads them oldest first)."""
     for i, file_rows in enumerate(files, start=1):
@@ -36,7 +45,8 @@ def test_redelivered_sessions_count_once(spark, scratch, stop):
     reports = ["daily_listens", "device_usage", "track_day_listeners"]
     if stop is not None:
         with pytest.raises(StreamingQueryException):
-            run_dedup_reports(spark, f"{landing}/*", store, f"{scratch}/ckpt", reports, stop)
+            run_dedup_reports(spark, f"{landing}/*", StoppedStore(spark, f"{scratch}/store"),
+                              f"{scratch}/ckpt", reports)
     run_dedup_reports(spark, f"{landing}/*", store, f"{scratch}/ckpt", reports)
     day2, day3 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
     assert rows(store.read("daily_listens")) == [("T1", day2, 4), (None, day3, 1)]
