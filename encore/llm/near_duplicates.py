@@ -23,6 +23,8 @@ SIMILARITY = 0.8
 #: Sketch entries, and least k-mers in each: two texts of similarity 0.8 share none of the
 #: entries with a chance of about 0.1 %.
 ENTRIES, SAMPLED = 16, 5
+#: Texts of a sketch bucket that are compared with each other if the pivots leave them apart.
+CELL_TEXTS = 32
 
 
 def labelled_kmers(words: np.ndarray, k: int = KMER_WORDS) -> np.ndarray:
@@ -81,10 +83,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARIT
 
 
 def _sketches(batch: pa.RecordBatch) -> pa.Table:
-    rows = [sketch(labelled_kmers(w)).view(np.int64)
-            for w in document_words(batch.column("text"), PLAIN_WORDS)]
+    kmers, rows = [], []
+    for words in document_words(batch.column("text"), PLAIN_WORDS):
+        own = labelled_kmers(words)
+        kmers.append(len(own))
+        rows.append(sketch(own).view(np.int64))
     sizes = np.cumsum([0, *map(len, rows)])
     return pa.table({"id": batch.column("id"), "key": batch.column("key"),
+                     "kmers": pa.array(kmers, pa.int64()),
                      "entries": pa.ListArray.from_arrays(pa.array(sizes, pa.int32()),
                                                          pa.array(np.concatenate(rows)))})
 
@@ -103,6 +109,44 @@ def _similar(at_least: float):
     return check
 
 
+def _pairs_left_apart(entries: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a sketch bucket but not yet a component.
+
+    A larger bucket is split at random into cells, another way for each entry, so that a text gets
+    about ``CELL_TEXTS`` partners in a bucket at most. Pairs whose lengths rule the similarity out
+    are left out.
+    """
+    members = materialise(
+        entries.join(groups.withColumnRenamed("node", "key"), "key", "left")
+        .select("entry", "key", "kmers", F.coalesce("component", "key").alias("component")), "members")
+    apart = (members.groupBy("entry")
+             .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+             .where("least != most").select("entry", F.ceil(F.col("n") / CELL_TEXTS).alias("cells")))
+    cells = materialise(members.join(apart, "entry").select(
+        "entry", F.pmod(F.xxhash64("entry", "key"), "cells").alias("cell"), "key", "kmers", "component"), "cells")
+    other = cells.select("entry", "cell", *[F.col(c).alias(f"other_{c}") for c in ("key", "kmers", "component")])
+    return (cells.join(other, ["entry", "cell"])
+            .where((F.col("component") != F.col("other_component")) & (F.col("key") < F.col("other_key"))
+                   & (F.least("kmers", "other_kmers") >= similarity * F.greatest("kmers", "other_kmers")))
+            .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of text keys whose texts are similar enough."""
+    wanted = materialise(
+        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        .join(texts.select("key", "id"), "key"), "wanted")
+    # joined on id and key: the copies of one text then spread over the partitions. The merge join
+    # shuffles the texts at any size; the keys grow with the documents and are never broadcast.
+    found = (rows.join(wanted.hint("merge"), (rows.key == wanted.key) & rows.id.eqNullSafe(wanted.id))
+             .select(rows.key, rows.id, "text").dropDuplicates(["key", "id"]).select("key", "text"))
+    found = materialise(found, "found")
+    left = found.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
+    right = found.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+    return materialise(per_batch(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b"),
+                                 _similar(similarity), "a long, b long"), "linked")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id``, the least id of its class, and ``text_hash``.
@@ -110,7 +154,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A class holds the documents that are linked, directly or over others, by a similarity of at
     least ``similarity``. Words are runs of letters and digits, A-Z as a-z; a text of fewer than
     five words is compared as a whole. Exact copies are one node of the graph and never expanded
-    into pairs. Within a sketch bucket every text is compared with two pivots, so pairs grow with
+    into pairs. Within a sketch bucket every text is compared with two pivots, and then with a
+    bounded number of the texts that these comparisons left in other classes, so pairs grow with
     the rows and not with the square of a group.
 
     Texts without words (null, empty, only signs) are a class of their own id each. Repeated rows
@@ -118,11 +163,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("key"))
-    sketches = materialise(per_batch(rows, _sketches, "id long, key long, entries array<long>"),
+    sketches = materialise(per_batch(rows, _sketches, "id long, key long, kmers long, entries array<long>"),
                            "sketches")
     texts = materialise(sketches.where("size(entries) > 0").groupBy("key")
-                        .agg(F.min("id").alias("id"), F.any_value("entries").alias("entries")), "texts")
-    entries = texts.select("key", F.explode("entries").alias("entry"))
+                        .agg(F.min("id").alias("id"), F.any_value("kmers").alias("kmers"),
+                             F.any_value("entries").alias("entries")), "texts")
+    entries = texts.select("key", "kmers", F.explode("entries").alias("entry"))
     pivots = materialise(
         entries.groupBy("entry").agg(F.min("key").alias("p"), F.max("key").alias("q"))
         .where("p != q"), "pivots")
@@ -132,19 +178,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct(), "pairs")
 
-    wanted = materialise(
-        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        .join(texts.select("key", "id"), "key"), "wanted")
-    # joined on id and key: the copies of one text then spread over the partitions. The merge join
-    # shuffles the texts at any size; the keys grow with the documents and are never broadcast.
-    found = (rows.join(wanted.hint("merge"), (rows.key == wanted.key) & rows.id.eqNullSafe(wanted.id))
-             .select(rows.key, rows.id, "text").dropDuplicates(["key", "id"]).select("key", "text"))
-    found = materialise(found, "found")
-    left = found.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    right = found.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    links = per_batch(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b"),
-                      _similar(similarity), "a long, b long")
-    groups = connected_components(links)
+    groups = materialise(connected_components(_linked(pairs, texts, rows, similarity)), "groups")
+    apart = materialise(_pairs_left_apart(entries, groups, similarity).join(pairs, ["a", "b"], "left_anti"), "apart")
+    groups = connected_components(_linked(apart, texts, rows, similarity).union(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     named = groups.join(texts.select(F.col("key").alias("node"), "id"), "node")
     least = named.groupBy("component").agg(F.min("id").alias("class_id"))
     classes = (texts.select("key", "id")

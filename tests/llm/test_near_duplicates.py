@@ -70,3 +70,18 @@ def test_components_of_a_long_path_and_a_star(spark):
     random.Random(0).shuffle(edges)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {n: 0 for n in range(61)} | {n: 100 for n in range(100, 150)}
+
+
+def test_similar_texts_meet_though_neither_resembles_a_pivot(documents):
+    """Each group has pairs that are similar, made from a base that few of them resemble enough."""
+    rows, expected = [], {}
+    for g in range(40):
+        base = words(240, 500 + g)
+        for n in range(6):
+            variant = edited(base, 100 * g + n, 9)
+            for m in range(2):
+                at = 1000 * g + 10 * n + m
+                rows.append((at, " ".join(edited(variant, at, 2 * m))))
+                expected[at] = at - m
+    got = classes(near_duplicates(documents(rows)))
+    assert all(got[at] == got[first] for at, first in expected.items())
