@@ -8,6 +8,7 @@ disjoint predicates, so each executor holds one connection and reads one slice.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -70,8 +71,15 @@ def read_remote_table(spark: SparkSession, db: RemoteDatabase, table: str,
     return spark.read.jdbc(db.url, table, properties=props)
 
 
-def register_catalog(spark: SparkSession, db: RemoteDatabase, name: str = "remote") -> str:
+def catalog_name(db: RemoteDatabase) -> str:
+    """A name of its own for each database and login: Spark never reloads a catalog once used."""
+    login = "\n".join(f"{k}={v}" for k, v in sorted({**db.properties(), "url": db.url}.items()))
+    return f"remote_{hashlib.sha256(login.encode()).hexdigest()[:12]}"
+
+
+def register_catalog(spark: SparkSession, db: RemoteDatabase, name: str | None = None) -> str:
     """Attach the database as a Spark catalog so its tables resolve as ``name.schema.table``."""
+    name = name or catalog_name(db)
     prefix = f"spark.sql.catalog.{name}"
     spark.conf.set(prefix, JDBC_CATALOG)
     spark.conf.set(f"{prefix}.url", db.url)
@@ -91,13 +99,13 @@ def expose_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 
 def import_remote_schema(spark: SparkSession, db: RemoteDatabase, schema: str,
-                         previous: Iterable[str] = (), catalog: str = "remote") -> list[str]:
+                         previous: Iterable[str] = (), catalog: str | None = None) -> list[str]:
     """Expose every table of a remote schema by name, replacing an earlier import.
 
     ``previous`` holds the names an earlier import exposed; those whose remote table is gone
     are dropped. Returns the names exposed now.
     """
-    register_catalog(spark, db, catalog)
+    catalog = register_catalog(spark, db, catalog)
     names = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {catalog}.{schema}").collect()]
     return expose_tables(spark, {n: spark.table(f"{catalog}.{schema}.{n}") for n in names},
                          previous)

@@ -1,6 +1,6 @@
 """The database-free parts of the JDBC source: settings, view replacement and descriptions."""
 
-from encore.sources.jdbc import RemoteDatabase, describe_tables, expose_tables
+from encore.sources.jdbc import RemoteDatabase, catalog_name, describe_tables, expose_tables, register_catalog
 
 
 def test_credentials_come_from_the_caller():
@@ -23,3 +23,11 @@ def test_import_replaces_earlier_views(spark):
     assert desc == [("remote_a", "session_id", 1, "string"),
                     ("remote_a", "listen_duration", 2, "int"),
                     ("remote_b", "location_id", 1, "int"), ("remote_b", "country", 2, "string")]
+
+
+def test_each_database_has_its_own_catalog(spark):
+    # made-up addresses for the test
+    first, second = (RemoteDatabase(f"jdbc:postgresql://db.example/{n}") for n in ("a", "b"))
+    names = [register_catalog(spark, db) for db in (first, second)]
+    assert names == [catalog_name(first), catalog_name(second)] and names[0] != names[1]
+    assert [spark.conf.get(f"spark.sql.catalog.{n}.url") for n in names] == [first.url, second.url]
