@@ -24,7 +24,7 @@ SIMILARITY = 0.8
 #: entries with a chance of about 0.1 %.
 ENTRIES, SAMPLED = 16, 5
 #: Texts of a sketch bucket that are compared with each other if the pivots leave them apart.
-CELL_TEXTS = 32
+CELL_TEXTS = 4
 
 
 def labelled_kmers(words: np.ndarray, k: int = KMER_WORDS) -> np.ndarray:
