@@ -10,6 +10,7 @@ a diagonal band decides.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ SIMILARITY = 0.8
 #: Sketch entries, and least k-mers in each: two texts of similarity 0.8 share none of the
 #: entries with a chance of about 0.1 %.
 ENTRIES, SAMPLED = 16, 5
-#: Texts of a sketch bucket that are compared with each other if the pivots leave them apart.
-CELL_TEXTS = 4
+#: Texts of a large sketch bucket that go to a task together.
+BLOCK_TEXTS = 512
+#: Widest bitmap of a text's k-mers. Longer texts pass the bitmap test more often, never less.
+MOST_BITS = 1 << 16
 
 
 def labelled_kmers(words: np.ndarray, k: int = KMER_WORDS) -> np.ndarray:
@@ -83,14 +86,10 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARIT
 
 
 def _sketches(batch: pa.RecordBatch) -> pa.Table:
-    kmers, rows = [], []
-    for words in document_words(batch.column("text"), PLAIN_WORDS):
-        own = labelled_kmers(words)
-        kmers.append(len(own))
-        rows.append(sketch(own).view(np.int64))
+    rows = [sketch(labelled_kmers(words)).view(np.int64)
+            for words in document_words(batch.column("text"), PLAIN_WORDS)]
     sizes = np.cumsum([0, *map(len, rows)])
     return pa.table({"id": batch.column("id"), "key": batch.column("key"),
-                     "kmers": pa.array(kmers, pa.int64()),
                      "entries": pa.ListArray.from_arrays(pa.array(sizes, pa.int32()),
                                                          pa.array(np.concatenate(rows)))})
 
@@ -109,30 +108,82 @@ def _similar(at_least: float):
     return check
 
 
-def _pairs_left_apart(entries: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts that share a sketch bucket but not yet a component.
+def kmer_bits(kmers: np.ndarray) -> np.ndarray:
+    """A bitmap of hashed k-mers, its width a power of two that suits their number."""
+    width = min(MOST_BITS, max(64, 1 << (16 * len(kmers) - 1).bit_length()))
+    out = np.zeros(width, bool)
+    out[(kmers >> np.uint64(32)) % np.uint64(width)] = True
+    return np.packbits(out, bitorder="little").view(np.uint64)
 
-    A larger bucket is split at random into cells, another way for each entry, so that a text gets
-    about ``CELL_TEXTS`` partners in a bucket at most. Pairs whose lengths rule the similarity out
-    are left out.
+
+def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], groups: np.ndarray, blocks: np.ndarray,
+                   at_least: float = SIMILARITY) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of texts of different groups that may be similar, as (one, others).
+
+    Texts come in ascending order of ``sizes``, their numbers of k-mers. A bit that only one of two
+    texts has stands for a k-mer that the other lacks, so the bitmaps bound the shared k-mers from
+    above and no similar pair is ever left out. If there are two blocks, pairs lie across them.
+    """
+    across = len(np.unique(blocks)) > 1
+    widths = np.array([len(b) for b in bits])
+    for width in np.unique(widths):
+        start, stop = np.searchsorted(widths, [width, width + 1])
+        last = np.searchsorted(sizes, sizes[stop - 1] / at_least, "right")
+        table = np.array([np.bitwise_or.reduce(b.reshape(-1, width)) for b in bits[start:last]])
+        for one in range(start, stop):
+            end = np.searchsorted(sizes, sizes[one] / at_least, "right")
+            others = np.flatnonzero((groups[one + 1:end] != groups[one])
+                                    & (not across or blocks[one + 1:end] != blocks[one])) + one + 1
+            if len(others):
+                own, their = table[one - start], table[others - start]
+                shared = np.minimum(sizes[one] - np.bitwise_count(own & ~their).sum(1, dtype=np.int64),
+                                    sizes[others] - np.bitwise_count(their & ~own).sum(1, dtype=np.int64))
+                yield one, others[shared >= at_least * (sizes[one] + sizes[others] - shared)]
+
+
+def _bitmaps(batch: pa.RecordBatch) -> pa.RecordBatch:
+    kmers = [labelled_kmers(words) for words in document_words(batch.column("text"), PLAIN_WORDS)]
+    return pa.record_batch({"key": batch.column("key"), "kmers": pa.array(map(len, kmers), pa.int64()),
+                            "bits": pa.array([kmer_bits(k).tobytes() for k in kmers], pa.binary())})
+
+
+def _possible(at_least: float):
+    def check(group: pa.Table) -> pa.Table:
+        group = group.sort_by("kmers")
+        key, sizes, component, block = (group.column(c).to_numpy() for c in ("key", "kmers", "component", "block"))
+        bits = [np.frombuffer(b, np.uint64) for b in group.column("bits").to_pylist()]
+        found = [(np.full(len(others), key[one]), key[others])
+                 for one, others in possible_pairs(sizes, bits, component, block, at_least)]
+        a, b = map(np.concatenate, zip(*found)) if found else (key[:0], key[:0])
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return check
+
+
+def _pairs_left_apart(entries: DataFrame, groups: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of texts that share a sketch bucket, lie in different components and may be similar.
+
+    Buckets of up to three texts are done: the pivots met all others. A larger one is split into
+    blocks, and each two blocks meet in a task of their own, so no task holds a whole bucket.
     """
     members = materialise(
         entries.join(groups.withColumnRenamed("node", "key"), "key", "left")
-        .select("entry", "key", "kmers", F.coalesce("component", "key").alias("component")), "members")
+        .select("entry", "key", F.coalesce("component", "key").alias("component")), "members")
     apart = (members.groupBy("entry")
              .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-             .where("least != most").select("entry", F.ceil(F.col("n") / CELL_TEXTS).alias("cells")))
-    cells = materialise(members.join(apart, "entry").select(
-        "entry", F.pmod(F.xxhash64("entry", "key"), "cells").alias("cell"), "key", "kmers", "component"), "cells")
-    other = cells.select("entry", "cell", *[F.col(c).alias(f"other_{c}") for c in ("key", "kmers", "component")])
-    return (cells.join(other, ["entry", "cell"])
-            .where((F.col("component") != F.col("other_component")) & (F.col("key") < F.col("other_key"))
-                   & (F.least("kmers", "other_kmers") >= similarity * F.greatest("kmers", "other_kmers")))
-            .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
-
-
-def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of text keys whose texts are similar enough."""
+             .where("least != most AND n > 3").select("entry", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
+    contested = materialise(members.join(apart, "entry"), "contested")
+    bits = materialise(per_batch(found.join(contested.select("key").distinct(), "key", "left_semi"), _bitmaps,
+                                 "key long, kmers long, bits binary"), "bits")
+    met = (contested.withColumn("block", F.pmod(F.xxhash64("entry", "key"), "blocks"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .join(bits, "key")
+           .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                   "block", "key", "component", "kmers", "bits"))
+    return met.groupBy("entry", "low", "high").applyInArrow(_possible(similarity), "a long, b long").distinct()
+
+
+def _texts_of(pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """(key, text) of the text keys in pairs."""
     wanted = materialise(
         pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         .join(texts.select("key", "id"), "key"), "wanted")
@@ -140,7 +191,11 @@ def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: flo
     # shuffles the texts at any size; the keys grow with the documents and are never broadcast.
     found = (rows.join(wanted.hint("merge"), (rows.key == wanted.key) & rows.id.eqNullSafe(wanted.id))
              .select(rows.key, rows.id, "text").dropDuplicates(["key", "id"]).select("key", "text"))
-    found = materialise(found, "found")
+    return materialise(found, "found")
+
+
+def _linked(pairs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of text keys whose texts are similar enough."""
     left = found.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     right = found.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
     return materialise(per_batch(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b"),
@@ -154,21 +209,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A class holds the documents that are linked, directly or over others, by a similarity of at
     least ``similarity``. Words are runs of letters and digits, A-Z as a-z; a text of fewer than
     five words is compared as a whole. Exact copies are one node of the graph and never expanded
-    into pairs. Within a sketch bucket every text is compared with two pivots, and then with a
-    bounded number of the texts that these comparisons left in other classes, so pairs grow with
-    the rows and not with the square of a group.
+    into pairs. Within a sketch bucket every text is first compared with two pivots, which joins most
+    of a group. Then all texts that are still in different classes are compared: by bitmaps of their
+    k-mers, which rule out nearly all pairs and never a similar one, and the rest by alignment.
 
     Texts without words (null, empty, only signs) are a class of their own id each. Repeated rows
     are kept; a null id takes part and gets the class of its text. Other columns don't matter.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("key"))
-    sketches = materialise(per_batch(rows, _sketches, "id long, key long, kmers long, entries array<long>"),
+    sketches = materialise(per_batch(rows, _sketches, "id long, key long, entries array<long>"),
                            "sketches")
     texts = materialise(sketches.where("size(entries) > 0").groupBy("key")
-                        .agg(F.min("id").alias("id"), F.any_value("kmers").alias("kmers"),
-                             F.any_value("entries").alias("entries")), "texts")
-    entries = texts.select("key", "kmers", F.explode("entries").alias("entry"))
+                        .agg(F.min("id").alias("id"), F.any_value("entries").alias("entries")), "texts")
+    entries = texts.select("key", F.explode("entries").alias("entry"))
     pivots = materialise(
         entries.groupBy("entry").agg(F.min("key").alias("p"), F.max("key").alias("q"))
         .where("p != q"), "pivots")
@@ -178,9 +232,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct(), "pairs")
 
-    groups = materialise(connected_components(_linked(pairs, texts, rows, similarity)), "groups")
-    apart = materialise(_pairs_left_apart(entries, groups, similarity).join(pairs, ["a", "b"], "left_anti"), "apart")
-    groups = connected_components(_linked(apart, texts, rows, similarity).union(
+    found = _texts_of(pairs, texts, rows)
+    groups = materialise(connected_components(_linked(pairs, found, similarity)), "groups")
+    apart = materialise(_pairs_left_apart(met.select("entry", "key"), groups, found, similarity)
+                        .join(pairs, ["a", "b"], "left_anti"), "apart")
+    groups = connected_components(_linked(apart, found, similarity).union(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     named = groups.join(texts.select(F.col("key").alias("node"), "id"), "node")
     least = named.groupBy("component").agg(F.min("id").alias("class_id"))

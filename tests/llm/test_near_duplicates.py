@@ -1,9 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from encore.llm.near_duplicates import aligned_similarity, labelled_kmers, near_duplicates
+from encore.llm.near_duplicates import (
+    aligned_similarity, kmer_bits, labelled_kmers, near_duplicates, possible_pairs, sketch)
 from encore.llm.tables import connected_components
+from encore.llm.words import PLAIN_WORDS, document_words
 from samples import text, words
 
 
@@ -85,3 +88,40 @@ def test_similar_texts_meet_though_neither_resembles_a_pivot(documents):
                 expected[at] = at - m
     got = classes(near_duplicates(documents(rows)))
     assert all(got[at] == got[first] for at, first in expected.items())
+
+
+def test_bitmaps_rule_out_no_similar_pair():
+    r = random.Random(4)
+    texts = []
+    for size in (1, 3, 40, 60, 500, 9000):
+        base = np.random.default_rng(size).integers(0, 1 << 63, size, dtype=np.uint64)
+        for _ in range(8):
+            changed = base[:max(1, size - r.randrange(size // 5 + 1))].copy()
+            changed[r.sample(range(len(changed)), len(changed) // 60)] = r.randrange(1 << 60)
+            texts.append(labelled_kmers(changed))
+    texts.sort(key=len)
+    sizes, groups = np.array([len(t) for t in texts]), np.arange(len(texts))
+    bits = [kmer_bits(t) for t in texts]
+    similar = {(i, j) for j in range(len(texts)) for i in range(j) if aligned_similarity(texts[i], texts[j]) >= 0.8}
+    for blocks in (groups * 0, groups % 2):
+        found = {(i, j) for i, others in possible_pairs(sizes, bits, groups, blocks) for j in others.tolist()}
+        wanted = {(i, j) for i, j in similar if blocks[i] != blocks[j] or not blocks.any()}
+        assert wanted and wanted <= found and len(found) < len(texts) ** 2 / 4
+
+
+def test_classes_equal_those_of_all_comparisons(documents, monkeypatch):
+    """Variants of one base, about as similar as the limit, in buckets of many blocks."""
+    monkeypatch.setattr("encore.llm.near_duplicates.BLOCK_TEXTS", 20)
+    base = words(150, 9)
+    texts = [edited(base, n, 2 + n % 4) for n in range(150)]
+    kmers = [labelled_kmers(w) for w in document_words(pa.array([" ".join(t) for t in texts]), PLAIN_WORDS)]
+    sketches = [set(sketch(k).tolist()) for k in kmers]
+    expected = list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if expected[i] != expected[j] and sketches[i] & sketches[j] and aligned_similarity(kmers[i], kmers[j]) >= 0.8:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert len(set(expected)) > 1
+    got = classes(near_duplicates(documents([(n, " ".join(t)) for n, t in enumerate(texts)])))
+    assert got == dict(enumerate(expected))
