@@ -9,17 +9,21 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.llm.tables import per_batch, text_rows
 from encore.llm.words import PLAIN_WORDS, document_words
 
 UNKNOWN = "und"
-#: Training sample: about so many texts per language, none longer than so many characters.
-TEXTS_PER_LANGUAGE, LONGEST_SAMPLE = 600, 20_000
+#: Counts of a language with more trigrams are scaled down to so many, so smoothing weighs alike for all.
+MOST_TRIGRAMS = 1_000_000
+#: Bytes that are turned into trigrams at once.
+BLOCK_BYTES = 1 << 18
 #: Cost of a change of language, in nats of word evidence.
 SWITCH = 15.0
 CODE_BITS = 18
@@ -33,6 +37,7 @@ SCRIPTS = [(0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0x3040, "Kana"), (0x3100, None), (0x3400, "Han"), (0xA000, None), (0xAC00, "Hangul"),
            (0xD7B0, None), (0xF900, "Han"), (0xFB00, None), (0x20000, "Han"), (0x32000, None)]
 _RANGES = [first for first, _ in SCRIPTS]
+SCRIPT_NAMES = sorted({name for _, name in SCRIPTS if name})
 
 _FOLD = np.where(np.arange(256) >= 0x80, np.arange(256), 0).astype(np.uint32)
 _FOLD[ord("a"):ord("z") + 1] = _FOLD[ord("A"):ord("Z") + 1] = np.arange(1, 27)
@@ -44,6 +49,32 @@ def script_of(word: str) -> str | None:
     return SCRIPTS[bisect_right(_RANGES, ord(letter)) - 1][1] if letter else None
 
 
+@lru_cache(1)
+def _script_numbers() -> np.ndarray:
+    """For each code point 0 if it's no letter, else 1 + its script's place in the names or, without one, 255."""
+    out = np.zeros(0x110000, np.uint8)
+    for point in filter(lambda c: chr(c).isalpha(), range(0x110000)):
+        script = script_of(chr(point))
+        out[point] = 1 + SCRIPT_NAMES.index(script) if script else 255
+    return out
+
+
+def word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Script number of the first letter of each word of UTF-8 text; 0 for a word without letters."""
+    numbers = _script_numbers()
+    found = np.where(data < 0x80, numbers[data], 0)
+    wide = np.flatnonzero(data >= 0xC0)
+    if len(wide):
+        padded = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
+        a, (b, c, d) = padded[wide], (padded[wide + i] & 0x3F for i in (1, 2, 3))
+        points = np.where(a < 0xE0, (a & 0x1F) << 6 | b, np.where(
+            a < 0xF0, (a & 0x0F) << 12 | b << 6 | c, (a & 0x07) << 18 | b << 12 | c << 6 | d))
+        found[wide] = numbers[np.minimum(points, 0x10FFFF)]
+    letters = np.append(np.flatnonzero(found), len(data))
+    first = letters[np.searchsorted(letters, starts)]
+    return np.where(first < ends, np.append(found, 0)[first], 0)
+
+
 def _codes(data: np.ndarray) -> np.ndarray:
     """Hashed trigram that ends at each byte, and one for the end of the text."""
     c = np.concatenate((np.zeros(2, np.uint32), _FOLD[data], np.zeros(1, np.uint32)))
@@ -59,24 +90,15 @@ class LanguageModel:
     scripts: dict[str, np.ndarray]  # cost of each language for words in a script
 
     @classmethod
-    def fit(cls, texts: list[tuple[str, str]]) -> "LanguageModel":
-        """Learn from pairs of a language and a text."""
-        languages = sorted({lang for lang, _ in texts})
-        counts = np.full((1 << CODE_BITS, len(languages)), 0.05)
-        written: dict[str, np.ndarray] = {}
-        for lang, text in texts:
-            k = languages.index(lang)
-            np.add.at(counts[:, k], _codes(np.frombuffer(text.encode(), np.uint8)), 1)
-            for word in text.split():
-                if script := script_of(word):
-                    written.setdefault(script, np.zeros(len(languages)))[k] += 1
+    def fit(cls, languages: list[str], trigrams: np.ndarray, words: np.ndarray) -> "LanguageModel":
+        """Learn from counts per language: of trigrams by code and of words by script."""
+        counts = trigrams * np.minimum(1, MOST_TRIGRAMS / np.maximum(1, trigrams[1:].sum(axis=0))) + 0.05
         counts[0] = 1  # between words
         logs = np.log(counts / counts.sum(axis=0))
         logs -= logs.mean(axis=1, keepdims=True)
         logs[0] = 0
-        share = np.maximum(1, sum(written.values(), np.zeros(len(languages))))
-        scripts = {s: np.where(n >= 0.01 * share, 0.0, FOREIGN) for s, n in written.items()}
-        scripts = {s: cost for s, cost in scripts.items() if (cost == 0).any()}
+        written = words >= 0.01 * np.maximum(1, words.sum(axis=0))
+        scripts = {s: np.where(w, 0.0, FOREIGN) for s, w in zip(SCRIPT_NAMES, written) if w.any()}
         return cls(languages, np.clip(logs, -4, 4).astype(np.float32), scripts)
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -115,18 +137,46 @@ class LanguageModel:
         return np.array(path[::-1])
 
 
-def fit_language_model(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
-                       texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on a hash sample of about ``texts_per_language`` texts of each language."""
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        f"lang IS NOT NULL AND length(trim(lang)) > 0 AND length(text) BETWEEN 1 AND {LONGEST_SAMPLE}")
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+def text_counts(texts: list[bytes]) -> np.ndarray:
+    """Trigrams by code, then words by script, of UTF-8 texts."""
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    gaps = np.flatnonzero(~PLAIN_WORDS.inside[data])
+    out, at = np.zeros((1 << CODE_BITS) + len(SCRIPT_NAMES), np.int64), 0
+    while at < len(data):  # blocks end between words
+        to = int(gaps[min(np.searchsorted(gaps, at + BLOCK_BYTES), len(gaps) - 1)]) + 1
+        block = data[at:to]
+        edges = np.diff(PLAIN_WORDS.inside[block].astype(np.int8), prepend=0)
+        scripts = word_scripts(block, np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))
+        out[:1 << CODE_BITS] += np.bincount(_codes(block), minlength=1 << CODE_BITS)
+        out[1 << CODE_BITS:] += np.bincount(scripts, minlength=256)[1:len(SCRIPT_NAMES) + 1]
+        at = to
+    return out
+
+
+def _language_counts(batch: pa.RecordBatch) -> pa.Table:
+    langs, texts = batch.column("lang"), batch.column("text").cast(pa.binary())
+    parts = []
+    for lang in langs.unique():
+        counts = text_counts(texts.filter(pc.equal(langs, lang)).to_pylist())
+        codes = np.flatnonzero(counts)
+        parts.append(pa.table({"lang": pa.repeat(lang, len(codes)), "code": codes, "n": counts[codes]}))
+    return pa.concat_tables(parts)
+
+
+def fit_language_model(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+    """Fit on all labelled texts. Only their counts, of bounded number per language, leave the executors."""
+    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")) \
+        .where("length(trim(lang)) > 0 AND length(text) > 0")
+    found = (per_batch(rows, _language_counts, "lang string, code long, n long")
+             .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
+    langs = found.column("lang").combine_chunks().dictionary_encode()
+    languages = sorted(langs.dictionary.to_pylist())
+    if not languages:
         return LanguageModel([], np.zeros((1 << CODE_BITS, 0), np.float32), {})
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items()
-                           for x in (lang, min(1.0, texts_per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return LanguageModel.fit([tuple(r) for r in rows.where(draw < share[F.col("lang")]).collect()])
+    counts = np.zeros(((1 << CODE_BITS) + len(SCRIPT_NAMES), len(languages)))
+    place = np.array([languages.index(x) for x in langs.dictionary.to_pylist()], int)
+    counts[found.column("code").to_numpy(), place[langs.indices.to_numpy()]] = found.column("n").to_numpy()
+    return LanguageModel.fit(languages, counts[:1 << CODE_BITS], counts[1 << CODE_BITS:])
 
 
 def identify_language(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",

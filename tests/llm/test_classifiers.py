@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.llm.language import LanguageModel, identify_language, script_of
+from encore.llm.language import CODE_BITS, SCRIPT_NAMES, LanguageModel, identify_language, script_of, text_counts
 from encore.llm.quality import Discriminant, score_quality
 from encore.llm.queries import document_languages, document_quality
 
@@ -27,6 +27,28 @@ def test_mixed_text_is_split_into_spans(documents):
     assert {(r.lang_pred, r.score) for r in unlearned} == {("und", 0.0)} and len(unlearned) == len(rows)
 
 
+def test_languages_of_long_or_often_repeated_texts_are_learned(documents):
+    english, german, french = "the cat and the dog were in the house ", "der hund und die katze waren nicht im haus ", \
+        "le chat et le chien ne sont pas dans la maison "
+    rows = [(n, english * 700, "en") for n in range(3)] + [(n, german * 3, "de") for n in range(10, 30)]
+    rows += [(n, french * 2, "fr") for n in range(100, 1500)]
+    rows += [(1, english, None), (2, german, None), (3, french, None)]
+    found = identify_language(documents(rows), F.col("lang").isNotNull()).where("doc_id < 4 AND score = 1")
+    assert {(r.doc_id, r.lang_pred) for r in found.collect()} >= {(1, "en"), (2, "de"), (3, "fr")}
+    books = documents([(n, english * 700, "en") for n in range(3)])
+    assert {r.lang_pred for r in identify_language(books, F.lit(True)).collect()} == {"en"}
+
+
+def test_counts_do_not_depend_on_blocks(monkeypatch):
+    texts = [x.encode() for x in ("Été à la mer", "Привет, мир 12", "", "日本 x " * 50, "« × »")]
+    whole = text_counts(texts)
+    monkeypatch.setattr("encore.llm.language.BLOCK_BYTES", 7)
+    split = text_counts(texts)
+    assert (whole[1:] == split[1:]).all()
+    words = dict(zip(SCRIPT_NAMES, whole[1 << CODE_BITS:].tolist()))
+    assert {s: n for s, n in words.items() if n} == {"Latin": 54, "Cyrillic": 2, "Han": 50}
+
+
 def test_best_path_equals_trying_all_paths():
     rng = np.random.default_rng(3)
     model = LanguageModel(["a", "b"], np.zeros((1, 2)), {})
