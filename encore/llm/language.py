@@ -120,9 +120,12 @@ class LanguageModel:
     def label(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word under the switching penalty."""
         best = int(scores.sum(axis=0).argmax())
-        gain = np.cumsum(scores - scores[:, [best]], axis=0)
+        more = scores - scores[:, [best]]
+        gain = np.cumsum(more, axis=0)
         low = np.minimum(0, np.minimum.accumulate(np.vstack((np.zeros(gain.shape[1]), gain[:-1])), axis=0))
-        if (gain - low).max() <= SWITCH:  # no run of words gains what one switch costs
+        more[:, best] = -np.inf
+        # no run of words gains what one switch costs, nor do all words together without the best language
+        if (gain - low).max() <= SWITCH and more.max(axis=1).sum() <= SWITCH:
             return np.full(len(scores), best)
         total, back = scores[0].tolist(), []
         for row in scores[1:].tolist():

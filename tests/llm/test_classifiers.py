@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -59,6 +61,17 @@ def test_best_path_equals_trying_all_paths():
         assert abs(value(model.label(scores)) - best) < 1e-9
 
 
+def test_best_path_of_three_languages():
+    rng = np.random.default_rng(4)
+    model = LanguageModel(["a", "b", "c"], np.zeros((1, 3)), {})
+    paths = np.array(list(product(range(3), repeat=6)))
+    halves = np.array([[7.0, -9, 0]] * 2 + [[0.0, 0, 0]] * 2 + [[-9, 7.0, 0]] * 2)
+    for scores in [halves, *rng.normal(0, 6, (300, 6, 3))]:
+        values = scores[np.arange(6), paths].sum(axis=1) - 15 * (np.diff(paths) != 0).sum(axis=1)
+        path = model.label(scores)
+        assert abs(scores[np.arange(6), path].sum() - 15 * (np.diff(path) != 0).sum() - values.max()) < 1e-9
+
+
 def test_scripts():
     assert [script_of(w) for w in ("1é", "Ж", "日", "한", "123", "Ω")] == ["Latin", "Cyrillic", "Han", "Hangul", None, "Greek"]
 
