@@ -104,17 +104,16 @@ class LanguageModel:
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-odds of each word for each language."""
         out = np.zeros((len(starts), len(self.languages)))
+        costs = np.zeros((256, len(self.languages)))
+        for script, cost in self.scripts.items():
+            costs[1 + SCRIPT_NAMES.index(script)] = cost
         at = 0
         while at < len(starts):  # blocks bound the memory for long texts
             to = max(at + 1, int(np.searchsorted(ends, starts[at] + (1 << 18))))
             first, last = int(starts[at]), int(ends[to - 1])
             out[at:to] = np.add.reduceat(self.weights[_codes(data[first:last])], starts[at:to] - first)
+            out[at:to] -= costs[word_scripts(data[first:last], starts[at:to] - first, ends[at:to] - first)]
             at = to
-        if (data >= 0xCD).any():
-            for i in np.unique(np.searchsorted(starts, np.flatnonzero(data >= 0xCD), "right") - 1):
-                script = script_of(data[starts[i]:ends[i]].tobytes().decode(errors="replace"))
-                if script in self.scripts:
-                    out[i] -= self.scripts[script]
         return out
 
     def label(self, scores: np.ndarray) -> np.ndarray:

@@ -72,6 +72,15 @@ def test_best_path_of_three_languages():
         assert abs(scores[np.arange(6), path].sum() - 15 * (np.diff(path) != 0).sum() - values.max()) < 1e-9
 
 
+def test_latin_words_are_of_languages_in_latin_letters():
+    scripts = {"Latin": np.array([0.0, 50.0]), "Cyrillic": np.array([50.0, 0.0])}
+    model = LanguageModel(["en", "ru"], np.zeros((1 << CODE_BITS, 2), np.float32), scripts)
+    data = np.frombuffer("the été × 12 мир 1é".encode(), np.uint8)
+    gaps = np.flatnonzero(data == ord(" "))
+    scores = model.word_scores(data, np.append(0, gaps + 1), np.append(gaps, len(data)))
+    assert scores.tolist() == [[0, -50], [0, -50], [0, 0], [0, 0], [-50, 0], [0, -50]]
+
+
 def test_scripts():
     assert [script_of(w) for w in ("1é", "Ж", "日", "한", "123", "Ω")] == ["Latin", "Cyrillic", "Han", "Hangul", None, "Greek"]
 
