@@ -26,8 +26,12 @@ TRAINING_PAGES = 400
 BLOCKS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead
 tr ul center summary menu""".split())
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("head script style template noscript svg iframe object canvas select textarea button title".split())
+#: Elements whose content is never text of the page. A head needs no entry: all it may hold is hidden by itself,
+#: and anything else belongs to the body, also if no tag says so.
+HIDDEN = frozenset("""script style template noscript noframes svg iframe object canvas select textarea button
+title""".split())
+#: Parts of a drawing that may hold blocks. Elsewhere in a drawing left open, a block ends it.
+IN_SVG = frozenset("foreignobject desc".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag closes these open elements, up to the nearest element of the second set.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"}),
@@ -70,13 +74,17 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("#page", -1)]
-        self.open, self.hidden, self.links, self.run = [0], [], 0, None
+        self.open, self.links, self.run = [0], 0, None
+        self.hidden: list[tuple[str, int]] = []  # open hidden elements, and how many blocks were open before each
 
-    def _close(self, names, until=frozenset()) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
+    def _close(self, names, until=frozenset(), above: int = 1) -> None:
+        """End the nearest open block of these names, with all that is open in it."""
+        for i in range(len(self.open) - 1, above - 1, -1):
             tag = self.nodes[self.open[i]].tag
             if tag in names:
                 del self.open[i:]
+                while self.hidden and self.hidden[-1][1] > i:
+                    self.hidden.pop()
                 return
             if tag in until:
                 return
@@ -88,15 +96,19 @@ class PageParser(HTMLParser):
         return len(self.nodes) - 1
 
     def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN:
-            self.hidden.append(tag)
+        if tag in HIDDEN or self.hidden and tag in IN_SVG:
+            self.hidden.append((tag, len(self.open)))
         elif tag in BLOCKS:
             if tag == "body":
                 self.hidden.clear()
+            elif self.hidden and self.hidden[-1][0] == "svg":
+                self.hidden.pop()
             self.run = None
-            self._close({"p"}, BLOCKS - {"p"})
+            # blocks in a hidden element end none around it, but a new table cell ends all that the last one holds
+            inside = [n for kind, n in self.hidden if kind == "template" or tag not in ("tr", "td", "th")]
+            self._close({"p"}, BLOCKS - {"p"}, max(inside, default=1))
             if tag in CLOSED_BY:
-                self._close(*CLOSED_BY[tag])
+                self._close(*CLOSED_BY[tag], max(inside, default=1))
             if tag not in VOID:
                 self.open.append(self._add(tag, attrs))
         elif tag == "a":
@@ -109,9 +121,12 @@ class PageParser(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+        if tag in HIDDEN or tag in IN_SVG:
+            kinds = [kind for kind, _ in self.hidden]
+            if tag in kinds:
+                del self.hidden[kinds.index(tag):]
+        elif tag == "head":
+            self.hidden.clear()
         elif tag in BLOCKS:
             self.run = None
             self._close({tag})

@@ -39,6 +39,20 @@ def test_labels_never_contradict_each_other():
             assert label != FRAME or (above == FRAME and node.children)
 
 
+def test_elements_left_open_hide_no_text_after_their_parents():
+    text = lambda page: " ".join(n.text for n in parse_page(page) if n.text)
+    assert text("<html><head><title>No</title><meta charset=utf-8><h1>A</h1><p>b") == "A b"
+    assert text("<head><style>p {}</style><script>no()</script>A <b>b</b>") == "A b"
+    for tag in "button svg select object noscript canvas iframe template".split():
+        assert text(f"<header><div>A<{tag}>no</div>b</header><p>c</p>") == "A b c"
+        assert text(f"<div>A <{tag}><div>no</div> no</{tag}>b</div>") == "A b" or tag == "svg"
+        assert text(f"<table><tr><td>A<{tag}>no</table>b") == "A b"
+    assert text("<p>A <button><div>no</div> no</button>b</p>") == "A b"
+    assert text("<ul><li>A<template><li>no</template>b</ul>") == "A b"
+    assert text("<div><svg><path d=M0><p>A</p></div>") == "A"
+    assert text("<div><svg><foreignObject><p>no</p></foreignObject> no</svg>A</div>") == "A"
+
+
 def test_odd_pages(spark):
     page = ("<html><body><div class=menu><a href=/>Home</a> <a href=/b>More</a></div><article><h1>A &amp; B</h1>"
             "<p>One  <b>two</b>\n three&nbsp;four, and so on.<p>A second paragraph of the text, with more words in it."
