@@ -65,4 +65,4 @@ def test_odd_pages(spark):
     assert all(r.text == "" and r.n_chars == 0 for r in got if r.page_id in (2, 3, None))
     many = "<article>" + "<div>" * 3000 + "word " * 50_000
     deep = extract_main_text(spark.createDataFrame([(1, "u", many)], "page_id long, url string, html string")).first()
-    assert deep.n_chars in (0, 249_999)
+    assert deep.n_chars == 249_999
