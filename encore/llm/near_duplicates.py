@@ -21,9 +21,10 @@ from encore.llm.words import PLAIN_WORDS, document_words, mix, window_hashes
 
 KMER_WORDS = 5
 SIMILARITY = 0.8
-#: Sketch entries, and least k-mers in each: two texts of similarity 0.8 share none of the
-#: entries with a chance of about 0.1 %.
-ENTRIES, SAMPLED = 16, 5
+#: Sketch entries, least k-mers in each, and k-mers of the longest text that has them. Short texts need
+#: entries of fewer k-mers: one k-mer more or less changes theirs too often. Two texts of similarity 0.8
+#: or more share none of their entries with a chance of at most 0.1 %, at any length.
+ENTRIES = ((19, 5, None), (4, 3, 50), (8, 2, 8))
 #: Texts of a large sketch bucket that go to a task together.
 BLOCK_TEXTS = 512
 #: Widest bitmap of a text's k-mers. Longer texts pass the bitmap test more often, never less.
@@ -44,19 +45,30 @@ def labelled_kmers(words: np.ndarray, k: int = KMER_WORDS) -> np.ndarray:
     return out
 
 
-def sketch(kmers: np.ndarray, entries: int = ENTRIES, sampled: int = SAMPLED) -> np.ndarray:
+def sketch(kmers: np.ndarray) -> np.ndarray:
     """One hash for each random order: its least k-mers, in text order."""
     if not len(kmers):
         return kmers
-    factors = np.random.default_rng(7).integers(0, 1 << 63, entries, dtype=np.uint64) * np.uint64(2) \
-        + np.uint64(1)
+    factors = np.random.default_rng(7).integers(0, 1 << 63, sum(n for n, _, _ in ENTRIES), dtype=np.uint64) \
+        * np.uint64(2) + np.uint64(1)
+    out, first = [], 0
+    for entries, sampled, longest in ENTRIES:
+        if longest is None or len(kmers) <= longest:
+            out.append(_least_kmers(kmers, factors[first:first + entries], sampled, first))
+        first += entries
+    return np.concatenate(out)
+
+
+def _least_kmers(kmers: np.ndarray, factors: np.ndarray, sampled: int, first: int) -> np.ndarray:
+    """Sketch entries of one size, numbered from ``first``."""
+    entries = len(factors)
     least = np.arange(len(kmers))[None, :].repeat(entries, 0)
     if len(kmers) > sampled:
         step = max(1, (1 << 20) // len(kmers))  # bounds the memory for long texts
         least = np.sort(np.concatenate([
             np.argpartition(kmers[None, :] * factors[i:i + step, None], sampled, axis=1)[:, :sampled]
             for i in range(0, entries, step)]), axis=1)
-    out = np.arange(1, entries + 1, dtype=np.uint64)
+    out = np.arange(first + 1, first + entries + 1, dtype=np.uint64)
     for column in least.T:
         out = mix(out + kmers[column])
     return out

@@ -1,10 +1,11 @@
 import random
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 
 from encore.llm.near_duplicates import (
-    aligned_similarity, kmer_bits, labelled_kmers, near_duplicates, possible_pairs, sketch)
+    ENTRIES, aligned_similarity, kmer_bits, labelled_kmers, near_duplicates, possible_pairs, sketch)
 from encore.llm.tables import connected_components
 from encore.llm.words import PLAIN_WORDS, document_words
 from samples import text, words
@@ -50,6 +51,35 @@ def test_planted_copies_are_found_and_others_left_alone(documents):
     assert classes(near_duplicates(documents(rows))) == expected
 
 
+def test_short_texts_with_a_word_more_are_found(documents):
+    rows, expected = [], {}
+    for g in range(60):
+        base = words(8 + g % 20, 900 + g)
+        rows += [(10 * g, " ".join(base)), (10 * g + 1, " ".join(base + ["end"]))]
+        expected |= {10 * g: 10 * g, 10 * g + 1: 10 * g}
+    assert classes(near_duplicates(documents(rows))) == expected
+
+
+def test_similar_texts_of_any_length_share_an_entry():
+    """The chance that two texts share no entry, for the least k-mers in common that make them similar."""
+    def missed(a, b, shared):
+        out = 1.0
+        for entries, sampled, longest in ENTRIES:
+            if longest is None or b <= longest:
+                same = comb(shared, sampled) / comb(a + b - shared, sampled) if a >= sampled else float(shared == b)
+                out *= (1 - same) ** entries
+        return out
+    for a in range(1, 400):
+        for b in range(a, a * 5 // 4 + 1):
+            assert missed(a, b, -(-4 * (a + b) // 9)) <= 0.001
+    rng = np.random.default_rng(8)
+    apart = 0
+    for _ in range(4000):
+        kmers = rng.integers(0, 1 << 63, 5, dtype=np.uint64)
+        apart += not np.isin(sketch(kmers), sketch(kmers[:4])).any()
+    assert apart <= 12
+
+
 def test_links_pass_on_similarity(documents):
     steps = [words(400, 3)]
     for n in range(12):
