@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from encore.llm.archives import read_archives, write_archives
 from encore.llm.decontamination import find_contamination
+from encore.llm.fill_in_middle import fill_in_middle, restore_texts
 from encore.llm.language import identify_language
 from encore.llm.main_text import extract_main_text
 from encore.llm.near_duplicates import near_duplicates
@@ -19,6 +20,7 @@ from encore.llm.quality import score_quality
 from encore.llm.repeated_passages import remove_repeated_passages
 from encore.llm.sharding import assign_shards
 from encore.llm.tables import read_table
+from encore.llm.token_ids import decode_ids, encode_texts
 from encore.session import scratch_path
 
 
@@ -83,3 +85,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of earlier documents."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of each document's fill-in-the-middle text, with checksums of it and of the restored text."""
+    found = fill_in_middle(read_table(spark, folder, "documents")).withColumn("output_sha256", F.sha2("output", 256))
+    return restore_texts(found).withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document, with checksums of its ids and of the text decoded from them."""
+    found = decode_ids(encode_texts(read_table(spark, folder, "documents")))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from encore.session import scratch_path
 
@@ -41,7 +41,7 @@ def per_batch(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.Table | pa.Record
     each row. Names that ``df`` doesn't have are skipped.
     """
     carry = tuple(c for c in carry if c in df.columns)
-    schema = ", ".join([schema, *(f"{c} {df.schema[c].dataType.simpleString()}" for c in carry)])
+    fields = T.StructType(T.StructType.fromDDL(schema).fields + [df.schema[c] for c in carry])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +52,7 @@ def per_batch(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.Table | pa.Record
                 yield from out.to_batches(max_chunksize=1 << 20)
             elif out is not None:
                 yield out
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, fields)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
