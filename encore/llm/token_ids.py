@@ -8,7 +8,10 @@ ends, so the ids on both sides agree with those of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,12 +27,24 @@ VOCABULARY = "word_bpe_49k.json"
 #: A cut follows where the hash of this many bytes is a multiple of CHUNK_BYTES, their mean length.
 WINDOW_BYTES = 32
 CHUNK_BYTES = 1024
-#: Bytes of chunks and of words whose ids a process remembers; it then starts afresh.
-REMEMBERED_BYTES = 1 << 25
+#: Memory for chunks, and as much for words, whose ids a process remembers; it then starts afresh.
+REMEMBERED_BYTES = 1 << 27
+#: What Python and the ids add to the bytes of a remembered text, about.
+ENTRY_BYTES = 200
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bytes that are hashed together.
 BLOCK_BYTES = 1 << 20
 
+#: Texts of white space, printable ASCII and Latin-1 letters. Their words can be told by a plain pattern.
+PLAIN = re.compile("[ \\t\\n\\r!-~À-ÖØ-öø-ÿ]*")
+PLAIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \\t\\n\\ra-zß-öø-ÿ0-9]+")
+#: UTF-8 bytes of lower-case plain words, and those among them that end a character.
+LAST_BYTES = bytes([*range(0x21, 0x41), *range(0x5B, 0x7F), *range(0x9F, 0xC0)])
+INNER_BYTES = LAST_BYTES + b"\xc3"
+#: Stand for the last byte of a word, which has tokens of its own.
+END_BYTES = bytes(sorted(set(range(256)) - set(INNER_BYTES)))[:len(LAST_BYTES)]
+AS_END = bytes.maketrans(LAST_BYTES, END_BYTES)
+
 
 def chunks(text: bytes) -> Iterator[bytes]:
     """The text in content-defined chunks."""
@@ -47,8 +62,8 @@ class Memory(dict):
     """Ids by text. Forgets all of them when the texts exceed their share of memory."""
     held = 0
 
-    def remember(self, text: bytes, ids) -> None:
-        self.held += len(text)
+    def remember(self, text: bytes | str, ids) -> None:
+        self.held += len(text) + ENTRY_BYTES
         self[text] = ids
 
     def trim(self) -> None:
@@ -57,25 +72,61 @@ class Memory(dict):
             self.held = 0
 
 
+def plain_ranks(path: str) -> dict[bytes, int]:
+    """Ids of the vocabulary's tokens of plain words, by their bytes; a word's last byte is an end byte.
+
+    Vocabulary files write bytes as characters: printable Latin-1 as itself, the others from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {**{chr(b): b for b in printable}, **{chr(0x100 + i): b for i, b in enumerate(others)}}
+    ranks = {}
+    for token, rank in json.loads(Path(path).read_text("utf-8"))["model"]["vocab"].items():
+        inner = token.removesuffix("</w>")
+        word = bytes(byte[c] for c in inner)
+        if inner != token:
+            if word[-1] not in LAST_BYTES:
+                continue
+            word = word[:-1] + word[-1:].translate(AS_END)
+            if set(word[:-1]).issubset(INNER_BYTES):
+                ranks[word] = rank
+        elif set(word).issubset(INNER_BYTES):
+            ranks[word] = rank
+    return ranks
+
+
 class TextEncoder:
     """Encodes texts as little-endian 32-bit ids, reusing those of known chunks and words."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a process per core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunks, self.words = Memory(), Memory()
+        self.plain = tiktoken.Encoding("plain_words", pat_str=".+", mergeable_ranks=plain_ranks(path), special_tokens={})
+        self.chunks, self.words, self.plain_words = Memory(), Memory(), Memory()
+
+    def _plain_word(self, word: str) -> bytes:
+        data = word.encode()
+        ids = self.plain._encode_single_piece(data[:-1] + data[-1:].translate(AS_END))
+        self.plain_words.remember(word, found := array("I", ids).tobytes())
+        return found
 
     def _encode(self, text: bytes) -> bytes:
-        """Ids of whole words, each unknown word encoded once."""
+        """Ids of whole words, each unknown word encoded once. The merges of plain words are found by
+        ``tiktoken``, several times as fast."""
+        plain = text.decode()
+        if PLAIN.fullmatch(plain) and "<|" not in plain:
+            known = self.plain_words.get
+            return b"".join([known(w) or self._plain_word(w) for w in PLAIN_WORD.findall(plain.lower())])
         words = text.split()
         unknown = [w for w in dict.fromkeys(words) if w not in self.words]
         found = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
         for word, encoding in zip(unknown, found):
-            self.words.remember(word, np.asarray(encoding.ids, "<u4").tobytes())
+            self.words.remember(word, array("I", encoding.ids).tobytes())
         return b"".join(map(self.words.__getitem__, words))
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
@@ -93,6 +144,7 @@ class TextEncoder:
     def encode(self, text: bytes) -> bytes:
         self.chunks.trim()
         self.words.trim()
+        self.plain_words.trim()
         out, open_word = [], []
         for chunk in chunks(text):
             head, ids, tail = self._chunk(chunk)

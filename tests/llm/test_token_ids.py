@@ -52,3 +52,14 @@ def test_shared_passages_give_equal_chunks(monkeypatch):
     one, other = set(chunks(b"x" + passage)), list(chunks(b"something else " + passage))
     assert b"".join(other) == b"something else " + passage
     assert len(one.intersection(other)) >= len(other) - 2 > 5
+
+
+def test_every_plain_token_is_reached_by_its_own_merges(library):
+    """Then merging by the ranks of joined bytes gives what the library's list of merges gives."""
+    encoder = token_ids.text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_ids.VOCABULARY))
+    assert len(encoder.plain._mergeable_ranks) > 40000
+    model = library.model
+    for token, rank in library.get_vocab(with_added_tokens=False).items():
+        if token.endswith("</w>"):
+            found = [t.id for t in model.tokenize(token.removesuffix("</w>"))]
+            assert found == [rank], token
