@@ -12,9 +12,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.llm.tables import materialise
+from encore.operators.running import with_earlier_totals
 
 #: Positional turn columns of a row.
 BLOCK_TURNS = 8
@@ -32,27 +33,6 @@ NODES = f"""
 """
 
 
-def _over_earlier(rows: DataFrame, order: list[Column], sums: tuple[str, ...], xors: tuple[str, ...] = ()) -> DataFrame:
-    """Add to each row the totals ``<name>_before`` over all earlier rows of its conversation.
-
-    Totals are taken within each ``part`` of a conversation and over its earlier parts, so a very
-    long conversation spreads over many tasks.
-    """
-    totals = {**dict.fromkeys(sums, (F.sum, lambda a, b: a + b)),
-              **dict.fromkeys(xors, (F.bit_xor, lambda a, b: a.bitwiseXOR(b)))}
-    until = (Window.unboundedPreceding, -1)
-    inner = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(*until)
-    outer = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*until)
-    parts = rows.groupBy("conv_id", "part").agg(*[total(c).alias(c) for c, (total, _) in totals.items()])
-    parts = parts.select("conv_id", "part", *[F.coalesce(total(c).over(outer), F.lit(0)).alias(f"{c}_parts")
-                                              for c, (total, _) in totals.items()])
-    rows = rows.select("*", *[F.coalesce(total(c).over(inner), F.lit(0)).alias(f"{c}_before")
-                              for c, (total, _) in totals.items()]).join(parts, ["conv_id", "part"])
-    return (rows.withColumns({f"{c}_before": both(F.col(f"{c}_before"), F.col(f"{c}_parts"))
-                              for c, (_, both) in totals.items()})
-            .drop("part", *[f"{c}_parts" for c in totals]))
-
-
 def _steps(position: Column, turn: Column) -> tuple[Column, Column]:
     """What a turn at a position adds to the key of a node: 128 bits, combined by exclusive or."""
     return tuple(F.when(turn.isNull(), F.lit(0)).otherwise(F.xxhash64(F.lit(seed), position, turn))
@@ -67,7 +47,8 @@ def _blocks(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.lit(1).alias("turns"),
         F.struct(F.unhex(F.md5(F.concat(F.length(role), F.lit(":"), role, text))).alias("hash"),
                  F.length(text).cast("long").alias("chars")).alias("id")), "turns")
-    placed = (_over_earlier(ids, [F.col("turn").asc_nulls_first(), F.col("id")], ("turns",))
+    placed = (with_earlier_totals(ids, ["conv_id"], "part", [F.col("turn").asc_nulls_first(), F.col("id")],
+                                  {"turns": "sum"})
               .select("conv_id", F.col("turns_before").alias("at"), "id")
               .unionByName(conversations.where("conv_id IS NOT NULL").select(
                   "conv_id", F.lit(0).cast("long").alias("at"), F.lit(None).cast(ids.schema["id"].dataType).alias("id"))))
@@ -77,7 +58,8 @@ def _blocks(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                    F.bit_xor(step_a).alias("key_a"), F.bit_xor(step_b).alias("key_b"),
                    F.coalesce(F.sum("id.chars"), F.lit(0)).alias("chars"))
               .withColumn("part", F.floor(F.col("block") / PART)))
-    blocks = _over_earlier(materialise(blocks, "rows"), [F.col("block")], ("chars",), ("key_a", "key_b"))
+    blocks = with_earlier_totals(materialise(blocks, "rows"), ["conv_id"], "part", [F.col("block")],
+                                 {"chars": "sum", "key_a": "bit_xor", "key_b": "bit_xor"})
     return materialise(blocks.select(
         "conv_id", "block", F.col("key_a_before").alias("key_a"), F.col("key_b_before").alias("key_b"),
         F.col("key_a_before").bitwiseXOR(F.col("key_a")).alias("end_a"),
