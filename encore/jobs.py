@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from encore.functions.dates import month_start
-from encore.plans import reports
+from encore.plans import files, reports, users
 from encore.plans.normalise import read_normalised, run_normalise
 from encore.plans.warehouse import DEFAULT_RUN_TS, read_warehouse, run_warehouse
 from encore.schemas import NORMALISED, WAREHOUSE
@@ -172,3 +172,20 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         df = df.unionByName(p)
     return df.select("report_name", F.col("row_count").cast(T.LongType()))
+
+
+def repair_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the first job, then load the good rows of the files that it rejected."""
+    feeds = Feeds.from_parquet(spark, folder)
+    store = TableStore(spark, scratch_path(spark, "repair-normalised"))
+    run_normalise(feeds, store)
+    return files.repair_rejected_files(feeds, store)
+
+
+def correct_birthdates(spark: SparkSession, folder: str) -> DataFrame:
+    """Run both jobs, clear placeholder birthdates, and return the user dimension with its history."""
+    norm_store = TableStore(spark, scratch_path(spark, "correct-normalised"))
+    wh_store = TableStore(spark, scratch_path(spark, "correct-warehouse"))
+    _both_jobs(spark, Feeds.from_parquet(spark, folder), norm_store, wh_store, DEFAULT_RUN_TS)
+    return users.correct_users(norm_store, wh_store, "birthdate", F.lit(None),
+                               F.col("birthdate") == users.PLACEHOLDER_BIRTHDATE, SECOND_RUN_TS)

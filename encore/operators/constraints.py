@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.functions.text import trimmed_length
 
@@ -41,6 +41,11 @@ def width_violations(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return df.filter(too_wide)
 
 
+def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    """Add the columns that ``df`` omits, with their defaults. A given column stays, nulls too."""
+    return df.withColumns({c: value for c, value in defaults.items() if c not in df.columns})
+
+
 def not_null_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with a null in a required column."""
     return df.filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))

@@ -24,15 +24,17 @@ from encore.plans.validation import (
     ARRIVALS, ARRIVALS_SCHEMA, Rejections, find_rejections, parent_arrivals,
 )
 from encore.schemas import (
-    ALBUMS, ARTIST_GENRES, ARTISTS, GENRES, LISTENING_SESSIONS, LOCATIONS, NORMALISED,
+    ALBUMS, ARTIST_GENRES, ARTISTS, FEEDS, GENRES, LISTENING_SESSIONS, LOCATIONS, NORMALISED,
     TRACK_ALBUMS, TRACK_ARTISTS, TRACKS, USERS,
 )
 from encore.sources.feeds import Feeds
 from encore.sources.store import TableStore
 
 REJECTION_LOG = "rejection_log"
-STAGING_TABLES = ("staging_track_catalog", "staging_listener_feed", "staging_session_feed",
-                  "staging_country_feed")
+#: Ids of erased users, whose rows are not loaded again.
+ERASED = "erased_users"
+#: Hold the rows of each feed's files while they load.
+STAGING_TABLES = {f"staging_{feed}": feed for feed in FEEDS}
 
 
 def _batch() -> F.Column:
@@ -81,6 +83,8 @@ def first_arrivals(accepted: Feeds) -> dict[str, DataFrame]:
 def normalised_additions(accepted: Feeds, prior: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Rows that insert-if-absent adds to each table: candidates whose key is not stored."""
     cands = first_arrivals(accepted)
+    for name in (USERS.name, LISTENING_SESSIONS.name) if ERASED in prior else ():
+        cands[name] = cands[name].join(prior[ERASED], "user_id", "left_anti")
     out = {}
     for spec in NORMALISED:
         target = prior[spec.name]
@@ -131,6 +135,8 @@ def check_additions(added: dict[str, DataFrame], state: dict[str, DataFrame]) ->
 def prior_state(store: TableStore) -> dict[str, DataFrame]:
     """The stored normalised tables, and when their users and tracks arrived if that is known."""
     prior = read_normalised(store)
+    if (erased := store.read(ERASED)) is not None:
+        prior[ERASED] = erased
     arrivals = store.read(ARRIVALS)
     if arrivals is not None:
         prior[ARRIVALS] = arrivals
@@ -153,6 +159,16 @@ def new_arrivals(accepted: Feeds, prior: dict[str, DataFrame]) -> DataFrame:
     return found.filter("_known IS NULL OR load_batch < _known").select("kind", "parent", "load_batch")
 
 
+def emptied_staging(store: TableStore, feeds: Feeds) -> dict[str, DataFrame]:
+    """The staging tables without rows: those that hold some, and those that don't exist yet."""
+    emptied = {}
+    for name, feed in STAGING_TABLES.items():
+        held = store.read(name)
+        if held is None or not held.isEmpty():
+            emptied[name] = (feeds.by_name()[feed] if held is None else held).limit(0)
+    return emptied
+
+
 def run_normalise(feeds: Feeds, store: TableStore, check: bool = True,
                   malformed: dict[str, tuple] | None = None) -> Rejections:
     """The first job: validate every file, load accepted files, publish all tables at once.
@@ -173,9 +189,7 @@ def run_normalise(feeds: Feeds, store: TableStore, check: bool = True,
     if check:
         state = {s.name: prior[s.name].unionByName(added[s.name]) for s in NORMALISED}
         check_additions(added, state)
-    emptied = {name: df.limit(0) for name, df in zip(
-        STAGING_TABLES, (feeds.catalog, feeds.users, feeds.sessions, feeds.locations))}
-    staging.replace_many({"rejected_files": rejections.to_df(spark), **emptied})
+    staging.replace_many({"rejected_files": rejections.to_df(spark), **emptied_staging(store, feeds)})
     staging.append(ARRIVALS, new_arrivals(accepted, prior))
     # every run's rejections, kept: the run is the store version this commit creates
     staging.append(REJECTION_LOG, rejections.to_df(spark)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.functions.aggregates import round_half_away
 from encore.functions.dates import date_key, track_age
 from encore.operators.constraints import (
-    foreign_key_violations, primary_key_violations, require_all_empty, width_violations,
+    foreign_key_violations, not_null_violations, primary_key_violations, require_all_empty, width_violations,
 )
 from encore.parallel import run_all
 from encore.operators.keyed import anti_join_all, new_rows, upsert
@@ -112,7 +112,7 @@ def date_additions(sessions: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
                      run_ts: dt.datetime, open_end: dt.datetime = OPEN_END,
-                     stage=None) -> WarehouseLoad:
+                     stage=None, high_water: dict[str, int] | None = None) -> WarehouseLoad:
     """Every dimension and the bridge; each is handed to ``stage`` once computed."""
     stage = stage or Lazy()
     genres = norm["genres"].select(F.col("genre_name").alias("genre_id"), "genre_name")
@@ -121,7 +121,8 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         DIM_DEVICE.name: lambda: device_additions(norm["listening_sessions"],
                                                   prior[DIM_DEVICE.name]),
         DIM_USER.name: lambda: scd2_merge(prior[DIM_USER.name], norm["users"], "user_id",
-                                          USER_TRACKED, run_ts, open_end=open_end),
+                                          USER_TRACKED, run_ts, open_end=open_end,
+                                          above=(high_water or {}).get(DIM_USER.name, 0)),
     }, workers=2)
     added = {
         DIM_GENRE.name: new_rows(prior[DIM_GENRE.name], genres, DIM_GENRE.key),
@@ -236,7 +237,7 @@ def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
     """
     high_water = high_water or {}
     stage = stage or Lazy()
-    load = build_dimensions(norm, prior, run_ts, open_end, stage)
+    load = build_dimensions(norm, prior, run_ts, open_end, stage, high_water)
     sessions = norm["listening_sessions"]
     candidates = listen_candidates(sessions, load[DIM_USER.name], load[DIM_DEVICE.name],
                                    load[DIM_LOCATION.name])
@@ -272,22 +273,39 @@ def check_source_widths(norm: dict[str, DataFrame]) -> None:
     ])
 
 
+def user_dimension_checks(dim_user: DataFrame) -> list[tuple[DataFrame, str]]:
+    """Required columns, widths and keys of the user dimension."""
+    current = dim_user.filter(F.col("is_current"))
+    return [(not_null_violations(dim_user, ["valid_from", "is_current"]), "dim_user: null in a required column"),
+            (width_violations(current, {"username": 50}), "dim_user: username wider than 50"),
+            (primary_key_violations(current, ["user_id"]), "dim_user: two current versions"),
+            (primary_key_violations(dim_user, DIM_USER.key), "dim_user: null or repeated key")]
+
+
+def run_user_dimension(users: DataFrame, store: TableStore, run_ts: dt.datetime) -> DataFrame:
+    """Load only the user dimension; publishes nothing if a check fails."""
+    staging = store.staging()
+    above = (store.meta().get(HIGH_WATER) or {}).get(DIM_USER.name, 0)
+    dim = staging.replace(DIM_USER.name, scd2_merge(store.read_or_empty(DIM_USER), users, "user_id", USER_TRACKED,
+                                                    run_ts, above=above))
+    require_all_empty(user_dimension_checks(dim))
+    staging.commit()
+    return dim
+
+
 def check_warehouse(load: WarehouseLoad) -> None:
     """Keys, widths and fact references of a computed state; raises before publishing."""
     t = load.tables
     checks = [
         (width_violations(load.appended[DIM_GENRE.name], {"genre_id": 50}),
          "dim_genre: genre id wider than 50"),
-        (width_violations(t[DIM_USER.name].filter(F.col("is_current")), {"username": 50}),
-         "dim_user: username wider than 50"),
-        (primary_key_violations(t[DIM_USER.name].filter(F.col("is_current")), ["user_id"]),
-         "dim_user: two current versions"),
+        *user_dimension_checks(t[DIM_USER.name]),
         (primary_key_violations(t[FACT_TRACK_ENGAGEMENT.name], FACT_TRACK_ENGAGEMENT.key),
          "fact_track_engagement: null or repeated key"),
         (primary_key_violations(load.appended[DIM_DATE.name], DIM_DATE.key),
          "dim_date: null or repeated key"),
     ]
-    for spec in (DIM_ARTIST, DIM_ALBUM, DIM_TRACK, DIM_LOCATION, DIM_DEVICE, DIM_USER):
+    for spec in (DIM_ARTIST, DIM_ALBUM, DIM_TRACK, DIM_LOCATION, DIM_DEVICE):
         checks.append((primary_key_violations(t[spec.name], spec.key),
                        f"{spec.name}: null or repeated key"))
     refs = [
@@ -341,5 +359,5 @@ def run_warehouse(norm: dict[str, DataFrame], store: TableStore,
             if before is None:
                 before = next_id(prior[name], "listen_id") if name in prior else 0
             marks[name] = max(int(top or 0), int(before))
-    staging.commit(meta={HIGH_WATER: marks})
+    staging.commit(meta={HIGH_WATER: {**(stored or {}), **marks}})
     return load

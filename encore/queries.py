@@ -13,7 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.plans import monitors, reports
+from encore.plans import listening, monitors, reports
 from encore.plans.normalise import normalise
 from encore.plans.validation import (
     check_feed_keys as _check_feed_keys,
@@ -280,3 +280,19 @@ def sessions_user_version(spark: SparkSession, folder: str) -> DataFrame:
     accepted = rejections.accept(feeds)
     history = monitors.user_history(accepted.users)
     return monitors.sessions_user_version(accepted.sessions, history)
+
+
+# -- audiences and sittings ---------------------------------------------------------------------
+
+def listening_sittings(spark: SparkSession, folder: str) -> DataFrame:
+    return listening.listening_sittings(_norm(spark, folder)["listening_sessions"])
+
+
+def track_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    n = _norm(spark, folder)
+    return listening.track_popularity_drift(n["tracks"], n["listening_sessions"])
+
+
+def related_artists(spark: SparkSession, folder: str) -> DataFrame:
+    n = _norm(spark, folder)
+    return listening.related_artists(n["listening_sessions"], n["track_artists"])

@@ -4,7 +4,8 @@ Every write of a table goes to a new version folder ``<root>/<table>/v-<token>``
 knows about. A run publishes by writing one manifest file that maps every table to its folders
 and renaming it into ``<root>/_manifest/<sequence>.json``; the rename is the commit. Readers take
 the highest sequence. A run that stops before the rename leaves the published state exactly as
-it was, and a restarted run simply writes new versions. Nothing is ever deleted here.
+it was, and a restarted run simply writes new versions. Old versions stay, but for those that
+``drop_superseded`` deletes because nobody may read them any more.
 
 File operations go through the Hadoop FileSystem of the session, so the root may be on any
 file system the cluster can reach whose rename is atomic and refuses an existing target (HDFS,
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.schemas import ALL_TABLES, TableSpec
 
 MANIFEST_DIR = "_manifest"
+#: Data folders that this process has written.
+_written: set[str] = set()
 
 
 class StoreConflict(RuntimeError):
@@ -104,10 +107,38 @@ class TableStore:
     # -- writing --------------------------------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> str:
         """Write one table to a fresh, unpublished version folder and return its path."""
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        path = self.new_folder(name)
         df.write.parquet(path)
         return path
 
+    def new_folder(self, name: str) -> str:
+        """Path of a fresh version folder of a table."""
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        _written.add(path)
+        return path
+
+    def drop_superseded(self, names) -> list[str]:
+        """Delete the data folders of tables that are no longer published.
+
+        Only folders that this process has written are deleted. The others are returned: whoever
+        owns the store has to delete them.
+        """
+        published, left = self.tables(), []
+        for name in names:
+            table = self._path(f"{self.root}/{name}")
+            current = {p.rsplit("/", 1)[-1] for p in published.get(name, [])}
+            for status in self._fs.listStatus(table) if self._fs.exists(table) else []:
+                version = status.getPath().getName()
+                path = f"{self.root}/{name}/{version}"
+                if version in current:
+                    continue
+                if path in _written:
+                    self._fs.delete(status.getPath(), True)
+                    _written.discard(path)
+                else:
+                    left.append(path)
+        return left
+
     def commit(self, replaced: Mapping[str, str], appended: Mapping[str, str] | None = None,
                expected_version: int | None = None, drop: tuple[str, ...] = (),
                meta: Mapping | None = None) -> int:
