@@ -78,15 +78,15 @@ class ArchiveWriter:
     def _open(self) -> None:
         try:
             dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, self.waiting)
-        except zstandard.ZstdError:  # too few records to learn from
-            dictionary = None
+        except zstandard.ZstdError:  # too few records to learn from: they are the dictionary themselves
+            dictionary = zstandard.ZstdCompressionDict(b"".join(self.waiting)[-DICTIONARY_BYTES:],
+                                                       dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         path = f"{self.folder}/{self.name}-{len(self.archives):05d}.warc.zst"
         store, inner = _located(path)
         self.sink, self.written = store.open_output_stream(inner, compression=None), 0
         self.archives.append((path, 0))
-        if dictionary:
-            packed = zstandard.ZstdCompressor(level=19).compress(dictionary.as_bytes())
-            self.sink.write(struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed)
+        packed = zstandard.ZstdCompressor(level=19).compress(dictionary.as_bytes())
+        self.sink.write(struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed)
         self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_checksum=True)
         records, self.waiting, self.waiting_bytes = self.waiting, [], 0
         for record in records:

@@ -19,6 +19,8 @@ from encore.llm.words import PLAIN_WORDS, document_words
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is hit.
 ONE_IN = 20
+#: Hit spans of so many words are cut from every text, however long the text is.
+SPAN_WORDS = WINDOW_WORDS
 #: Words of items in one automaton, about 100 MB; more items take several passes.
 AUTOMATON_WORDS = 200_000
 
@@ -137,14 +139,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                        text_col: str = "text", item_id_col: str = "item_id",
                        item_text_col: str = "text", window: int = WINDOW_WORDS,
                        one_in: int = ONE_IN, automaton_words: int = AUTOMATON_WORDS,
-                       carry: bool = False) -> DataFrame:
+                       span_words: int = SPAN_WORDS, carry: bool = False) -> DataFrame:
     """Per document: id, ``n_words``, ``n_hit``, ``items`` (ids, sorted as strings),
     ``contaminated`` and ``clean_text``.
 
     Words are runs of letters and digits, A-Z as a-z. A word is hit if it lies in a run of
     ``window`` words that an item holds, or in a whole item of fewer words. A document is
     contaminated if one word in ``one_in`` or more is hit; ``clean_text`` is then its text without
-    the hit spans, otherwise the text as it was.
+    the hit spans. From any other text it lacks the hit spans of ``span_words`` words or more.
 
     Items are read in blocks of at most ``automaton_words`` words, so what each task holds is
     bounded; each further block is one more pass over the documents. Null or empty texts have no
@@ -179,10 +181,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
             hit = np.frombuffer(before or b"", bool)
             n_hit = int(hit.sum())
             counts.append((len(words), n_hit, bad := n_hit > 0 and n_hit * one_in >= len(words)))
-            if bad:
-                edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
+            if n_hit:
+                edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8))).reshape(-1, 2)
                 at, parts = 0, []
-                for first, last in edges.reshape(-1, 2).tolist():
+                for first, last in edges[bad | (edges[:, 1] - edges[:, 0] >= span_words)].tolist():
                     parts.append(text[at:starts[first]])
                     at = ends[last - 1]
                 text = b"".join([*parts, text[at:]])

@@ -38,6 +38,15 @@ def test_round_trip_of_the_given_pages(spark, smallest, scratch):
                 assert body.split(b"\r\n\r\n", 1)[1].decode() == html[page]
 
 
+def test_an_archive_of_one_record_has_a_dictionary(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a", "<p>a")], "page_id long, url string, html string")
+    archives = write_archives(pages, scratch)
+    (archive,) = archives.collect()
+    with open(archive.archive.removeprefix("file:"), "rb") as f:
+        assert struct.unpack("<I", f.read(4))[0] == DICTIONARY_MAGIC
+    assert found(archives) == plain([(1, "http://a", "<p>a")])
+
+
 def test_odd_rows(spark, scratch):
     rows = [(3, "http://a", "<p>a"), (1, None, "<p>a"), (2, "http://b c\r\nX: 1", None), (4, "", ""), (5, "http://c", "é" * 100_000),
             (None, "http://d", "<p>a"), (None, None, "alone"), (1, "http://a", "<p>a"), (6, "http://e", "\r\n\r\nWARC/1.1\r\n")]

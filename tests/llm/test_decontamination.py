@@ -55,6 +55,9 @@ def test_odd_rows(spark, documents):
 
 def test_clean_text(spark, documents):
     items = spark.createDataFrame([("a", " ".join(words(13, 1)))], "item_id string, text string")
-    rows = [(1, f"Start, {' '.join(words(13, 1))}! End."), (2, text(400, 2) + " " + " ".join(words(13, 1)))]
+    whole = " ".join(words(60, 3))
+    items = items.union(spark.createDataFrame([("b", whole), ("c", "one short item")], items.schema))
+    rows = [(1, f"Start, {' '.join(words(13, 1))}! End."), (2, text(400, 2) + " one short item."),
+            (3, f"{text(1000, 4)} {whole}. {text(1000, 5)}")]
     got = {r.doc_id: (r.contaminated, r.clean_text) for r in find_contamination(documents(rows), items).collect()}
-    assert got == {1: (True, "Start, ! End."), 2: (False, rows[1][1])}
+    assert got == {1: (True, "Start, ! End."), 2: (False, rows[1][1]), 3: (False, f"{text(1000, 4)} . {text(1000, 5)}")}

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from samples import text, words
 
@@ -17,10 +19,12 @@ def test_what_each_stage_decides(spark, documents, tmp_path):
     shared, base = " ".join(words(60, 2)), text(300, 3)
     rows = [(1, base), (2, base + " end"), (3, text(200, 4) + " " + shared), (4, text(200, 5) + " " + shared), (5, "12 34"),
             (6, None), (7, text(50, 6) + " " + item), (8, text(2000, 7) + " " + item), (1, base), (9, text(80, 8)), (None, text(90, 9))]
-    docs = documents(rows)
+    docs = documents(rows).withColumns({"my col": F.lit(1), "n-chars": F.lit("x"), "kept": F.col("doc_id")})
+    columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == columns and all(r["kept"] == r.doc_id and r["my col"] == 1 for r in docs.collect())
     got = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
-    kept = [(i, t) for i, t in rows if i in (3, 8, 9, None)] + [(1, base), (4, text(200, 5) + " ")]
+    kept = [(i, t) for i, t in rows if i in (3, 9, None)] + [(1, base), (8, text(2000, 7) + " "), (4, text(200, 5) + " ")]
     assert got == sorted(kept, key=str)
     assert all(r.n_chars == len(r.text) for r in docs.collect())
