@@ -25,23 +25,30 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate class, once if it is repeated."""
+    key = "kept"
+    while key in docs.columns:
+        key += "_"
     kept = materialise(near_duplicates(docs).where("doc_id <=> class_id")
-                       .select(F.xxhash64("doc_id", "text_hash").alias("kept")).distinct(), "kept")
-    own = docs.withColumn("kept", F.xxhash64("doc_id", F.xxhash64("text")))
-    return own.join(kept, "kept").dropDuplicates(["kept"]).select(docs.columns)
+                       .select(F.struct("doc_id", "text_hash").alias(key)).distinct(), "kept")
+    own = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return own.join(kept, key).dropDuplicates([key]).select([F.col(f"`{c}`") for c in docs.columns])
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """Documents with ``n_chars`` as their texts are now."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that an earlier document holds; drop documents of which nothing is left."""
     found = remove_repeated_passages(docs, carry=True).where("n_removed = 0 OR n_removed < n_words")
-    out = original_rows(found, docs, "kept_text")
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return with_length(original_rows(found, docs, "kept_text"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark items make up a twentieth or more."""
+    """Drop documents of which benchmark items make up a twentieth or more; cut long passages from the others."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), carry=True)
-    return original_rows(found.where("NOT contaminated"), docs, "clean_text")
+    return with_length(original_rows(found.where("NOT contaminated"), docs, "clean_text"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -129,8 +129,8 @@ def genre_duration_by_day(listening_sessions: DataFrame, tracks: DataFrame,
 
 
 def monthly_summary(listening_sessions: DataFrame) -> DataFrame:
-    """Plays, listeners, tracks and listening time per month of the session start."""
-    return (listening_sessions.groupBy(F.month("start_session_time").alias("month"))
+    """Plays, listeners, tracks and listening time per month of the session start, where it is known."""
+    return (listening_sessions.where("start_session_time IS NOT NULL").groupBy(F.month("start_session_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.count_distinct("user_id").alias("listeners"),
                  F.count_distinct("track_id").alias("tracks"),
@@ -139,7 +139,7 @@ def monthly_summary(listening_sessions: DataFrame) -> DataFrame:
 
 def daily_active_users(listening_sessions: DataFrame) -> DataFrame:
     """Distinct listeners and plays per calendar day that has sessions."""
-    return (listening_sessions.groupBy(_day().alias("listen_date"))
+    return (listening_sessions.where("start_session_time IS NOT NULL").groupBy(_day().alias("listen_date"))
             .agg(F.count_distinct("user_id").alias("active_users"),
                  F.count(F.lit(1)).alias("plays")))
 
@@ -205,7 +205,7 @@ def model_agreement(oltp_daily: DataFrame, olap_daily: DataFrame, oltp_device: D
             F.col("oltp_value").cast("long"), F.col("olap_value").cast("long"))
 
     def day_item(track, day):
-        return F.concat_ws("|", F.coalesce(track, F.lit("<null>")), day)
+        return F.concat_ws("|", *[F.coalesce(c, F.lit("<null>")) for c in (track, day)])
 
     daily_l = oltp_daily.select(
         day_item(F.col("track_id"), F.date_format("listen_date", "yyyyMMdd")).alias("item"),
