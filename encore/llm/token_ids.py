@@ -12,7 +12,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,8 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 #: A cut follows where the hash of this many bytes is a multiple of CHUNK_BYTES, their mean length.
 WINDOW_BYTES = 32
 CHUNK_BYTES = 1024
-#: Memory for chunks, and as much for words, whose ids a process remembers; it then starts afresh.
-REMEMBERED_BYTES = 1 << 27
+#: Memory for the chunks and for the words whose ids a process remembers; it then starts afresh.
+CHUNK_MEMORY, WORD_MEMORY = 1 << 25, 1 << 27
 #: What Python and the ids add to the bytes of a remembered text, about.
 ENTRY_BYTES = 200
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -59,15 +59,19 @@ def chunks(text: bytes) -> Iterator[bytes]:
 
 
 class Memory(dict):
-    """Ids by text. Forgets all of them when the texts exceed their share of memory."""
-    held = 0
+    """Results of a function by text. Forgets all of them when they exceed their share of memory."""
 
-    def remember(self, text: bytes | str, ids) -> None:
-        self.held += len(text) + ENTRY_BYTES
-        self[text] = ids
+    def __init__(self, find: Callable, most_bytes: int):
+        super().__init__()
+        self.find, self.most_bytes, self.held = find, most_bytes, 0
+
+    def __missing__(self, text: bytes | str):
+        self.held += len(text) * 3 + ENTRY_BYTES
+        found = self[text] = self.find(text)
+        return found
 
     def trim(self) -> None:
-        if self.held > REMEMBERED_BYTES:
+        if self.held > self.most_bytes:
             self.clear()
             self.held = 0
 
@@ -107,47 +111,40 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.plain = tiktoken.Encoding("plain_words", pat_str=".+", mergeable_ranks=plain_ranks(path), special_tokens={})
-        self.chunks, self.words, self.plain_words = Memory(), Memory(), Memory()
+        self.chunks = Memory(self._chunk, CHUNK_MEMORY)
+        self.words, self.plain_words = Memory(self._word, WORD_MEMORY), Memory(self._plain_word, WORD_MEMORY)
+
+    def _word(self, word: bytes) -> bytes:
+        (found,) = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)
+        return array("I", found.ids).tobytes()
 
     def _plain_word(self, word: str) -> bytes:
+        """Merges found by ``tiktoken``, several times as fast."""
         data = word.encode()
-        ids = self.plain._encode_single_piece(data[:-1] + data[-1:].translate(AS_END))
-        self.plain_words.remember(word, found := array("I", ids).tobytes())
-        return found
+        return array("I", self.plain._encode_single_piece(data[:-1] + data[-1:].translate(AS_END))).tobytes()
 
     def _encode(self, text: bytes) -> bytes:
-        """Ids of whole words, each unknown word encoded once. The merges of plain words are found by
-        ``tiktoken``, several times as fast."""
+        """Ids of whole words."""
         plain = text.decode()
         if PLAIN.fullmatch(plain) and "<|" not in plain:
-            known = self.plain_words.get
-            return b"".join([known(w) or self._plain_word(w) for w in PLAIN_WORD.findall(plain.lower())])
-        words = text.split()
-        unknown = [w for w in dict.fromkeys(words) if w not in self.words]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
-        for word, encoding in zip(unknown, found):
-            self.words.remember(word, array("I", encoding.ids).tobytes())
-        return b"".join(map(self.words.__getitem__, words))
+            return b"".join(map(self.plain_words.__getitem__, PLAIN_WORD.findall(plain.lower())))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
         """What stands before the first white space, ids up to the last one, and the rest."""
-        if (known := self.chunks.get(chunk)) is None:
-            inner = chunk.split(None, 1) if not chunk[:1].isspace() else [b"", chunk]
-            if len(inner) < 2 and not chunk[-1:].isspace():
-                return chunk, None, b""
-            head, inner = inner[0], inner[1] if len(inner) > 1 else b""
-            tail = b"" if not inner or inner[-1:].isspace() else inner.rsplit(None, 1)[-1]
-            known = head, self._encode(inner[:len(inner) - len(tail)]), tail
-            self.chunks.remember(chunk, known)
-        return known
+        inner = [b"", chunk] if chunk[:1].isspace() else chunk.split(None, 1)
+        if len(inner) < 2 and not chunk[-1:].isspace():
+            return chunk, None, b""
+        head, inner = inner[0], inner[1] if len(inner) > 1 else b""
+        tail = b"" if not inner or inner[-1:].isspace() else inner.rsplit(None, 1)[-1]
+        return head, self._encode(inner[:len(inner) - len(tail)]), tail
 
     def encode(self, text: bytes) -> bytes:
-        self.chunks.trim()
-        self.words.trim()
-        self.plain_words.trim()
+        for memory in (self.chunks, self.words, self.plain_words):
+            memory.trim()
         out, open_word = [], []
         for chunk in chunks(text):
-            head, ids, tail = self._chunk(chunk)
+            head, ids, tail = self.chunks[chunk]
             open_word.append(head)
             if ids is not None:
                 out += self._encode(b"".join(open_word)), ids
@@ -187,17 +184,34 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
                      encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
+@lru_cache(maxsize=2)
+def token_texts(path: str) -> pa.Array:
+    """Each token's text and a space, by id."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return pa.array([f"{tokenizer.id_to_token(i)} ".encode() for i in range(tokenizer.get_vocab_size())], pa.large_binary())
+
+
 def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add the ``decoded`` text of each row's ``ids``, special tokens included.
 
-    This vocabulary marks word ends in its tokens, and decoding keeps these marks. Null or no ids
-    give an empty text; numbers that are no ids are left out.
+    This vocabulary marks word ends in its tokens; decoding keeps these marks and joins tokens by
+    spaces, as the ``tokenizers`` library does. Null or no ids give an empty text; numbers that are
+    no ids are left out.
     """
     path = _vocabulary(tokenizer_dir)
 
     def decode(batch: pa.RecordBatch) -> pa.Table:
-        tokenizer = text_encoder(path).tokenizer
-        return pa.table({"decoded": pa.array([tokenizer.decode(ids or [], skip_special_tokens=False)
-                                              for ids in batch.column("ids").to_pylist()], pa.string())})
+        texts, column = token_texts(path), batch.column("ids")
+        sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ids = column.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        known = (ids >= 0) & (ids < len(texts))
+        ends = np.concatenate(([0], np.cumsum(known)))[np.concatenate(([0], np.cumsum(sizes)))]
+        joined = texts.take(pa.array(ids[known]))
+        at = np.frombuffer(joined.buffers()[1], np.int64)[ends].tolist() if len(joined) else [0] * len(ends)
+        data = joined.buffers()[2] or b""
+        decoded = [bytes(data[start:max(start, end - 1)]) for start, end in zip(at, at[1:])]
+        return pa.table({"decoded": pa.array(decoded, pa.binary()).cast(pa.string())})
 
     return per_batch(encoded, decode, "decoded string", tuple(encoded.columns)).select(*encoded.columns, "decoded")

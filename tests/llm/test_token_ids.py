@@ -38,7 +38,8 @@ def test_equals_the_library(library, documents):
 def test_equals_the_library_with_a_cut_after_every_few_bytes(library, monkeypatch):
     monkeypatch.setattr(token_ids, "WINDOW_BYTES", 2)
     monkeypatch.setattr(token_ids, "CHUNK_BYTES", 3)
-    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 2000)
+    monkeypatch.setattr(token_ids, "CHUNK_MEMORY", 2000)
+    monkeypatch.setattr(token_ids, "WORD_MEMORY", 2000)
     encoder = token_ids.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_ids.VOCABULARY))
     for n in range(200):
         given = "".join(R.choice(["the ", "word", "é", "'ll ", " ", "\n", "😀", "."]) for _ in range(n))
@@ -63,3 +64,9 @@ def test_every_plain_token_is_reached_by_its_own_merges(library):
         if token.endswith("</w>"):
             found = [t.id for t in model.tokenize(token.removesuffix("</w>"))]
             assert found == [rank], token
+
+
+def test_decoding_leaves_out_what_is_no_id(spark, library):
+    rows = [([320, None, -1, 10 ** 6, 49407],), (None,), ([],), ([10 ** 6],), ([320],)]
+    found = decode_ids(spark.createDataFrame(rows, "ids array<int>").coalesce(1)).collect()
+    assert [r["decoded"] for r in found] == [library.decode([320, 49407], skip_special_tokens=False), "", "", "", library.decode([320])]
