@@ -33,18 +33,25 @@ def original_rows(found: DataFrame, docs: DataFrame, text: str, text_col: str =
     return found.select(*[F.col(text).alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
+def _slices(batch: pa.RecordBatch, most_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, 1)) if most_bytes else max(batch.num_rows, 1)
+    for at in range(0, max(batch.num_rows, 1), rows):
+        yield batch.slice(at, rows)
+
+
 def per_batch(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch | None],
-              schema: str, carry: tuple[str, ...] = ()) -> DataFrame:
+              schema: str, carry: tuple[str, ...] = (), most_bytes: int | None = None) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of ``df``.
 
     Columns named in ``carry`` are added to the result unchanged; ``fn`` then returns a row for
-    each row. Names that ``df`` doesn't have are skipped.
+    each row. Names that ``df`` doesn't have are skipped. Batches of more than ``most_bytes`` are
+    handed over in slices of about that size.
     """
     carry = tuple(c for c in carry if c in df.columns)
     fields = T.StructType(T.StructType.fromDDL(schema).fields + [df.schema[c] for c in carry])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in _slices(batch, most_bytes)):
             out = fn(batch) if batch.num_rows else None
             for c in carry if out is not None else ():
                 out = out.append_column(c, batch.column(c))

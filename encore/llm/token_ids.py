@@ -28,7 +28,9 @@ VOCABULARY = "word_bpe_49k.json"
 WINDOW_BYTES = 32
 CHUNK_BYTES = 1024
 #: Memory for the chunks and for the words whose ids a process remembers; it then starts afresh.
-CHUNK_MEMORY, WORD_MEMORY = 1 << 25, 1 << 27
+CHUNK_MEMORY, WORD_MEMORY = 1 << 25, 1 << 26
+#: Bytes of a batch that are encoded or decoded together.
+SLICE_BYTES = 1 << 22
 #: What Python and the ids add to the bytes of a remembered text, about.
 ENTRY_BYTES = 200
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -181,7 +183,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
         return pa.table({"id": batch.column("id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)})
 
     return per_batch(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")),
-                     encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
+                     encode, "id long, ids array<int>", most_bytes=SLICE_BYTES).withColumnRenamed("id", id_col)
 
 
 @lru_cache(maxsize=2)
@@ -214,4 +216,4 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         decoded = [bytes(data[start:max(start, end - 1)]) for start, end in zip(at, at[1:])]
         return pa.table({"decoded": pa.array(decoded, pa.binary()).cast(pa.string())})
 
-    return per_batch(encoded, decode, "decoded string", tuple(encoded.columns)).select(*encoded.columns, "decoded")
+    return per_batch(encoded, decode, "decoded string", tuple(encoded.columns), SLICE_BYTES).select(*encoded.columns, "decoded")
