@@ -9,12 +9,14 @@ session's checkpoint folder and report on it.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.plans import listening, monitors, reports
 from encore.plans.normalise import normalise
+from encore.plans.recommendations import recommend_tracks as _recommend_tracks
 from encore.plans.validation import (
     check_feed_keys as _check_feed_keys,
     check_foreign_keys as _check_foreign_keys,
@@ -296,3 +298,8 @@ def track_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
 def related_artists(spark: SparkSession, folder: str) -> DataFrame:
     n = _norm(spark, folder)
     return listening.related_artists(n["listening_sessions"], n["track_artists"])
+
+
+def recommend_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new tracks per listener, from the plays before the last month, which is left to test them."""
+    return _recommend_tracks(_norm(spark, folder)["listening_sessions"], dt.datetime(2024, 6, 1))
