@@ -3,8 +3,9 @@
 Each document becomes a sequence of word k-mers; a repeated k-mer carries its occurrence number.
 One sketch entry takes the few k-mers that are least under one random order and hashes them in
 the order they have in the text, so it agrees only between texts that share these k-mers *and*
-their order. Documents that agree on an entry are candidates; an alignment of their k-mers within
-a diagonal band decides.
+their order. Documents that agree on an entry are candidates. An alignment of their k-mers within a
+diagonal band decides; where edits are spread over the text and break many k-mers, the words between
+the aligned k-mers are aligned too.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from encore.llm.words import PLAIN_WORDS, document_words, mix, window_hashes
 
 KMER_WORDS = 5
 SIMILARITY = 0.8
+#: Share of words in the same order that links texts too: one word in twenty replaced.
+WORD_SIMILARITY = 0.9
 #: Sketch entries, least k-mers in each, and k-mers of the longest text that has them. Short texts need
-#: entries of fewer k-mers: one k-mer more or less changes theirs too often. Two texts of similarity 0.8
-#: or more share none of their entries with a chance of at most 0.1 %, at any length.
-ENTRIES = ((19, 5, None), (4, 3, 50), (8, 2, 8))
+#: entries of fewer k-mers: one k-mer more or less changes theirs too often. Two texts that share 0.8 of
+#: their k-mers have no entry in common with a chance of at most 0.1 %, at any length; with one word in
+#: twenty replaced, as far apart as can be, that chance is at most 10 %.
+ENTRIES = ((19, 5, None), (8, 3, None), (8, 2, 35))
 #: Texts of a large sketch bucket that go to a task together.
 BLOCK_TEXTS = 512
 #: Widest bitmap of a text's k-mers. Longer texts pass the bitmap test more often, never less.
@@ -74,27 +78,75 @@ def _least_kmers(kmers: np.ndarray, factors: np.ndarray, sampled: int, first: in
     return out
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARITY) -> float:
-    """Shared k-mers of an order-preserving alignment over all k-mers of both texts.
+def aligned_kmers(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the shared k-mers in an order-preserving alignment of two texts' k-mers.
 
-    At ``at_least`` or more, a shared k-mer can't shift by more than the k-mers left unaligned, so
-    the alignment looks at diagonals within that band only; below it the result may be too low.
+    At a similarity of ``at_least`` or more, a shared k-mer can't shift by more than the k-mers left
+    unaligned, so the alignment looks at diagonals within that band only; below it, it may find too few.
     """
-    if not len(a) or not len(b) or min(len(a), len(b)) < at_least * max(len(a), len(b)):
-        return 0.0
+    if min(len(a), len(b)) < at_least * max(len(a), len(b)):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= (1 - at_least) * (len(a) + len(b))
-    i, j = i[near], j[near]
-    j = j[np.argsort(i)]
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
     if len(j) > 1 and (np.diff(j) < 0).any():
         tails: list[int] = []  # least last position of an increasing run of each length
-        for x in j.tolist():
+        ends: list[int] = []  # where these runs end
+        before = []
+        for n, x in enumerate(j.tolist()):
             at = bisect_left(tails, x)
-            tails[at:at + 1] = [x]
-        shared = len(tails)
-    else:
-        shared = len(j)
-    return shared / (len(a) + len(b) - shared)
+            tails[at:at + 1], ends[at:at + 1] = [x], [n]
+            before.append(ends[at - 1] if at else -1)
+        run, n = [], ends[-1]
+        while n >= 0:
+            run.append(n)
+            n = before[n]
+        i, j = i[run[::-1]], j[run[::-1]]
+    return i, j
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARITY) -> float:
+    """Share of k-mers that two texts have in the same order; may be too low below ``at_least``."""
+    shared = len(aligned_kmers(a, b, at_least)[0])
+    return shared / max(len(a) + len(b) - shared, 1)
+
+
+def common_words(a: list[int], b: list[int]) -> int:
+    """Most words of ``a`` that ``b`` has in the same order. A bit stands for each word of ``a``."""
+    places: dict[int, int] = {}
+    for n, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << n
+    every = free = (1 << len(a)) - 1
+    for word in b:
+        hit = free & places.get(word, 0)
+        if hit:
+            free = (free + hit | free - hit) & every
+    return len(a) - free.bit_count()
+
+
+def unaligned_words(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> int:
+    """Words of both texts left over when aligned k-mers are extended to an alignment of words.
+
+    The first words of aligned k-mers are aligned; only what lies between them is compared.
+    """
+    i, j = np.concatenate(([-1], i, [len(a)])), np.concatenate(([-1], j, [len(b)]))
+    left = len(a) + len(b) - 2 * (len(i) - 2)
+    for at in np.flatnonzero((np.diff(i) > 1) & (np.diff(j) > 1)).tolist():
+        left -= 2 * common_words(a[i[at] + 1:i[at + 1]].tolist(), b[j[at] + 1:j[at + 1]].tolist())
+    return left
+
+
+def are_similar(words_a: np.ndarray, words_b: np.ndarray, kmers_a: np.ndarray, kmers_b: np.ndarray,
+                at_least: float = SIMILARITY, words_at_least: float = WORD_SIMILARITY) -> bool:
+    """Whether two texts share enough k-mers, or enough words, in the same order."""
+    i, j = aligned_kmers(kmers_a, kmers_b, at_least)
+    if len(i) and len(i) >= at_least * (len(kmers_a) + len(kmers_b) - len(i)):
+        return True
+    spare = int((len(words_a) + len(words_b)) * (1 - words_at_least) / (1 + words_at_least) + 1e-9)
+    # a word left over breaks at most as many k-mers as a k-mer has words
+    return (len(i) >= max(1, max(len(kmers_a), len(kmers_b)) - KMER_WORDS * spare)
+            and unaligned_words(words_a, words_b, i, j) <= spare)
 
 
 def _sketches(batch: pa.RecordBatch) -> pa.Table:
@@ -106,7 +158,7 @@ def _sketches(batch: pa.RecordBatch) -> pa.Table:
                                                          pa.array(np.concatenate(rows)))})
 
 
-def _similar(at_least: float):
+def _similar(at_least: float, words_at_least: float):
     def check(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep, last, left = [], None, None
         keys = batch.column("a").to_pylist()
@@ -115,13 +167,13 @@ def _similar(at_least: float):
         for key, a, b in zip(keys, words_a, words_b):
             if key != last:
                 last, left = key, labelled_kmers(a)
-            keep.append(aligned_similarity(left, labelled_kmers(b), at_least) >= at_least)
+            keep.append(are_similar(a, b, left, labelled_kmers(b), at_least, words_at_least))
         return batch.select(["a", "b"]).filter(pa.array(keep))
     return check
 
 
 def kmer_bits(kmers: np.ndarray) -> np.ndarray:
-    """A bitmap of hashed k-mers, its width a power of two that suits their number."""
+    """A bitmap of hashed k-mers or words, its width a power of two that suits their number."""
     width = min(MOST_BITS, max(64, 1 << (16 * len(kmers) - 1).bit_length()))
     out = np.zeros(width, bool)
     out[(kmers >> np.uint64(32)) % np.uint64(width)] = True
@@ -132,9 +184,10 @@ def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], groups: np.ndarray
                    at_least: float = SIMILARITY) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of texts of different groups that may be similar, as (one, others).
 
-    Texts come in ascending order of ``sizes``, their numbers of k-mers. A bit that only one of two
-    texts has stands for a k-mer that the other lacks, so the bitmaps bound the shared k-mers from
-    above and no similar pair is ever left out. If there are two blocks, pairs lie across them.
+    Texts come in ascending order of ``sizes``, their numbers of k-mers (or of words, if the bitmaps
+    are of words). A bit that only one of two texts has stands for a k-mer that the other lacks, so
+    the bitmaps bound the shared k-mers from above and no similar pair is ever left out. If there are
+    two blocks, pairs lie across them.
     """
     across = len(np.unique(blocks)) > 1
     widths = np.array([len(b) for b in bits])
@@ -154,24 +207,32 @@ def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], groups: np.ndarray
 
 
 def _bitmaps(batch: pa.RecordBatch) -> pa.RecordBatch:
-    kmers = [labelled_kmers(words) for words in document_words(batch.column("text"), PLAIN_WORDS)]
-    return pa.record_batch({"key": batch.column("key"), "kmers": pa.array(map(len, kmers), pa.int64()),
-                            "bits": pa.array([kmer_bits(k).tobytes() for k in kmers], pa.binary())})
+    texts = list(document_words(batch.column("text"), PLAIN_WORDS))
+    kmers = [labelled_kmers(words) for words in texts]
+    return pa.record_batch({
+        "key": batch.column("key"),
+        "kmers": pa.array(map(len, kmers), pa.int64()),
+        "kmer_bits": pa.array([kmer_bits(k).tobytes() for k in kmers], pa.binary()),
+        "words": pa.array(map(len, texts), pa.int64()),
+        "word_bits": pa.array([kmer_bits(labelled_kmers(words, 1)).tobytes() for words in texts], pa.binary())})
 
 
-def _possible(at_least: float):
+def _possible(at_least: float, words_at_least: float):
     def check(group: pa.Table) -> pa.Table:
-        group = group.sort_by("kmers")
-        key, sizes, component, block = (group.column(c).to_numpy() for c in ("key", "kmers", "component", "block"))
-        bits = [np.frombuffer(b, np.uint64) for b in group.column("bits").to_pylist()]
-        found = [(np.full(len(others), key[one]), key[others])
-                 for one, others in possible_pairs(sizes, bits, component, block, at_least)]
-        a, b = map(np.concatenate, zip(*found)) if found else (key[:0], key[:0])
+        group = group.sort_by("words")  # also the order of their numbers of k-mers
+        key, component, block = (group.column(c).to_numpy() for c in ("key", "component", "block"))
+        found = [(key[:0], key[:0])]
+        for sizes, bits, limit in (("kmers", "kmer_bits", at_least), ("words", "word_bits", words_at_least)):
+            maps = [np.frombuffer(b, np.uint64) for b in group.column(bits).to_pylist()]
+            found += [(np.full(len(others), key[one]), key[others]) for one, others in
+                      possible_pairs(group.column(sizes).to_numpy(), maps, component, block, limit)]
+        a, b = map(np.concatenate, zip(*found))
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return check
 
 
-def _pairs_left_apart(entries: DataFrame, groups: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+def _pairs_left_apart(entries: DataFrame, groups: DataFrame, found: DataFrame, similarity: float,
+                      word_similarity: float) -> DataFrame:
     """All pairs (a, b) of texts that share a sketch bucket, lie in different components and may be similar.
 
     Buckets of up to three texts are done: the pivots met all others. A larger one is split into
@@ -185,13 +246,14 @@ def _pairs_left_apart(entries: DataFrame, groups: DataFrame, found: DataFrame, s
              .where("least != most AND n > 3").select("entry", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
     contested = materialise(members.join(apart, "entry"), "contested")
     bits = materialise(per_batch(found.join(contested.select("key").distinct(), "key", "left_semi"), _bitmaps,
-                                 "key long, kmers long, bits binary"), "bits")
+                                 "key long, kmers long, kmer_bits binary, words long, word_bits binary"), "bits")
     met = (contested.withColumn("block", F.pmod(F.xxhash64("entry", "key"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .join(bits, "key")
            .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                   "block", "key", "component", "kmers", "bits"))
-    return met.groupBy("entry", "low", "high").applyInArrow(_possible(similarity), "a long, b long").distinct()
+                   "block", "key", "component", *bits.columns[1:]))
+    return (met.groupBy("entry", "low", "high")
+            .applyInArrow(_possible(similarity, word_similarity), "a long, b long").distinct())
 
 
 def _texts_of(pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -206,24 +268,25 @@ def _texts_of(pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
     return materialise(found, "found")
 
 
-def _linked(pairs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+def _linked(pairs: DataFrame, found: DataFrame, similarity: float, word_similarity: float) -> DataFrame:
     """The pairs of text keys whose texts are similar enough."""
     left = found.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     right = found.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
     return materialise(per_batch(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b"),
-                                 _similar(similarity), "a long, b long"), "linked")
+                                 _similar(similarity, word_similarity), "a long, b long"), "linked")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    similarity: float = SIMILARITY) -> DataFrame:
+                    similarity: float = SIMILARITY, word_similarity: float = WORD_SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id``, the least id of its class, and ``text_hash``.
 
-    A class holds the documents that are linked, directly or over others, by a similarity of at
-    least ``similarity``. Words are runs of letters and digits, A-Z as a-z; a text of fewer than
+    A class holds the documents that are linked, directly or over others. Two texts are linked if at
+    least ``similarity`` of their runs of five words, or ``word_similarity`` of their words, are the same
+    in the same order; each share is of all runs or words of both, shared ones counted once. Words are runs of letters and digits, A-Z as a-z; a text of fewer than
     five words is compared as a whole. Exact copies are one node of the graph and never expanded
     into pairs. Within a sketch bucket every text is first compared with two pivots, which joins most
     of a group. Then all texts that are still in different classes are compared: by bitmaps of their
-    k-mers, which rule out nearly all pairs and never a similar one, and the rest by alignment.
+    k-mers and words, which rule out nearly all pairs and never a similar one, and the rest by alignment.
 
     Texts without words (null, empty, only signs) are a class of their own id each. Repeated rows
     are kept; a null id takes part and gets the class of its text. Other columns don't matter.
@@ -245,10 +308,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .distinct(), "pairs")
 
     found = _texts_of(pairs, texts, rows)
-    groups = materialise(connected_components(_linked(pairs, found, similarity)), "groups")
-    apart = materialise(_pairs_left_apart(met.select("entry", "key"), groups, found, similarity)
+    groups = materialise(connected_components(_linked(pairs, found, similarity, word_similarity)), "groups")
+    apart = materialise(_pairs_left_apart(met.select("entry", "key"), groups, found, similarity, word_similarity)
                         .join(pairs, ["a", "b"], "left_anti"), "apart")
-    groups = connected_components(_linked(apart, found, similarity).union(
+    groups = connected_components(_linked(apart, found, similarity, word_similarity).union(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     named = groups.join(texts.select(F.col("key").alias("node"), "id"), "node")
     least = named.groupBy("component").agg(F.min("id").alias("class_id"))

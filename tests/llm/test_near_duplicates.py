@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 
 from encore.llm.near_duplicates import (
-    ENTRIES, aligned_similarity, kmer_bits, labelled_kmers, near_duplicates, possible_pairs, sketch)
+    ENTRIES, aligned_similarity, are_similar, common_words, kmer_bits, labelled_kmers, near_duplicates,
+    possible_pairs, sketch)
 from encore.llm.tables import connected_components
 from encore.llm.words import PLAIN_WORDS, document_words
 from samples import text, words
@@ -143,15 +144,71 @@ def test_classes_equal_those_of_all_comparisons(documents, monkeypatch):
     """Variants of one base, about as similar as the limit, in buckets of many blocks."""
     monkeypatch.setattr("encore.llm.near_duplicates.BLOCK_TEXTS", 20)
     base = words(150, 9)
-    texts = [edited(base, n, 2 + n % 4) for n in range(150)]
-    kmers = [labelled_kmers(w) for w in document_words(pa.array([" ".join(t) for t in texts]), PLAIN_WORDS)]
+    texts = [edited(base, n, 3 + n % 5) for n in range(150)]
+    codes = list(document_words(pa.array([" ".join(t) for t in texts]), PLAIN_WORDS))
+    kmers = [labelled_kmers(w) for w in codes]
     sketches = [set(sketch(k).tolist()) for k in kmers]
     expected = list(range(len(texts)))
     for j in range(len(texts)):
         for i in range(j):
-            if expected[i] != expected[j] and sketches[i] & sketches[j] and aligned_similarity(kmers[i], kmers[j]) >= 0.8:
+            if (expected[i] != expected[j] and sketches[i] & sketches[j]
+                    and are_similar(codes[i], codes[j], kmers[i], kmers[j])):
                 low, high = sorted((expected[i], expected[j]))
                 expected = [low if c == high else c for c in expected]
     assert len(set(expected)) > 1
     got = classes(near_duplicates(documents([(n, " ".join(t)) for n, t in enumerate(texts)])))
     assert got == dict(enumerate(expected))
+
+
+def longest_common(a, b):
+    """Words in the same order, by the textbook table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for n, y in enumerate(b):
+            row.append(last[n] + 1 if x == y else max(row[n], last[n + 1]))
+    return row[-1]
+
+
+def test_common_words_equal_those_of_a_full_table():
+    r = random.Random(5)
+    for _ in range(300):
+        a, b = ([r.randrange(6) for _ in range(r.randrange(30))] for _ in range(2))
+        assert common_words(a, b) == longest_common(a, b)
+
+
+def changed_words(ws, seed, edits):
+    """Words replaced, taken out or put in."""
+    r, out = random.Random(seed), list(ws)
+    for n in range(edits):
+        at = r.randrange(len(out))
+        out[at:at + r.choice((0, 1, 1))] = r.choice(([], [f"new{seed}x{n}"], [f"new{seed}x{n}"]))
+    return out
+
+
+def test_words_are_compared_between_shared_runs():
+    base = words(300, 21)
+    for n in range(60):
+        other = changed_words(base, n, n)
+        a, b = document_words(pa.array([" ".join(base), " ".join(other)]), PLAIN_WORDS)
+        shared = longest_common(base, other)
+        kmers = labelled_kmers(a), labelled_kmers(b)
+        expected = (shared >= 0.9 * (len(base) + len(other) - shared)) or aligned_similarity(*kmers) >= 0.8
+        assert are_similar(a, b, *kmers) == expected
+
+
+def test_texts_with_a_word_in_twenty_replaced_are_found(documents):
+    """Against all pairs of 1,000 documents: 200 of 20 to 600 words, each with two edited copies, and 400 others."""
+    rows = []
+    for g in range(200):
+        base = words(20 + 29 * g % 580, 3000 + g)
+        rows += [base, edited(base, g, len(base) // 20), edited(base, g + 500, len(base) // 40)]
+        rows += [edited(base, g, len(base) // 4), words(len(base), 7000 + g)]
+    codes = list(document_words(pa.array([" ".join(t) for t in rows]), PLAIN_WORDS))
+    kmers = [labelled_kmers(w) for w in codes]
+    pairs = [(i, j) for j in range(len(rows)) for i in range(j)
+             if 0.7 * len(codes[j]) < len(codes[i]) < len(codes[j]) / 0.7 and are_similar(codes[i], codes[j], kmers[i], kmers[j])]
+    got = classes(near_duplicates(documents([(n, " ".join(t)) for n, t in enumerate(rows)])))
+    assert len(pairs) >= 400 and sum(got[i] == got[j] for i, j in pairs) >= 0.97 * len(pairs)
+    assert all(got[n] == n for n in range(len(rows)) if n % 5 > 2)
