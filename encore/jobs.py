@@ -7,13 +7,15 @@ under the session's checkpoint folder, and returns a small report of what the st
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from encore.functions.dates import month_start
 from encore.plans import files, reports, users
+from encore.plans.change_feed import change_counts
 from encore.plans.normalise import read_normalised, run_normalise
-from encore.plans.warehouse import DEFAULT_RUN_TS, read_warehouse, run_warehouse
+from encore.plans.warehouse import DEFAULT_RUN_TS, load_from_store, read_warehouse
 from encore.schemas import NORMALISED, WAREHOUSE
 from encore.session import scratch_path
 from encore.sources.feeds import Feeds
@@ -45,10 +47,22 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     norm_store = TableStore(spark, scratch_path(spark, "normalised"))
     run_normalise(Feeds.from_parquet(spark, folder), norm_store)
     wh_store = TableStore(spark, scratch_path(spark, "warehouse"))
-    run_warehouse(read_normalised(norm_store), wh_store, DEFAULT_RUN_TS)
+    load_from_store(norm_store, wh_store, DEFAULT_RUN_TS)
     return wh_store.row_counts(WAREHOUSE_NAMES)
 
 
+def _replay(feeds: Feeds, norm_store: TableStore, wh_store: TableStore) -> Iterator[int]:
+    """Load one monthly batch after another through both jobs; yields each batch once loaded."""
+    batches = sorted(r["load_batch"] for r in
+                     feeds.catalog.select("load_batch")
+                     .union(feeds.users.select("load_batch"))
+                     .union(feeds.sessions.select("load_batch")).distinct().collect())
+    for b in batches:
+        run_normalise(feeds.only(b), norm_store)
+        load_from_store(norm_store, wh_store, month_start(b), number=b)
+        yield b
+
+
 def batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the monthly loads: batch b through both jobs on the state load b-1 left.
 
@@ -57,26 +71,27 @@ def batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     only its new rows, above the highest stored key. Each load's rejected files are appended to
     the normalised store's ``rejection_log``.
     """
-    feeds = Feeds.from_parquet(spark, folder)
-    batches = sorted(r["load_batch"] for r in
-                     feeds.catalog.select("load_batch")
-                     .union(feeds.users.select("load_batch"))
-                     .union(feeds.sessions.select("load_batch")).distinct().collect())
     norm_store = TableStore(spark, scratch_path(spark, "replay-normalised"))
     wh_store = TableStore(spark, scratch_path(spark, "replay-warehouse"))
     rows = []
-    for b in batches:
-        run_normalise(feeds.only(b), norm_store)
-        run_warehouse(read_normalised(norm_store), wh_store, month_start(b))
+    for b in _replay(Feeds.from_parquet(spark, folder), norm_store, wh_store):
         counts = {**_counts(norm_store, NORMALISED_NAMES), **_counts(wh_store, WAREHOUSE_NAMES)}
         rows.extend((b, name, counts[name]) for name in NORMALISED_NAMES + WAREHOUSE_NAMES)
     return _count_frame(spark, rows, "load_batch int, table_name string, row_count bigint")
 
 
+def warehouse_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the monthly loads and count the rows that each inserts into and updates in each table."""
+    wh_store = TableStore(spark, scratch_path(spark, "changes-warehouse"))
+    loads = list(_replay(Feeds.from_parquet(spark, folder),
+                         TableStore(spark, scratch_path(spark, "changes-normalised")), wh_store))
+    return change_counts(wh_store, loads)
+
+
 def _both_jobs(spark: SparkSession, feeds: Feeds, norm_store: TableStore,
                wh_store: TableStore, run_ts: dt.datetime) -> None:
     run_normalise(feeds, norm_store)
-    run_warehouse(read_normalised(norm_store), wh_store, run_ts)
+    load_from_store(norm_store, wh_store, run_ts)
 
 
 def rerun_idempotence(spark: SparkSession, folder: str) -> DataFrame:

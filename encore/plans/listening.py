@@ -36,6 +36,28 @@ def listening_sittings(sessions: DataFrame, pause: dt.timedelta = PAUSE) -> Data
                  F.count_distinct("track_id").alias("tracks")))
 
 
+def concurrent_plays(sessions: DataFrame) -> DataFrame:
+    """Listeners with two or more plays running at one moment: their highest number, and where it ran.
+
+    Starts add a play and ends take one away; the running sum after all changes of a moment is the
+    number of plays. Sums are taken by day first, so an account with very many plays is no single task.
+    """
+    plays = sessions.where("user_id IS NOT NULL AND start_session_time IS NOT NULL AND listen_duration > 0").select(
+        "user_id", F.col("start_session_time").alias("start"), "device", "location_id",
+        (F.col("start_session_time") + F.make_dt_interval(secs=F.col("listen_duration"))).alias("end"))
+    changes = (plays.select("user_id", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("n")),
+                                                         F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))).alias("c"))
+               .groupBy("user_id", "c.at").agg(F.sum("c.n").alias("n")).withColumn("day", F.to_date("at")))
+    running = with_earlier_totals(changes, ["user_id"], "day", [F.col("at")], {"n": "sum"})
+    peaks = (running.groupBy("user_id")
+             .agg(F.min(F.struct((-F.col("n_before") - F.col("n")).alias("fewer"), "at")).alias("peak"))
+             .select("user_id", (-F.col("peak.fewer")).alias("peak_plays"), F.col("peak.at").alias("peak_start"))
+             .where("peak_plays > 1"))
+    return (plays.join(peaks, "user_id").where("start <= peak_start AND end > peak_start")
+            .groupBy("user_id", "peak_plays", "peak_start")
+            .agg(F.count_distinct("device").alias("devices"), F.count_distinct("location_id").alias("locations")))
+
+
 def _ranks(tracks: DataFrame, column: str) -> DataFrame:
     """1 plus the number of tracks with a higher value, per value of a column.
 

@@ -298,3 +298,21 @@ def track_listening_profile(listening_sessions: DataFrame, tracks: DataFrame) ->
         F.coalesce("listeners", F.lit(0)).cast("long").alias("listeners"),
         "total_duration",
         F.when(known, round_half_away("_num", "_den")).cast("long").alias("completion_permille"))
+
+
+def usage_cube(fact_listens: DataFrame, dim_user: DataFrame, dim_location: DataFrame, dim_device: DataFrame) -> DataFrame:
+    """Plays, listening time and listeners by month, country and device, with every subtotal.
+
+    Facts are summed per listener before the eight groupings multiply the rows.
+    """
+    by = ["month", "country", "device_type"]
+    per_version = (fact_listens.groupBy("user_sk", F.expr("date_key DIV 100").cast("int").alias("month"), "location_id", "device_id")
+                   .agg(F.count("*").alias("plays"), sum_or_null("listen_duration").alias("duration")))
+    per_user = (per_version.join(dim_location.select("location_id", "country"), "location_id")
+                .join(dim_device, "device_id")
+                .join(dim_user.select(F.col("surrogate_id").alias("user_sk"), "user_id"), "user_sk")
+                .groupBy(*by, "user_id").agg(F.sum("plays").alias("plays"), F.sum("duration").alias("duration")))
+    left_out = {"all_months": "month", "all_countries": "country", "all_devices": "device_type"}
+    return per_user.cube(*by).agg(*[(F.grouping(c) == 1).alias(name) for name, c in left_out.items()],
+                                  F.sum("plays").alias("plays"), F.sum("duration").alias("total_duration"),
+                                  F.count_distinct("user_id").alias("listeners"))

@@ -9,6 +9,9 @@ Every load is a pure function of the normalised tables and the previous warehous
 * the listen fact appends candidates that no stored fact equals in its six compared columns;
 * the engagement fact is recomputed from all sessions and upserted on its four key columns.
 
+``load_from_store`` gives the same tables from the sessions that are new since the last load and
+the few earlier ones whose facts can still change (``encore.plans.increments``).
+
 Sessions are the large input. They are scanned for the facts with only the columns each step
 needs; the engagement fact aggregates sessions to its grain before any join, so the joins see
 one row per track, day, location and device instead of one per session.
@@ -30,6 +33,9 @@ from encore.parallel import run_all
 from encore.operators.keyed import anti_join_all, new_rows, upsert
 from encore.operators.scd2 import OPEN_END, scd2_merge
 from encore.operators.surrogate import appended_ids, next_id, ordered_ids
+from encore.plans.change_feed import load_changes
+from encore.plans.increments import LOADED, Increment, followed_folders, increment
+from encore.plans.normalise import read_normalised
 from encore.schemas import (
     BRIDGE_ARTIST_GENRE, DIM_ALBUM, DIM_ARTIST, DIM_DATE, DIM_DEVICE, DIM_GENRE, DIM_LOCATION,
     DIM_TRACK, DIM_USER, FACT_LISTENS, FACT_LISTENS_BY_SESSION, FACT_TRACK_ENGAGEMENT, WAREHOUSE,
@@ -112,14 +118,18 @@ def date_additions(sessions: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
                      run_ts: dt.datetime, open_end: dt.datetime = OPEN_END,
-                     stage=None, high_water: dict[str, int] | None = None) -> WarehouseLoad:
-    """Every dimension and the bridge; each is handed to ``stage`` once computed."""
+                     stage=None, high_water: dict[str, int] | None = None,
+                     sessions: DataFrame | None = None) -> WarehouseLoad:
+    """Every dimension and the bridge; each is handed to ``stage`` once computed.
+
+    ``sessions`` are those whose devices and days may be new: all, unless given.
+    """
     stage = stage or Lazy()
+    sessions = norm["listening_sessions"] if sessions is None else sessions
     genres = norm["genres"].select(F.col("genre_name").alias("genre_id"), "genre_name")
     # the device numbers and the user versions each run a small job of their own: run together
     eager = run_all({
-        DIM_DEVICE.name: lambda: device_additions(norm["listening_sessions"],
-                                                  prior[DIM_DEVICE.name]),
+        DIM_DEVICE.name: lambda: device_additions(sessions, prior[DIM_DEVICE.name]),
         DIM_USER.name: lambda: scd2_merge(prior[DIM_USER.name], norm["users"], "user_id",
                                           USER_TRACKED, run_ts, open_end=open_end,
                                           above=(high_water or {}).get(DIM_USER.name, 0)),
@@ -129,7 +139,7 @@ def build_dimensions(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         BRIDGE_ARTIST_GENRE.name: new_rows(prior[BRIDGE_ARTIST_GENRE.name],
                                            norm["artist_genres"], BRIDGE_ARTIST_GENRE.key),
         DIM_DEVICE.name: eager[DIM_DEVICE.name],
-        DIM_DATE.name: date_additions(norm["listening_sessions"], prior[DIM_DATE.name]),
+        DIM_DATE.name: date_additions(sessions, prior[DIM_DATE.name]),
     }
     replaced = {
         DIM_ARTIST.name: upsert(prior[DIM_ARTIST.name], norm["artists"], DIM_ARTIST.key),
@@ -190,6 +200,21 @@ def fact_listens_by_session_additions(candidates: DataFrame, facts: DataFrame,
     return appended_ids(fresh, "listen_id", start).select(*FACT_LISTENS_BY_SESSION.names)
 
 
+def track_releases(norm: dict[str, DataFrame]) -> DataFrame:
+    """Per track on an album, the release date of its smallest album_id."""
+    release = norm["albums"].select("album_id", "release_date")
+    return track_album_choice(norm["track_albums"]).join(release, "album_id", "left").select("track_id", "release_date")
+
+
+def with_current_age(engagement: DataFrame, norm: dict[str, DataFrame], links: DataFrame, age_year: int = 2024) -> DataFrame:
+    """Stored engagement with the track's age set anew where ``links`` give the track another album."""
+    ages = (track_releases(norm).join(links.select("track_id"), "track_id", "left_semi")
+            .select("track_id", F.struct(track_age("release_date", age_year).alias("age")).alias("now")))
+    age = F.when(F.col("now").isNull(), F.col("track_age_in_2024")).otherwise(F.col("now.age"))
+    return (engagement.join(ages, "track_id", "left").withColumn("track_age_in_2024", age)
+            .select(*engagement.columns))
+
+
 def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
                     dim_device: DataFrame, age_year: int = 2024) -> DataFrame:
     """Engagement per track, day, location and device, recomputed from all sessions.
@@ -209,11 +234,8 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
                   F.sum(F.col("listen_duration").cast("long")).alias("_sum"),
                   F.count("listen_duration").alias("_cnt"),
                   F.count_distinct("user_id").alias("_users")))
-    album = track_album_choice(norm["track_albums"])
-    release = norm["albums"].select("album_id", "release_date")
-    track_release = album.join(release, "album_id", "left").select("track_id", "release_date")
     devices = dim_device.select(F.col("device_type").alias("device"), "device_id")
-    return (grain.join(track_release, "track_id")
+    return (grain.join(track_releases(norm), "track_id")
                  .join(devices, "device")
                  .select("track_id", "date_key",
                          F.col("_rows").cast("int").alias("total_listens"),
@@ -227,19 +249,22 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
 def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
                     run_ts: dt.datetime = DEFAULT_RUN_TS, open_end: dt.datetime = OPEN_END,
                     by_session: bool = False, stage=None,
-                    high_water: dict[str, int] | None = None) -> WarehouseLoad:
+                    high_water: dict[str, int] | None = None,
+                    new: Increment | None = None) -> WarehouseLoad:
     """The whole warehouse state after one load of ``norm`` on top of ``prior``.
 
     ``stage`` (see ``encore.sources.store.Staging``) receives every table as soon as it is
     computed; the facts are then built from the staged dimensions, not from their lineage.
     ``high_water`` maps a fact table to its highest stored listen id, when known, so the fact
-    table need not be scanned for it.
+    table need not be scanned for it. ``new`` is what ``norm`` holds beyond the load that left
+    ``prior``; without it every session is compared and totalled again.
     """
     high_water = high_water or {}
     stage = stage or Lazy()
-    load = build_dimensions(norm, prior, run_ts, open_end, stage, high_water)
     sessions = norm["listening_sessions"]
-    candidates = listen_candidates(sessions, load[DIM_USER.name], load[DIM_DEVICE.name],
+    load = build_dimensions(norm, prior, run_ts, open_end, stage, high_water, new.sessions if new else sessions)
+    compared = new.sessions_to_compare(load[DIM_USER.name]) if new else sessions
+    candidates = listen_candidates(compared, load[DIM_USER.name], load[DIM_DEVICE.name],
                                    load[DIM_LOCATION.name])
     appended = {FACT_LISTENS.name: fact_listens_additions(
         candidates, prior[FACT_LISTENS.name], high_water.get(FACT_LISTENS.name))}
@@ -251,8 +276,11 @@ def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
         targets[FACT_LISTENS_BY_SESSION.name] = target
         appended[FACT_LISTENS_BY_SESSION.name] = fact_listens_by_session_additions(
             candidates, target, high_water.get(FACT_LISTENS_BY_SESSION.name))
-    engagement = upsert(prior[FACT_TRACK_ENGAGEMENT.name],
-                        engagement_rows(sessions, norm, load[DIM_DEVICE.name])
+    stored = prior[FACT_TRACK_ENGAGEMENT.name]
+    if new:
+        stored = with_current_age(stored, norm, new.track_albums)
+    engagement = upsert(stored,
+                        engagement_rows(new.sessions_to_total() if new else sessions, norm, load[DIM_DEVICE.name])
                         .select(*FACT_TRACK_ENGAGEMENT.names), FACT_TRACK_ENGAGEMENT.key)
     staged = run_all({"append": lambda: stage.append_many(appended),
                       "replace": lambda: stage.replace_many(
@@ -335,21 +363,26 @@ def read_warehouse(store: TableStore, by_session: bool = False) -> dict[str, Dat
 
 def run_warehouse(norm: dict[str, DataFrame], store: TableStore,
                   run_ts: dt.datetime | None = None, check: bool = True,
-                  by_session: bool = False) -> WarehouseLoad:
+                  by_session: bool = False, new: Increment | None = None,
+                  folders: dict[str, list[str]] | None = None, number: int | None = None) -> WarehouseLoad:
     """The second job: compute and stage the new state, check it, then publish it at once.
 
     ``run_ts`` stamps new and closed user versions; it is the current time (UTC) unless given.
     Tables that only gain rows get one appended folder; the others are rewritten whole. The
     checks read the staged folders; a run that fails a check or stops early publishes nothing.
+    ``new`` and ``folders`` come from ``load_from_store``. A load with a ``number`` also publishes
+    its changed rows under that number (see ``encore.plans.change_feed``).
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     staging = store.staging()
     prior = read_warehouse(store, by_session)
     stored = store.meta().get(HIGH_WATER)
     load = build_warehouse(norm, prior, run_ts, by_session=by_session, stage=staging,
-                           high_water=stored)
+                           high_water=stored, new=new)
     if check:
         check_warehouse(load)
+    if number is not None:
+        staging.append_many(load_changes(store, prior, load.tables, load.appended, number))
     # the new highest listen ids, from this run's added rows only
     marks = {}
     for name in (FACT_LISTENS.name, FACT_LISTENS_BY_SESSION.name):
@@ -359,5 +392,23 @@ def run_warehouse(norm: dict[str, DataFrame], store: TableStore,
             if before is None:
                 before = next_id(prior[name], "listen_id") if name in prior else 0
             marks[name] = max(int(top or 0), int(before))
-    staging.commit(meta={HIGH_WATER: {**(stored or {}), **marks}})
+    meta = {HIGH_WATER: {**(stored or {}), **marks}}
+    if folders is not None:
+        meta[LOADED] = {"folders": folders, "user_sk": int(next_id(load[DIM_USER.name], "surrogate_id"))}
+    staging.commit(meta=meta)
     return load
+
+
+def load_from_store(normalised: TableStore, warehouse: TableStore, run_ts: dt.datetime | None = None,
+                    by_session: bool = False, number: int | None = None) -> WarehouseLoad:
+    """The second job over a store of normalised tables, from what it gained since the last load.
+
+    The first load, and one after stored sessions were replaced (as by an erasure), read everything.
+    """
+    folders = followed_folders(normalised)
+    norm = read_normalised(normalised)
+    new = increment(normalised, folders, warehouse.meta().get(LOADED))
+    if by_session and warehouse.read(FACT_LISTENS_BY_SESSION.name) is None:
+        new = None
+    return run_warehouse(norm, warehouse, run_ts, by_session=by_session, new=new, folders=folders,
+                         number=number)

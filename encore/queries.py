@@ -290,6 +290,15 @@ def listening_sittings(spark: SparkSession, folder: str) -> DataFrame:
     return listening.listening_sittings(_norm(spark, folder)["listening_sessions"])
 
 
+def concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return listening.concurrent_plays(_norm(spark, folder)["listening_sessions"])
+
+
+def usage_cube(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return reports.usage_cube(w["fact_listens"], w["dim_user"], w["dim_location"], w["dim_device"])
+
+
 def track_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
     n = _norm(spark, folder)
     return listening.track_popularity_drift(n["tracks"], n["listening_sessions"])

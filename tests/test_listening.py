@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from encore.plans import listening
-from encore.plans.listening import listening_sittings, related_artists, track_popularity_drift
+from encore.plans.listening import concurrent_plays, listening_sittings, related_artists, track_popularity_drift
 from encore.schemas import LISTENING_SESSIONS, TRACK_ARTISTS, TRACKS
 
 NIGHT = dt.datetime(2024, 1, 31, 23, 0)
@@ -33,6 +33,16 @@ def test_sittings_break_after_more_than_thirty_minutes(spark):
                    ("twin", at(5), at(7), 2, 2)]
 
 
+def test_most_plays_at_one_moment(spark):
+    plays = [("after", 0, 60, "A"), ("after", 1, 60, "A"),  # one ends as the next starts
+             ("twins", 5, 60, "A"), ("twins", 5, 60, "A"), ("twins", 90, 60, "A"), ("twins", 90, 60, "A"),
+             ("night", 0, 60 * 60 * 50, "A"), ("night", 60 * 30, 60, "B"), ("night", 60 * 49, 60 * 90, None),
+             ("night", 60 * 49 + 30, 1, "B"), ("none", 0, None, "A"), ("none", 0, 0, "A"), ("none", 0, -9, "A"),
+             (None, 0, 60, "A"), (None, 0, 60, "A"), ("none", None, 60, "A")]
+    assert sorted(map(tuple, concurrent_plays(sessions(spark, plays)).collect())) == [
+        ("night", 3, at(60 * 49 + 30), 1, 1), ("twins", 2, at(5), 1, 1)]
+
+
 def test_ranks_with_ties_and_missing_popularity(spark):
     tracks = spark.createDataFrame([("A", "a", 90, 1), ("B", "b", 90, 1), ("C", "c", 10, 1), ("D", "d", None, 1)],
                                    TRACKS.schema)
