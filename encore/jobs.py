@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from encore.functions.dates import month_start
-from encore.plans import files, reports, users
+from encore.plans import files, reports, statements, users
 from encore.plans.change_feed import change_counts
 from encore.plans.normalise import read_normalised, run_normalise
 from encore.plans.warehouse import DEFAULT_RUN_TS, load_from_store, read_warehouse
@@ -51,15 +51,16 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return wh_store.row_counts(WAREHOUSE_NAMES)
 
 
-def _replay(feeds: Feeds, norm_store: TableStore, wh_store: TableStore) -> Iterator[int]:
-    """Load one monthly batch after another through both jobs; yields each batch once loaded."""
+def _replay(feeds: Feeds, norm_store: TableStore, wh_store: TableStore | None = None) -> Iterator[int]:
+    """Load one monthly batch after another through the first job, or both; yields each once loaded."""
     batches = sorted(r["load_batch"] for r in
                      feeds.catalog.select("load_batch")
                      .union(feeds.users.select("load_batch"))
                      .union(feeds.sessions.select("load_batch")).distinct().collect())
     for b in batches:
         run_normalise(feeds.only(b), norm_store)
-        load_from_store(norm_store, wh_store, month_start(b), number=b)
+        if wh_store is not None:
+            load_from_store(norm_store, wh_store, month_start(b), number=b)
         yield b
 
 
@@ -88,6 +89,15 @@ def warehouse_changes(spark: SparkSession, folder: str) -> DataFrame:
     return change_counts(wh_store, loads)
 
 
+def artist_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the monthly loads and issue the artists' statement of each session file once it is loaded."""
+    norm_store = TableStore(spark, scratch_path(spark, "statements-normalised"))
+    out = TableStore(spark, scratch_path(spark, "statements"))
+    for b in _replay(Feeds.from_parquet(spark, folder), norm_store):
+        statements.issue_statement(norm_store, out, b, month_start(b - 1).date())
+    return out.read(statements.STATEMENTS)
+
+
 def _both_jobs(spark: SparkSession, feeds: Feeds, norm_store: TableStore,
                wh_store: TableStore, run_ts: dt.datetime) -> None:
     run_normalise(feeds, norm_store)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.plans import listening, monitors, reports
 from encore.plans.normalise import normalise
 from encore.plans.recommendations import recommend_tracks as _recommend_tracks
+from encore.plans.recordings import recordings as _recordings
 from encore.plans.validation import (
     check_feed_keys as _check_feed_keys,
     check_foreign_keys as _check_foreign_keys,
@@ -294,6 +295,11 @@ def concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
     return listening.concurrent_plays(_norm(spark, folder)["listening_sessions"])
 
 
+def recordings(spark: SparkSession, folder: str) -> DataFrame:
+    n = _norm(spark, folder)
+    return _recordings(n["tracks"], n["track_artists"], n["listening_sessions"])
+
+
 def usage_cube(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return reports.usage_cube(w["fact_listens"], w["dim_user"], w["dim_location"], w["dim_device"])

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from encore import queries
+from encore import jobs, queries
 from encore.plans.oracles import names, reference_sql
 
 FEED_TABLES = ("track_catalog", "listener_feed", "session_feed", "country_feed")
@@ -28,7 +28,8 @@ def duck(smallest):
 
 @pytest.mark.parametrize("name", names())
 def test_matches_reference_sql(spark, duck, smallest, name):
-    df = getattr(queries, name)(spark, smallest)
+    query = getattr(queries, name, None) or getattr(jobs, name)
+    df = query(spark, smallest)
     rel = duck.sql(reference_sql(name))
     assert df.columns == list(rel.columns)
     assert _sorted(df.collect()) == _sorted(rel.fetchall())
