@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from encore.plans.change_feed import change_counts, table_after
 from encore.plans.normalise import read_normalised, run_normalise
-from encore.plans.users import correct_users
+from encore.plans.users import correct_users, erase_users
 from encore.plans.warehouse import load_from_store, read_warehouse, run_warehouse
 from encore.schemas import WAREHOUSE
 from encore.sources.store import TableStore
@@ -51,6 +51,17 @@ def test_same_tables_as_full_loads(spark, scratch):
     assert counts[2, "fact_track_engagement"] == (1, 1)
 
 
+def test_erased_users_leave_the_change_feed(spark, scratch):
+    normalised, warehouse = (TableStore(spark, f"{scratch}/{name}") for name in ("normalised", "warehouse"))
+    run_normalise(next(months(spark)), normalised)
+    load_from_store(normalised, warehouse, dt.datetime(2024, 2, 1), number=1)
+    erase_users(spark.createDataFrame([("U1",)], "user_id string"), normalised, warehouse)
+    assert rows(warehouse.read("dim_user_changes"), "user_id") == [("U2",)]
+    assert warehouse.read("fact_listens_changes").count() == 1
+    load_from_store(normalised, warehouse, dt.datetime(2024, 3, 1), number=2)  # reads all sessions again
+    assert rows(read_warehouse(warehouse)["dim_user"], "user_id") == [("U2",)]
+
+
 def test_earlier_sessions_are_totalled_only_where_new_ones_fall(spark, scratch):
     from encore.plans.increments import followed_folders, increment
 
