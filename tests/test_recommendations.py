@@ -3,7 +3,9 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
-from encore.plans.recommendations import recommend_tracks
+import numpy as np
+
+from encore.plans.recommendations import best_unheard, recommend_tracks
 from encore.queries import oltp_sessions, recommend_tracks as recommend
 from encore.schemas import LISTENING_SESSIONS
 
@@ -42,3 +44,21 @@ def test_listeners_with_much_and_with_no_history(spark):
     found = Counter(r.user_id for r in recommend_tracks(sessions, UNTIL).collect())
     assert found == {"most": 5, "one": 10}
     assert recommend_tracks(sessions.limit(0), UNTIL).count() == 0
+
+
+def test_best_tracks_equal_those_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    people, tracks = rng.normal(size=(300, 4)).astype("f"), (rng.normal(size=(500, 4)) * rng.pareto(2, (500, 1))).astype("f")
+    people[0] = 0
+    own = [rng.choice(500, size, replace=False).tolist() for size in [3, 495, 500] + rng.integers(1, 60, 297).tolist()]
+    found = defaultdict(dict)
+    for r in best_unheard(
+            spark.createDataFrame([(i, v.tolist(), o) for i, (v, o) in enumerate(zip(people, own))],
+                                  "listener int, features array<float>, own array<int>"),
+            spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(tracks)], "track int, features array<float>"), 10).collect():
+        found[r.listener][r.track] = r.score
+    for i, played in enumerate(own):
+        scores = np.delete(people[i] @ tracks.T, played)
+        best = sorted(found[i].values(), reverse=True)[:10]
+        assert not set(played) & set(found[i])
+        assert np.allclose(best, np.sort(scores)[::-1][:10], atol=1e-5)
