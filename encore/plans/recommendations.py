@@ -19,9 +19,9 @@ RANK, ROUNDS, SEED = 4, 8, 7
 INTERVALS, LONGEST, BLOCK = 64, 20_000, 2048
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-    return whole.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(-1, RANK)
+    return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, RANK)
 
 
 def _bounds(cells: pa.Table | pa.RecordBatch, tracks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +99,9 @@ def best_unheard(listeners: DataFrame, tracks: DataFrame, most: int) -> DataFram
         track = right.column("track").to_numpy()
         out = []
         if left.num_rows and right.num_rows:
-            scores = _matrix(left.column("features"), np.float32) @ _matrix(right.column("features"), np.float32).T
+            scores = np.zeros((left.num_rows, right.num_rows), np.float32)
+            for x, y in zip(_matrix(left.column("features")).T, _matrix(right.column("features")).T):
+                scores += np.multiply.outer(x.astype(np.float32), y.astype(np.float32))  # rounded as the model's own scores are
             own = left.column("own").combine_chunks()
             row, played = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy()), own.flatten().to_numpy()
             at = np.minimum(np.searchsorted(track, played), len(track) - 1)
