@@ -219,23 +219,25 @@ def engagement_rows(sessions: DataFrame, norm: dict[str, DataFrame],
                     dim_device: DataFrame, age_year: int = 2024) -> DataFrame:
     """Engagement per track, day, location and device, recomputed from all sessions.
 
-    Sessions are first aggregated by device *name* (partial aggregation on the map side, so a
-    hot track is reduced before the shuffle). Only then are the aggregates joined to the track's
-    album (smallest album_id) and to the device dimension; both joins are one-to-one, so they
-    keep the grain.
+    Sessions are first aggregated by device *name*. They are dealt out once, by track and day,
+    which serves the distinct listeners and the totals alike and splits a hot track by its days.
+    Only then are the aggregates joined to the track's album (smallest album_id) and to the device
+    dimension; both joins are one-to-one, so they keep the grain. The first is a hash join, which
+    holds one part of the albums instead of sorting the aggregates.
     """
     grain = (sessions
              .filter(F.col("track_id").isNotNull() & F.col("device").isNotNull()
                      & F.col("location_id").isNotNull() & F.col("start_session_time").isNotNull())
              .select("track_id", date_key("start_session_time").alias("date_key"),
                      "location_id", "device", "user_id", "listen_duration")
+             .repartition("track_id", "date_key")
              .groupBy("track_id", "date_key", "location_id", "device")
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.sum(F.col("listen_duration").cast("long")).alias("_sum"),
                   F.count("listen_duration").alias("_cnt"),
                   F.count_distinct("user_id").alias("_users")))
     devices = dim_device.select(F.col("device_type").alias("device"), "device_id")
-    return (grain.join(track_releases(norm), "track_id")
+    return (grain.join(track_releases(norm).hint("shuffle_hash"), "track_id")
                  .join(devices, "device")
                  .select("track_id", "date_key",
                          F.col("_rows").cast("int").alias("total_listens"),

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from encore.plans import reports
 from encore.plans.normalise import normalise
-from encore.plans.warehouse import build_warehouse, empty_warehouse
+from encore.plans.warehouse import build_warehouse, empty_warehouse, engagement_rows
+from encore.schemas import ALBUMS, LISTENING_SESSIONS, TRACK_ALBUMS
 from helpers import catalog_row, feeds, rows, session_row, ts, user_row
 
 RUN1 = dt.datetime(2024, 2, 1)
@@ -86,3 +87,11 @@ def test_album_and_track_choose_smallest_link(spark):
     _, wh = _load(spark, f)
     assert rows(wh["dim_album"], "album_id", "artist_id") == [("AL0", "AR2"), ("AL1", "AR1")]
     assert rows(wh["dim_track"], "track_id", "album_id") == [("T1", "AL0"), ("T2", "AL1")]
+
+
+def test_engagement_deals_out_sessions_once(spark):
+    norm = {s.name: spark.createDataFrame([[None] * len(s.names)], s.schema) for s in (ALBUMS, TRACK_ALBUMS)}
+    sessions = spark.createDataFrame([("1", "U", "T", 1, dt.datetime(2024, 1, 1), "mobile", 1)], LISTENING_SESSIONS.schema)
+    devices = spark.createDataFrame([("mobile", 1)], "device_type string, device_id int")
+    plan = engagement_rows(sessions, norm, devices)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(track_id" in line and "date_key" in line]) == 1
