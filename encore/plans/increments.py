@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from encore.functions.dates import date_key
 from encore.schemas import LISTENING_SESSIONS, TRACK_ALBUMS, TableSpec
+from encore.session import empty_frame
 from encore.sources.store import TableStore
 
 #: Committed with a warehouse load: the folders it has read, and its highest user key.
@@ -53,7 +54,7 @@ class Increment:
 
 
 def _read(store: TableStore, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
-    return store.read_paths(folders, spec) if folders else store.spark.createDataFrame([], spec.schema)
+    return store.read_paths(folders, spec) if folders else empty_frame(store.spark, spec.schema)
 
 
 def followed_folders(normalised: TableStore) -> dict[str, list[str]]:

@@ -27,6 +27,7 @@ from encore.schemas import (
     ALBUMS, ARTIST_GENRES, ARTISTS, FEEDS, GENRES, LISTENING_SESSIONS, LOCATIONS, NORMALISED,
     TRACK_ALBUMS, TRACK_ARTISTS, TRACKS, USERS,
 )
+from encore.session import empty_frame
 from encore.sources.feeds import Feeds
 from encore.sources.store import TableStore
 
@@ -104,7 +105,7 @@ class NormalisedState:
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    return {s.name: spark.createDataFrame([], s.schema) for s in NORMALISED}
+    return {s.name: empty_frame(spark, s.schema) for s in NORMALISED}
 
 
 def normalise(feeds: Feeds, prior: dict[str, DataFrame] | None = None) -> NormalisedState:
@@ -141,7 +142,7 @@ def prior_state(store: TableStore) -> dict[str, DataFrame]:
     if arrivals is not None:
         prior[ARRIVALS] = arrivals
     elif store.version() == 0:
-        prior[ARRIVALS] = store.spark.createDataFrame([], ARRIVALS_SCHEMA)
+        prior[ARRIVALS] = empty_frame(store.spark, ARRIVALS_SCHEMA)
     return prior
 
 

@@ -25,6 +25,7 @@ from encore.functions.text import is_blank_unicode, trimmed_length
 from encore.schemas import (
     CATALOG_FEED, FEEDS, LOCATIONS_FEED, SESSIONS_FEED, USERS_FEED, WAREHOUSE_WIDTHS, TableSpec,
 )
+from encore.session import empty_frame
 from encore.sources.feeds import Feeds
 
 REJECTION_SCHEMA = T.StructType([
@@ -161,7 +162,7 @@ def find_rejections(feeds: Feeds, prior: dict[str, DataFrame] | None = None) ->
     if "locations" in prior:
         locations = locations.unionByName(prior["locations"].select("location_id"))
     stored_locations = (prior["locations"].select("location_id") if "locations" in prior
-                        else spark.createDataFrame([], "location_id int"))
+                        else empty_frame(spark, "location_id int"))
 
     orphan_users = (feeds.users.filter(F.col("location").isNotNull())
                     .join(locations.withColumnRenamed("location_id", "location"),

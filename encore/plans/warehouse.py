@@ -40,6 +40,7 @@ from encore.schemas import (
     BRIDGE_ARTIST_GENRE, DIM_ALBUM, DIM_ARTIST, DIM_DATE, DIM_DEVICE, DIM_GENRE, DIM_LOCATION,
     DIM_TRACK, DIM_USER, FACT_LISTENS, FACT_LISTENS_BY_SESSION, FACT_TRACK_ENGAGEMENT, WAREHOUSE,
 )
+from encore.session import empty_frame
 from encore.sources.store import Lazy, TableStore
 
 DEFAULT_RUN_TS = dt.datetime(2024, 7, 1)
@@ -62,7 +63,7 @@ class WarehouseLoad:
 
 def empty_warehouse(spark: SparkSession, by_session: bool = False) -> dict[str, DataFrame]:
     specs = WAREHOUSE + ((FACT_LISTENS_BY_SESSION,) if by_session else ())
-    return {s.name: spark.createDataFrame([], s.schema) for s in specs}
+    return {s.name: empty_frame(spark, s.schema) for s in specs}
 
 
 # -- dimensions -------------------------------------------------------------------------------
@@ -274,7 +275,7 @@ def build_warehouse(norm: dict[str, DataFrame], prior: dict[str, DataFrame],
     if by_session:
         target = prior.get(FACT_LISTENS_BY_SESSION.name)
         if target is None:
-            target = sessions.sparkSession.createDataFrame([], FACT_LISTENS_BY_SESSION.schema)
+            target = empty_frame(sessions.sparkSession, FACT_LISTENS_BY_SESSION.schema)
         targets[FACT_LISTENS_BY_SESSION.name] = target
         appended[FACT_LISTENS_BY_SESSION.name] = fact_listens_by_session_additions(
             candidates, target, high_water.get(FACT_LISTENS_BY_SESSION.name))

@@ -29,6 +29,7 @@ from encore.plans.warehouse import (
     DEFAULT_RUN_TS, album_artists, build_warehouse, check_source_widths, empty_warehouse,
     track_album_choice,
 )
+from encore.session import empty_frame
 from encore.sources.feeds import Feeds
 
 
@@ -75,11 +76,11 @@ def _table(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         feeds = _feeds(spark, folder)
         if name != "listening_sessions":  # these files are accepted or not without the others
-            none = {"sessions": spark.createDataFrame([], feeds.sessions.schema)}
+            none = {"sessions": empty_frame(spark, feeds.sessions.schema)}
             if name != "users":
-                none["users"] = spark.createDataFrame([], feeds.users.schema)
+                none["users"] = empty_frame(spark, feeds.users.schema)
             if name in ("users", "locations"):
-                none["catalog"] = spark.createDataFrame([], feeds.catalog.schema)
+                none["catalog"] = empty_frame(spark, feeds.catalog.schema)
             feeds = replace(feeds, **none)
         return normalise(feeds)[name]
     run.__name__ = f"oltp_{name}"

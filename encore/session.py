@@ -1,4 +1,4 @@
-"""Session helpers: where jobs may write intermediate and published tables.
+"""Session helpers: empty tables, and where jobs may write intermediate and published tables.
 
 Jobs cut lineage and keep scratch tables in the shared folder that the cluster names in
 ``spark.checkpoint.dir``. Only a local-mode session without that setting gets a private folder
@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +35,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root for one run's own files."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """A table without rows that Spark's optimizer knows to be empty.
+
+    Without the limit its size counts as unknown and very large: joins with it, and with unions that
+    hold it, then shuffle their other side.
+    """
+    return spark.createDataFrame([], schema).limit(0)

@@ -23,6 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.schemas import ALL_TABLES, TableSpec
+from encore.session import empty_frame
 
 MANIFEST_DIR = "_manifest"
 #: Data folders that this process has written.
@@ -101,7 +102,7 @@ class TableStore:
         """The published table, or an empty table with the spec's schema."""
         df = self.read(spec.name, spec)
         if df is None:
-            df = self.spark.createDataFrame([], spec.schema)
+            df = empty_frame(self.spark, spec.schema)
         return df
 
     # -- writing --------------------------------------------------------------------------
@@ -193,7 +194,7 @@ class TableStore:
         for name in names:
             df = self.read(name)
             if df is None:
-                df = self.spark.createDataFrame([], ALL_TABLES[name].schema)
+                df = empty_frame(self.spark, ALL_TABLES[name].schema)
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                            .select(F.lit(name).alias("table_name"), "row_count"))
         out = parts[0]

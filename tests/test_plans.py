@@ -4,9 +4,11 @@ import contextlib
 import io
 
 from encore.jobs import run_reports
+from encore.operators.keyed import new_rows, upsert
 from encore.plans.normalise import read_normalised, run_normalise
 from encore.plans.validation import find_rejections
 from encore.plans.warehouse import read_warehouse, run_warehouse
+from encore.schemas import TRACKS
 from encore.sources.feeds import Feeds
 from encore.sources.store import TableStore
 
@@ -26,6 +28,14 @@ def test_rejected_files_are_filtered_at_the_scan(spark, smallest):
     assert "PushedFilters" in plan and "load_batch" in plan.split("PushedFilters")[1][:200]
 
 
+def test_a_missing_table_costs_no_shuffle(spark, smallest, scratch):
+    tracks = Feeds.from_parquet(spark, smallest).catalog.select("track_id", "song_title", "popularity", "duration_ms")
+    missing = TableStore(spark, scratch).read_or_empty(TRACKS)
+    for written in (upsert(missing, tracks, TRACKS.key), missing.unionByName(new_rows(missing, tracks, TRACKS.key))):
+        plan = _plan(written)
+        assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_reports_prune_fact_columns(spark, smallest, scratch):
     feeds = Feeds.from_parquet(spark, smallest)
     norm_store = TableStore(spark, f"{scratch}/n")
