@@ -1,7 +1,8 @@
 """Structured Streaming over session files that arrive one feed file at a time.
 
-Files land in a folder in load_batch order; the stream reads one file per micro-batch
-(``maxFilesPerTrigger=1``), so a micro-batch is exactly one feed file. Each micro-batch is
+Files land in a folder in load_batch order; the stream reads one feed file per micro-batch. A
+large feed file may arrive in several parts, the same number for each (``parts``), so that neither
+its writer nor its reader is a single task. Each micro-batch is
 handled by ``foreachBatch``, which writes its results to a ``TableStore`` and commits them
 together with the micro-batch's epoch id. A restarted query replays the epochs its checkpoint
 had not marked done; an epoch whose results were already committed is skipped, so every file is
@@ -26,6 +27,7 @@ from encore.plans.validation import find_rejections
 from encore.schemas import (
     CATALOG_FEED, LISTENING_SESSIONS, LOCATIONS_FEED, SESSIONS_FEED, USERS_FEED,
 )
+from encore.session import empty_frame
 from encore.sources.feeds import Feeds
 from encore.sources.store import StoreConflict, TableStore
 
@@ -38,9 +40,12 @@ SEEN_COLUMNS = ("session_id", "user_id", "track_id", "device", "start_session_ti
                 "listen_duration", "location_id", "load_batch")
 
 
-def session_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Session files of a landing folder as a stream, one file per micro-batch."""
-    return (spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", 1)
+def session_stream(spark: SparkSession, landing: str, parts: int = 1) -> DataFrame:
+    """Session files of a landing folder as a stream, one file of ``parts`` parts per micro-batch.
+
+    The parts of a file have to appear together, as when their folder is renamed into place.
+    """
+    return (spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", parts)
             .parquet(landing))
 
 
@@ -59,7 +64,7 @@ def first_copies(batch: DataFrame) -> DataFrame:
 
 def _read(store: TableStore, name: str, schema: str, spark: SparkSession) -> DataFrame:
     df = store.read(name)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return df if df is not None else empty_frame(spark, schema)
 
 
 def _add_counts(old: DataFrame, inc: DataFrame, keys: Sequence[str], cols: Sequence[str]):
@@ -155,9 +160,9 @@ def dedup_report_handler(store: TableStore, reports: Sequence[str]):
 
 
 def run_dedup_reports(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-                      reports: Sequence[str]) -> None:
+                      reports: Sequence[str], parts: int = 1) -> None:
     """Apply every file waiting in ``landing`` to the reports, then return."""
-    query: StreamingQuery = (session_stream(spark, landing).writeStream
+    query: StreamingQuery = (session_stream(spark, landing, parts).writeStream
                              .foreachBatch(dedup_report_handler(store, reports))
                              .option("checkpointLocation", checkpoint)
                              .trigger(availableNow=True)
@@ -178,10 +183,10 @@ def session_ingest_handler(store: TableStore):
         spark = batch.sparkSession
         if store.meta().get(EPOCH, -1) >= epoch_id:
             return
-        feeds = Feeds(catalog=spark.createDataFrame([], CATALOG_FEED.schema),
-                      users=spark.createDataFrame([], USERS_FEED.schema),
+        feeds = Feeds(catalog=empty_frame(spark, CATALOG_FEED.schema),
+                      users=empty_frame(spark, USERS_FEED.schema),
                       sessions=batch,
-                      locations=spark.createDataFrame([], LOCATIONS_FEED.schema))
+                      locations=empty_frame(spark, LOCATIONS_FEED.schema))
 
         def prepare() -> dict:
             prior = prior_state(store)
@@ -197,9 +202,9 @@ def session_ingest_handler(store: TableStore):
 
 
 def start_session_ingest(spark: SparkSession, landing: str, store: TableStore,
-                         checkpoint: str, every: str = "1 second") -> StreamingQuery:
+                         checkpoint: str, every: str = "1 second", parts: int = 1) -> StreamingQuery:
     """Start the session load as a long-running query that picks up files as they land."""
-    return (session_stream(spark, landing).writeStream
+    return (session_stream(spark, landing, parts).writeStream
             .foreachBatch(session_ingest_handler(store))
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=every)
@@ -207,9 +212,9 @@ def start_session_ingest(spark: SparkSession, landing: str, store: TableStore,
 
 
 def run_session_ingest(spark: SparkSession, landing: str, store: TableStore,
-                       checkpoint: str) -> None:
+                       checkpoint: str, parts: int = 1) -> None:
     """Load every session file waiting in ``landing`` into the store's session table."""
-    query = (session_stream(spark, landing).writeStream
+    query = (session_stream(spark, landing, parts).writeStream
              .foreachBatch(session_ingest_handler(store))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -25,6 +25,19 @@ def _land(spark, landing, files):
         df.write.parquet(f"{landing}/batch-{i:04d}")
 
 
+def test_a_file_in_parts_is_one_micro_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in (1, 2, 3):
+        spark.range(4 * i, 4 * i + 4, numPartitions=2).createOrReplaceTempView("ids")
+        df = spark.createDataFrame([session_row(0, batch=i)], SESSIONS_FEED.schema).drop("session_id")
+        spark.table("ids").selectExpr("cast(id as int) as session_id").join(df).select(
+            *SESSIONS_FEED.names).write.parquet(f"{landing}/batch-{i:04d}")
+    store = TableStore(spark, f"{scratch}/store")
+    run_dedup_reports(spark, f"{landing}/*", store, f"{scratch}/ckpt", ["device_usage"], parts=2)
+    assert store.version() == 3
+    assert rows(store.read("device_usage")) == [("mobile", 12)]
+
+
 def _files():
     # made-up session files: a copy redelivered in the next file with other values, a copy
     # repeated inside one file, a late row and a null track
