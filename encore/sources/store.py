@@ -174,15 +174,16 @@ class TableStore:
         return seq + 1
 
     def publish(self, replace: Mapping[str, DataFrame] | None = None,
-                append: Mapping[str, DataFrame] | None = None,
+                append: Mapping[str, DataFrame | str] | None = None,
                 expected_version: int | None = None, drop: tuple[str, ...] = (),
                 meta: Mapping | None = None) -> int:
         """Write every table, then commit them together; a failure publishes nothing.
 
-        ``replace`` maps a table to its whole new content; ``append`` to rows added to it.
+        ``replace`` maps a table to its whole new content; ``append`` to rows added to it, or to
+        the folder where ``stage`` has written them.
         """
         replaced = {n: self.stage(n, df) for n, df in (replace or {}).items()}
-        appended = {n: self.stage(n, df) for n, df in (append or {}).items()}
+        appended = {n: df if isinstance(df, str) else self.stage(n, df) for n, df in (append or {}).items()}
         return self.commit(replaced, appended, expected_version, drop, meta)
 
     def staging(self) -> "Staging":
