@@ -74,3 +74,23 @@ def test_earlier_sessions_are_totalled_only_where_new_ones_fall(spark, scratch):
     assert rows(new.sessions_to_total(), "session_id") == [("1",), ("2",), ("4",), ("5",), ("6",)]
     assert rows(new.sessions_to_compare(read_warehouse(warehouse)["dim_user"]), "session_id") == [
         ("2",), ("4",), ("5",), ("6",)]
+
+
+def test_earlier_sessions_are_not_shuffled_when_no_user_is_renewed(spark):
+    from encore.plans.increments import Increment
+    from encore.schemas import LISTENING_SESSIONS, TRACK_ALBUMS
+
+    def sessions(*made):
+        return spark.createDataFrame(made, "session_id string, user_id string, track_id string").selectExpr(*[
+            c if c in ("session_id", "user_id", "track_id") else f"cast({value} as {t.simpleString()}) as {c}"
+            for (c, t), value in zip(LISTENING_SESSIONS.columns, [values.get(c, "null") for c in LISTENING_SESSIONS.names])])
+
+    values = {"listen_duration": "1", "start_session_time": "'2024-01-05'", "location_id": "1"}
+    new = Increment(sessions(("3", "U3", "T1")), sessions(("1", "U1", "T1"), ("2", "U2", None)),
+                    spark.createDataFrame([], TRACK_ALBUMS.schema), user_sk=2)
+    users = "user_id string, surrogate_id int, is_current boolean"
+    same = new.sessions_to_compare(spark.createDataFrame([("U1", 1, True), ("U2", 2, True), ("U3", 3, True)], users))
+    assert rows(same, "session_id") == [("2",), ("3",)]
+    assert "Exchange" not in same._jdf.queryExecution().executedPlan().toString()
+    renewed = new.sessions_to_compare(spark.createDataFrame([("U1", 1, False), ("U1", 3, True), ("U2", 2, True)], users))
+    assert rows(renewed, "session_id") == [("1",), ("2",), ("3",)]
