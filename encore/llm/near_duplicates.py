@@ -29,8 +29,9 @@ WORD_SIMILARITY = 0.9
 #: their k-mers have no entry in common with a chance of at most 0.1 %, at any length; with one word in
 #: twenty replaced, as far apart as can be, that chance is at most 10 %.
 ENTRIES = ((19, 5, None), (8, 3, None), (8, 2, 35))
-#: Texts of a large sketch bucket that go to a task together.
+#: Most texts, and bytes of text, in a block of a large sketch bucket. Two blocks go to a task together.
 BLOCK_TEXTS = 512
+BLOCK_BYTES = 8 << 20
 #: Widest bitmap of a text's k-mers. Longer texts pass the bitmap test more often, never less.
 MOST_BITS = 1 << 16
 
@@ -206,34 +207,40 @@ def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], groups: np.ndarray
                 yield one, others[shared >= at_least * (sizes[one] + sizes[others] - shared)]
 
 
-def _bitmaps(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = list(document_words(batch.column("text"), PLAIN_WORDS))
-    kmers = [labelled_kmers(words) for words in texts]
-    return pa.record_batch({
-        "key": batch.column("key"),
-        "kmers": pa.array(map(len, kmers), pa.int64()),
-        "kmer_bits": pa.array([kmer_bits(k).tobytes() for k in kmers], pa.binary()),
-        "words": pa.array(map(len, texts), pa.int64()),
-        "word_bits": pa.array([kmer_bits(labelled_kmers(words, 1)).tobytes() for words in texts], pa.binary())})
-
-
-def _possible(at_least: float, words_at_least: float):
-    def check(group: pa.Table) -> pa.Table:
-        group = group.sort_by("words")  # also the order of their numbers of k-mers
-        key, component, block = (group.column(c).to_numpy() for c in ("key", "component", "block"))
-        found = [(key[:0], key[:0])]
-        for sizes, bits, limit in (("kmers", "kmer_bits", at_least), ("words", "word_bits", words_at_least)):
-            maps = [np.frombuffer(b, np.uint64) for b in group.column(bits).to_pylist()]
-            found += [(np.full(len(others), key[one]), key[others]) for one, others in
-                      possible_pairs(group.column(sizes).to_numpy(), maps, component, block, limit)]
-        a, b = map(np.concatenate, zip(*found))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-    return check
+def missing_links(group: pa.Table, at_least: float = SIMILARITY, words_at_least: float = WORD_SIMILARITY) -> pa.Table:
+    """Similar pairs (a, b) that join the components of one or two blocks of a bucket; never more than its texts.
 
-
-def _pairs_left_apart(entries: DataFrame, groups: DataFrame, found: DataFrame, similarity: float,
-                      word_similarity: float) -> DataFrame:
-    """All pairs (a, b) of texts that share a sketch bucket, lie in different components and may be similar.
+    Each pair found makes two components one, and texts of one component are not compared. A pair that
+    shares several buckets is compared in the first of them.
+    """
+    texts = list(document_words(group.column("text"), PLAIN_WORDS))
+    order = np.argsort([len(words) for words in texts], kind="stable")  # also that of their numbers of k-mers
+    texts = [texts[n] for n in order]
+    kmers = [labelled_kmers(words) for words in texts]
+    key, component, block = (group.column(c).to_numpy()[order] for c in ("key", "component", "block"))
+    entry, sketches = group.column("entry")[0].as_py(), group.column("entries").to_pylist()
+    entries = np.zeros((len(texts), max(map(len, sketches))), np.int64)
+    for row, n in zip(entries, order):
+        row[:len(sketches[n])] = sketches[n]
+    tried, links = np.zeros((len(texts), len(texts)), bool), []
+    for parts, limit in ((kmers, at_least), ([labelled_kmers(words, 1) for words in texts], words_at_least)):
+        sizes = np.array([len(p) for p in parts])
+        for one, others in possible_pairs(sizes, [kmer_bits(p) for p in parts], component, block, limit):
+            first = (entries[others] == entries[one]).argmax(1)
+            others = others[(entries[one, first] == entry) & ~tried[one, others]]
+            tried[one, others] = True
+            for other in others.tolist():
+                if component[one] != component[other]:
+                    a, b = (one, other) if key[one] < key[other] else (other, one)
+                    if are_similar(texts[a], texts[b], kmers[a], kmers[b], at_least, words_at_least):
+                        links.append((key[a], key[b]))
+                        component[component == component[other]] = component[one]
+    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T.copy())))
+
+
+def _links_left(entries: DataFrame, groups: DataFrame, texts: DataFrame, found: DataFrame, similarity: float,
+                word_similarity: float) -> DataFrame:
+    """Similar pairs (a, b) that join all components with similar texts in one sketch bucket.
 
     Buckets of up to three texts are done: the pivots met all others. A larger one is split into
     blocks, and each two blocks meet in a task of their own, so no task holds a whole bucket.
@@ -243,17 +250,22 @@ def _pairs_left_apart(entries: DataFrame, groups: DataFrame, found: DataFrame, s
         .select("entry", "key", F.coalesce("component", "key").alias("component")), "members")
     apart = (members.groupBy("entry")
              .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-             .where("least != most AND n > 3").select("entry", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
-    contested = materialise(members.join(apart, "entry"), "contested")
-    bits = materialise(per_batch(found.join(contested.select("key").distinct(), "key", "left_semi"), _bitmaps,
-                                 "key long, kmers long, kmer_bits binary, words long, word_bits binary"), "bits")
-    met = (contested.withColumn("block", F.pmod(F.xxhash64("entry", "key"), "blocks"))
+             .where("least != most AND n > 3").select("entry"))
+    contested = materialise(members.join(apart, "entry")
+                            .join(found.select("key", F.octet_length("text").alias("bytes")), "key"), "contested")
+    blocks = contested.groupBy("entry").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
+    compared = materialise(found.join(contested.select("key").distinct(), "key", "left_semi")
+                           .join(texts.select("key", "entries"), "key"), "compared")
+    met = (contested.join(blocks, "entry").withColumn("block", F.pmod(F.xxhash64("entry", "key"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .join(bits, "key")
+           .join(compared, "key")
            .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                   "block", "key", "component", *bits.columns[1:]))
-    return (met.groupBy("entry", "low", "high")
-            .applyInArrow(_possible(similarity, word_similarity), "a long, b long").distinct())
+                   "block", "key", "component", "entries", "text"))
+
+    def check(group: pa.Table) -> pa.Table:
+        return missing_links(group, similarity, word_similarity)
+    return materialise(met.groupBy("entry", "low", "high").applyInArrow(check, "a long, b long"), "links_left")
 
 
 def _texts_of(pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -287,6 +299,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     into pairs. Within a sketch bucket every text is first compared with two pivots, which joins most
     of a group. Then all texts that are still in different classes are compared: by bitmaps of their
     k-mers and words, which rule out nearly all pairs and never a similar one, and the rest by alignment.
+    Only pairs that join two classes leave a task, so their number grows with the texts, not with the pairs.
 
     Texts without words (null, empty, only signs) are a class of their own id each. Repeated rows
     are kept; a null id takes part and gets the class of its text. Other columns don't matter.
@@ -309,10 +322,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = _texts_of(pairs, texts, rows)
     groups = materialise(connected_components(_linked(pairs, found, similarity, word_similarity)), "groups")
-    apart = materialise(_pairs_left_apart(met.select("entry", "key"), groups, found, similarity, word_similarity)
-                        .join(pairs, ["a", "b"], "left_anti"), "apart")
-    groups = connected_components(_linked(apart, found, similarity, word_similarity).union(
-        groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    left = _links_left(met.select("entry", "key"), groups, texts, found, similarity, word_similarity)
+    groups = connected_components(left.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     named = groups.join(texts.select(F.col("key").alias("node"), "id"), "node")
     least = named.groupBy("component").agg(F.min("id").alias("class_id"))
     classes = (texts.select("key", "id")

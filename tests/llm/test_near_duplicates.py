@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 
 from encore.llm.near_duplicates import (
-    ENTRIES, aligned_similarity, are_similar, common_words, kmer_bits, labelled_kmers, near_duplicates,
-    possible_pairs, sketch)
+    ENTRIES, aligned_similarity, are_similar, common_words, kmer_bits, labelled_kmers, missing_links,
+    near_duplicates, possible_pairs, sketch)
 from encore.llm.tables import connected_components
 from encore.llm.words import PLAIN_WORDS, document_words
 from samples import text, words
@@ -160,6 +160,22 @@ def test_classes_equal_those_of_all_comparisons(documents, monkeypatch):
     assert got == dict(enumerate(expected))
 
 
+def test_a_bucket_gives_no_more_links_than_texts():
+    """80 texts, all similar to each other, of 80 classes: 79 links join them, not 3,160."""
+    base = words(200, 31)
+    texts = pa.array([" ".join(edited(base, n, 1)) for n in range(80)])
+    entries = [sketch(labelled_kmers(w)).view(np.int64).tolist() for w in document_words(texts, PLAIN_WORDS)]
+    shared = {at: [n for n, e in enumerate(entries) if e[0] == at] for at in {e[0] for e in entries}}
+    entry, members = max(shared.items(), key=lambda x: len(x[1]))
+    for blocks in (1, 2):
+        group = pa.table({"entry": [entry] * len(members), "block": [n % blocks for n in members], "key": members,
+                          "component": members, "entries": [entries[n] for n in members],
+                          "text": texts.take(pa.array(members))})
+        links = missing_links(group)
+        assert links.num_rows == len(members) - 1 > 20
+        assert set(links["a"].to_pylist() + links["b"].to_pylist()) == set(members)
+
+
 def longest_common(a, b):
     """Words in the same order, by the textbook table."""
     row = [0] * (len(b) + 1)
