@@ -32,7 +32,11 @@ def _number(df: DataFrame, bucket: Column, order: Sequence[Column], id_col: str,
     keyed = df.withColumn("_bucket", bucket)
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    # bucket sizes from the numbered rows, so both branches share one shuffle of the input
+    return _offset(numbered, id_col, start, id_type)
+
+
+def _offset(numbered: DataFrame, id_col: str, start: int, id_type: str) -> DataFrame:
+    """Turn the numbers ``_rn`` within each ``_bucket`` into numbers over all buckets, in their order."""
     sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
@@ -67,14 +71,16 @@ def ordered_ids(df: DataFrame, order: Sequence[Column], id_col: str, start: int
                 id_type: str = "int", buckets: int | None = None) -> DataFrame:
     """Number rows start+1 .. start+n in the total order ``order`` (sort expressions).
 
-    Rows are range-partitioned on the order, so each partition holds a contiguous run of it,
-    then checkpointed so that the partition of every row is fixed before it is numbered.
+    Rows are range-partitioned on the order and sorted, so each partition holds a contiguous run of it,
+    then checkpointed so that the place of every row in it is fixed before it is numbered.
     """
     n = _bucket_count(df.sparkSession, buckets)
     from encore.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *order)
-                .withColumn("_part", F.spark_partition_id())
-                .checkpoint(eager=True))
-    return _number(ranged, F.col("_part"), order, id_col, start, id_type)
+    # 2 ** 33 ids per partition, in its order: they hold the partition and the position in it
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_at", F.monotonically_increasing_id())
+                .checkpoint(eager=True)
+                .withColumns({"_bucket": F.shiftright("_at", 33), "_rn": F.col("_at").bitwiseAND(2 ** 33 - 1) + 1}))
+    return _offset(ranged, id_col, start, id_type).drop("_at")
